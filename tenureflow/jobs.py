@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tenureflow.operators.intervals import DEFAULT_GRID
 from tenureflow.plans import composition as comp
-from tenureflow.plans import congress, failed, people, schools, waits
+from tenureflow.plans import congress, failed, nomination_pages, people, period_pages, schools, waits
+from tenureflow.sources import html
 from tenureflow.sources import tables
 
 
@@ -273,3 +274,35 @@ def court_catalog(spark: SparkSession, root: str) -> DataFrame:
 def court_names_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Court names grouped under each court type."""
     return schools.court_names_by_type(court_catalog(spark, root))
+
+
+# --- saved HTML pages -------------------------------------------------------
+
+def period_table_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the first wikitable of each saved period page."""
+    return html.class_table_rows(tables.read_pages(spark, root, "period_pages"), "wikitable")
+
+
+def build_congress(spark: SparkSession, root: str) -> DataFrame:
+    """Congress rows 1901-2019 of every saved period page, corrected and derived."""
+    return period_pages.build_congress(tables.read_pages(spark, root, "period_pages"), tables.read_patches(spark, root))
+
+
+def latest_congress_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Congress rows of the most recently fetched period page (write with ``sinks.write_csv``)."""
+    return period_pages.latest_congress(tables.read_pages(spark, root, "period_pages"), tables.read_patches(spark, root))
+
+
+def nomination_table_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Titled rows of every table of each saved nomination page."""
+    return nomination_pages.nomination_table_cells(tables.read_pages(spark, root, "nomination_pages"))
+
+
+def build_failed_nominations(spark: SparkSession, root: str) -> DataFrame:
+    """Typed failed nominations parsed from the saved pages."""
+    return nomination_pages.failed_nomination_rows(tables.read_pages(spark, root, "nomination_pages"))
+
+
+def scrape_failed_to_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The failed-nomination text sheet (write with ``sinks.write_csv``)."""
+    return nomination_pages.failed_sheet_text(tables.read_pages(spark, root, "nomination_pages"))
