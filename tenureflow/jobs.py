@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenureflow.operators.intervals import DEFAULT_GRID
 from tenureflow.plans import composition as comp
-from tenureflow.plans import congress, failed, nomination_pages, people, period_pages, schools, waits
+from tenureflow.plans import congress, failed, nomination_pages, people, period_pages, quality, schools, waits
 from tenureflow.sources import html
 from tenureflow.sources import tables
 
@@ -306,3 +306,53 @@ def build_failed_nominations(spark: SparkSession, root: str) -> DataFrame:
 def scrape_failed_to_sheet(spark: SparkSession, root: str) -> DataFrame:
     """The failed-nomination text sheet (write with ``sinks.write_csv``)."""
     return nomination_pages.failed_sheet_text(tables.read_pages(spark, root, "nomination_pages"))
+
+
+# --- quality ----------------------------------------------------------------
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value count and ratio per raw export column."""
+    return quality.null_profile(tables.read_export(spark, root))
+
+
+def null_ratio_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-bin histogram of the export's per-column missing ratios."""
+    return quality.ratio_histogram(null_profile(spark, root))
+
+
+def appointments_missing_confirmation(spark: SparkSession, root: str) -> DataFrame:
+    """People whose first appointment lacks a confirmation date."""
+    return quality.missing_confirmation(kept_people(spark, root).kept)
+
+
+def export_inferred_types(spark: SparkSession, root: str) -> DataFrame:
+    """Narrowest type that fits each raw export column."""
+    return quality.inferred_types(tables.read_export(spark, root))
+
+
+def export_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """People whose newest export rows disagree (quarantine report)."""
+    export = tables.read_export(spark, root)
+    report, _ = quality.export_conflicts(export, people.select_people(export).conflicts)
+    return report
+
+
+def tenure_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments with no start, inverted intervals, negative waits or service after death."""
+    typed = people.typed_people(kept_people(spark, root).kept)
+    return quality.tenure_anomalies(people.appointment_table(typed, carry=["death_year"]))
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the loaded tables per (table, rule)."""
+    ppl = kept_people(spark, root)
+    return quality.check_constraints(
+        spark,
+        conflicts=ppl.conflicts,
+        judge=people.judge_table(ppl.kept),
+        appointments=people.appointment_table(ppl.kept),
+        education=people.education_table(ppl.kept),
+        bad_dates=people.bad_date_texts(ppl.kept),
+        congress_violations=congress.sheet_violations(tables.read_congress_sheet(spark, root)),
+        failed_violations=failed.failed_sheet_violations(tables.read_failed_sheet(spark, root)),
+    )
