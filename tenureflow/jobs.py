@@ -9,12 +9,25 @@ dashboard offers are keyword arguments with the dashboard's defaults.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenureflow.operators.intervals import DEFAULT_GRID
 from tenureflow.plans import composition as comp
-from tenureflow.plans import congress, failed, nomination_pages, people, period_pages, quality, schools, waits
+from tenureflow.plans import (
+    congress,
+    failed,
+    nomination_pages,
+    people,
+    period_pages,
+    quality,
+    refresh,
+    schools,
+    waits,
+)
+from tenureflow.session import work_root
 from tenureflow.sources import html
 from tenureflow.sources import tables
 
@@ -356,3 +369,39 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
         congress_violations=congress.sheet_violations(tables.read_congress_sheet(spark, root)),
         failed_violations=failed.failed_sheet_violations(tables.read_failed_sheet(spark, root)),
     )
+
+
+# --- stored tables ----------------------------------------------------------
+
+def _out_folder(spark: SparkSession, root: str, purpose: str) -> str:
+    return f"{work_root(spark)}/{purpose}/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+
+
+def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build, validate and publish all seven tables under the work folder; row counts."""
+    return refresh.refresh_all_tables(spark, root, _out_folder(spark, root, "tenure_tables"))
+
+
+def merge_export_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Apply export runs one by one as merges; the resulting appointment table."""
+    return refresh.merge_export_runs(spark, root, work_root(spark))
+
+
+# --- dashboard --------------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, root: str, court_type: str | None = "U.S. District Court",
+                      court_name: str | None = None) -> DataFrame:
+    """Both dashboard results for one court choice, one row per party.
+
+    The period series as year-ordered arrays, and the waits of the
+    presidents of that party's periods as aligned arrays.
+    """
+    appts = comp.filter_courts(appointments(spark, root), court_type, court_name)
+    series = comp.series_arrays(comp.composition_by_period(spark, appts, DEFAULT_GRID))
+    by_president = waits.waits_by_president(appts, load_congress_sheet(spark, root))
+    nested = by_president.groupBy("party").agg(
+        F.sort_array(F.collect_list(F.struct("president", "start_years", "days_to_confirm"))).alias("waits"))
+    return series.join(nested, "party", "left").select(
+        "party", "years", "n_judges", "n_appointed", "n_terminated",
+        F.coalesce(F.col("waits"), F.array().cast(
+            "array<struct<president:string,start_years:array<int>,days_to_confirm:array<int>>>")).alias("waits"))
