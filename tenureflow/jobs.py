@@ -28,6 +28,7 @@ from tenureflow.plans import (
     waits,
 )
 from tenureflow.session import work_root
+from tenureflow.streaming import people as people_stream
 from tenureflow.sources import html
 from tenureflow.sources import tables
 
@@ -405,3 +406,21 @@ def dashboard_refresh(spark: SparkSession, root: str, court_type: str | None = "
         "party", "years", "n_judges", "n_appointed", "n_terminated",
         F.coalesce(F.col("waits"), F.array().cast(
             "array<struct<president:string,start_years:array<int>,days_to_confirm:array<int>>>")).alias("waits"))
+
+
+# --- streaming --------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str) -> str:
+    out = _out_folder(spark, root, "people_stream")
+    people_stream.run_people_stream(spark, tables.stream_path(root, "judge_export"), out)
+    return out
+
+
+def stream_people_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The appointment table kept current from the export read as a stream."""
+    return people.appointment_table(people_stream.current_people(spark, _stream(spark, root)))
+
+
+def stream_composition_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship series kept current from the export read as a stream."""
+    return people_stream.current_series(spark, _stream(spark, root))

@@ -18,6 +18,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A glob for a file stream over a table stored as one file or as a folder of files.
+
+    A file stream source needs a folder or a glob, never a bare file path.
+    """
+    return table_path(root, name) + "*"
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
