@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid, dense_counts, period_events, sparse_counts
+from tenureflow.plans import people
 
 PARTIES = ("Democratic", "Republican")
 
@@ -195,3 +196,50 @@ def line_graph_entries(by_court: DataFrame) -> DataFrame:
     """Court-grain rows nested per year, sorted by type, name and party (NULLs first)."""
     entry = F.struct("court_type", "court_name", "party", "n_terminated", "n_appointed", "n_judges")
     return by_court.groupBy("year").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+
+# Reference SQL (DuckDB, over a view named judge_export) for the period
+# series, with the literal interval predicates joined against the grid; it
+# checks the event rewrite independently.
+_GRID_SQL = """grid AS (SELECT CAST(y AS INTEGER) AS year, p AS party
+  FROM range(1901, 2020, 2) t(y) CROSS JOIN (VALUES ('Democratic'), ('Republican')) v(p)),
+facts AS (SELECT party_of_appointing_president AS party, court_type, court_name, start_year AS s, end_year AS e
+  FROM appointments WHERE start_year IS NOT NULL)"""
+
+COMPOSITION_BY_PERIOD_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+{_GRID_SQL}
+SELECT g.year, g.party,
+  CAST(count(*) FILTER (WHERE f.s < g.year + 2 AND (f.e >= g.year OR f.e IS NULL)) AS BIGINT) AS n_judges,
+  CAST(count(*) FILTER (WHERE f.s >= g.year AND f.s < g.year + 2) AS BIGINT) AS n_appointed,
+  CAST(count(*) FILTER (WHERE f.e >= g.year - 2 AND f.e < g.year) AS BIGINT) AS n_terminated
+FROM grid g LEFT JOIN facts f ON f.party = g.party
+GROUP BY g.year, g.party"""
+
+COMPOSITION_APPEALS_COURTS_SQL = COMPOSITION_BY_PERIOD_SQL.replace(
+    "FROM appointments WHERE start_year IS NOT NULL",
+    "FROM appointments WHERE start_year IS NOT NULL AND court_type = 'U.S. Court of Appeals'")
+
+HEADCOUNT_CHANGE_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+{_GRID_SQL},
+counts AS (SELECT g.year, g.party,
+  CAST(count(*) FILTER (WHERE f.s <= g.year AND (f.e > g.year OR f.e IS NULL)) AS BIGINT) AS count
+  FROM grid g LEFT JOIN facts f ON f.party = g.party GROUP BY g.year, g.party)
+SELECT year, party, count,
+  CAST(coalesce(count - lag(count) OVER (PARTITION BY party ORDER BY year), 0) AS BIGINT) AS delta
+FROM counts"""
+
+TOTAL_HEADCOUNT_SQL = f"""WITH h AS ({HEADCOUNT_CHANGE_SQL})
+SELECT year, CAST(sum(count) AS BIGINT) AS total_judges FROM h GROUP BY year"""
+
+COMPOSITION_BY_COURT_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+{_GRID_SQL},
+courts AS (SELECT DISTINCT court_type, court_name, party FROM facts WHERE party IN ('Democratic', 'Republican')),
+cells AS (SELECT g.year, c.court_type, c.court_name, c.party FROM grid g JOIN courts c ON c.party = g.party),
+counts AS (SELECT c.year, c.court_type, c.court_name, c.party,
+  CAST(count(f.s) FILTER (WHERE f.e >= c.year - 2 AND f.e < c.year) AS BIGINT) AS n_terminated,
+  CAST(count(f.s) FILTER (WHERE f.s >= c.year AND f.s < c.year + 2) AS BIGINT) AS n_appointed,
+  CAST(count(f.s) FILTER (WHERE f.s < c.year + 2 AND (f.e >= c.year OR f.e IS NULL)) AS BIGINT) AS n_judges
+  FROM cells c LEFT JOIN facts f ON f.party = c.party
+    AND f.court_type IS NOT DISTINCT FROM c.court_type AND f.court_name IS NOT DISTINCT FROM c.court_name
+  GROUP BY c.year, c.court_type, c.court_name, c.party)
+SELECT * FROM counts WHERE n_terminated > 0 OR n_appointed > 0 OR n_judges > 0"""

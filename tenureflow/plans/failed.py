@@ -105,3 +105,20 @@ def failed_share_by_period(appointments: DataFrame, failed: DataFrame, congress:
     nf = F.coalesce(F.col("n_failed"), F.lit(0)).cast("bigint")
     return out.select("start_year", "president", nc.alias("n_confirmed"), nf.alias("n_failed"),
                       F.try_divide(nf.cast("double"), (nf + nc).cast("double")).alias("failed_share"))
+
+
+# Reference SQL (DuckDB, over a view named failed_nomination_sheet).
+LOAD_FAILED_NOMINATIONS_SQL = """SELECT DISTINCT
+  NULLIF(regexp_extract(president, '([\\pL\\pN_].*)[^\\pL\\pN_]\\(', 1), '') AS president,
+  congress,
+  TRY_CAST(NULLIF(trim(congress_start_year), '') AS INTEGER) AS congress_start_year,
+  TRY_CAST(NULLIF(trim(congress_end_year), '') AS INTEGER) AS congress_end_year,
+  nominee, court_name,
+  TRY_CAST(TRY_STRPTIME(nomination_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS nomination_date,
+  coalesce(recess_appointment = 'True', false) AS recess_appointment,
+  outcome
+FROM failed_nomination_sheet"""
+
+FAILED_BY_PRESIDENT_SQL = f"""WITH failed AS ({LOAD_FAILED_NOMINATIONS_SQL})
+SELECT president, congress_start_year, count(*) AS count FROM failed
+WHERE congress_start_year > 1900 GROUP BY president, congress_start_year"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenureflow import schemas
 from tenureflow.functions.text import (
+    WHITESPACE,
     clean_text,
     clean_year,
     digits_or_null,
@@ -139,3 +140,79 @@ def bad_date_texts(kept: DataFrame) -> DataFrame:
     ]
     bad = F.filter(F.array(*items), lambda s: s["text"].isNotNull() & parse_iso_date(s["text"]).isNull())
     return kept.select(F.col("nid").cast("bigint").alias("nid"), F.inline(bad))
+
+
+def _sql_clean(col: str) -> str:
+    return f"NULLIF(trim({col}, '{WHITESPACE}'), '')"
+
+
+def _kept_people_ctes() -> str:
+    return """src AS (SELECT DISTINCT * FROM judge_export),
+latest AS (SELECT nid, max(exported_at) AS at FROM src GROUP BY nid),
+cand AS (SELECT s.* FROM src s JOIN latest l ON s.nid = l.nid AND s.exported_at = l.at),
+single AS (SELECT nid FROM cand GROUP BY nid HAVING count(*) = 1),
+kept AS (SELECT c.* FROM cand c WHERE c.nid IN (SELECT nid FROM single))"""
+
+
+def _appointments_ctes() -> str:
+    parts = []
+    for n in range(1, schemas.APPOINTMENT_SLOTS + 1):
+        fields = ", ".join(f"{_sql_clean(f'{f}_{n}')} AS {f}" for f in schemas.APPOINTMENT_FIELDS)
+        parts.append(f"SELECT nid, {n} AS slot, {fields} FROM kept")
+    slots = "\nUNION ALL\n".join(parts)
+    present = " OR ".join(f"{f} IS NOT NULL" for f in schemas.APPOINTMENT_FIELDS)
+    dates = ", ".join(f"TRY_CAST(TRY_STRPTIME({d}, '%Y-%m-%d') AS DATE) AS {d}" for d in schemas.APPOINTMENT_DATES)
+    years = ", ".join(f"CASE WHEN regexp_full_match({y}, '[0-9]+') THEN TRY_CAST({y} AS INTEGER) END AS {y}"
+                      for y in schemas.APPOINTMENT_YEARS)
+    text = ", ".join(schemas.APPOINTMENT_TEXT)
+    return f"""{_kept_people_ctes()},
+slots AS ({slots}),
+typed AS (SELECT CAST(nid * 100 + slot AS BIGINT) AS id, CAST(nid AS BIGINT) AS nid, CAST(slot AS INTEGER) AS slot,
+  {text}, {dates}, {years} FROM slots WHERE {present}),
+appointments AS (SELECT *,
+  least(confirmation_date, recess_appointment_date, commission_date) AS start_date,
+  least(senior_status_date, termination_date) AS end_date,
+  CAST(year(least(confirmation_date, recess_appointment_date, commission_date)) AS INTEGER) AS start_year,
+  CAST(year(least(senior_status_date, termination_date)) AS INTEGER) AS end_year,
+  CAST(confirmation_date - nomination_date AS INTEGER) AS days_to_confirm
+  FROM typed)"""
+
+
+# Reference SQL (DuckDB, over a view named judge_export) for the appointment
+# table, written independently of the DataFrame plan: DISTINCT rows, the
+# newest run per person by self-join, and one SELECT per slot.
+APPOINTMENTS_CTES_SQL = _appointments_ctes()
+LOAD_PEOPLE_SQL = f"WITH {APPOINTMENTS_CTES_SQL}\nSELECT {', '.join(APPOINTMENT_COLUMNS)} FROM appointments"
+
+
+def _judge_sql() -> str:
+    text = ", ".join(f"{_sql_clean(c)} AS {c}" for c in schemas.JUDGE_TEXT)
+    ints = []
+    for c in schemas.JUDGE_INTS:
+        t = _sql_clean(c)
+        if c == "birth_year":
+            ints.append(f"CASE WHEN regexp_full_match(right({t}, 4), '[0-9]{{4}}') "
+                        f"AND CAST(right({t}, 4) AS INTEGER) <> 0 THEN CAST(right({t}, 4) AS INTEGER) END AS {c}")
+        else:
+            ints.append(f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS INTEGER) END AS {c}")
+    return (f"WITH {_kept_people_ctes()}\nSELECT CAST(nid AS BIGINT) AS nid, CAST(jid AS BIGINT) AS jid, "
+            f"{text}, {', '.join(ints)} FROM kept")
+
+
+def _education_sql() -> str:
+    parts = []
+    for n in range(1, schemas.EDUCATION_SLOTS + 1):
+        parts.append(f"SELECT nid, {n} AS slot, {_sql_clean(f'school_{n}')} AS school, "
+                     f"{_sql_clean(f'degree_{n}')} AS degree, {_sql_clean(f'degree_year_{n}')} AS degree_year FROM kept")
+    slots = "\nUNION ALL\n".join(parts)
+    year = ("CASE WHEN regexp_full_match(right(degree_year, 4), '[0-9]{4}') AND CAST(right(degree_year, 4) AS INTEGER) <> 0 "
+            "THEN CAST(right(degree_year, 4) AS INTEGER) END")
+    return (f"WITH {_kept_people_ctes()},\nslots AS ({slots})\n"
+            f"SELECT CAST(nid * 100 + slot AS BIGINT) AS id, CAST(nid AS BIGINT) AS nid, CAST(slot AS INTEGER) AS slot, "
+            f"school, degree, {year} AS degree_year FROM slots "
+            f"WHERE school IS NOT NULL OR degree IS NOT NULL OR degree_year IS NOT NULL")
+
+
+# Reference SQL (DuckDB) for the judge and education tables.
+JUDGE_TABLE_SQL = _judge_sql()
+EDUCATION_TABLE_SQL = _education_sql()
