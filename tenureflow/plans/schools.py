@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid, period_members
+from tenureflow.plans import people
 from tenureflow.plans.composition import PARTIES
 
 JD = "j.d."
@@ -133,3 +134,34 @@ def court_catalog(appointments: DataFrame, since: int = 1900) -> DataFrame:
 def court_names_by_type(catalog: DataFrame) -> DataFrame:
     """Court names per court type, sorted in code-point order."""
     return catalog.groupBy("court_type").agg(F.sort_array(F.collect_list("court_name")).alias("court_names"))
+
+
+# Reference SQL (DuckDB, over a view named judge_export) for rosters and
+# school counts, with the literal overlap predicate.
+_ROSTER_CTES_SQL = f"""{people.APPOINTMENTS_CTES_SQL},
+years AS (SELECT CAST(y AS INTEGER) AS year FROM range(1901, 2020, 2) t(y)),
+roster AS (SELECT g.year, a.id, a.nid, a.party_of_appointing_president AS party
+  FROM years g JOIN appointments a
+    ON a.start_year IS NOT NULL AND a.start_year < g.year + 2 AND (a.end_year >= g.year OR a.end_year IS NULL)
+  WHERE a.party_of_appointing_president IN ('Democratic', 'Republican'))"""
+
+PERIOD_ROSTER_SQL = f"WITH {_ROSTER_CTES_SQL}\nSELECT year, id, nid, party FROM roster"
+
+SCHOOL_COUNTS_LONG_SQL = f"""WITH {_ROSTER_CTES_SQL},
+edu AS ({people.EDUCATION_TABLE_SQL})
+SELECT r.year, e.school, CAST(count(*) AS BIGINT) AS count_all,
+  CAST(count(*) FILTER (WHERE lower(e.degree) = '{JD}') AS BIGINT) AS count_jd
+FROM roster r JOIN edu e ON e.nid = r.nid
+GROUP BY r.year, e.school"""
+
+COURT_CATALOG_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL}
+SELECT DISTINCT court_type, court_name FROM appointments
+WHERE start_year >= 1900 AND court_type IS NOT NULL AND court_name IS NOT NULL
+  AND court_type NOT IN ('U.S. Circuit Court (1801-1802)', 'U.S. Circuit Court (1869-1911)')"""
+
+ROSTER_DIFF_SQL = f"""WITH {_ROSTER_CTES_SQL},
+a AS (SELECT DISTINCT nid FROM roster WHERE year = 2015),
+b AS (SELECT DISTINCT nid FROM roster WHERE year = 2017)
+SELECT nid, 'left' AS side FROM a WHERE nid NOT IN (SELECT nid FROM b)
+UNION ALL
+SELECT nid, 'joined' AS side FROM b WHERE nid NOT IN (SELECT nid FROM a)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenureflow.functions.text import full_name, seat_share
 from tenureflow.operators.stats import approx_quartiles, box_stats, discrete_median
+from tenureflow.plans import people
 from tenureflow.plans.congress import assign_period, match_period_start
 
 # Named nomination-date ranges [from, to) used to compare recent terms; the
@@ -145,3 +146,62 @@ def approx_wait_quartiles(detail: DataFrame, accuracy: int = 10_000) -> DataFram
     q = approx_quartiles(detail, ["congress_start_year", "party_of_president"], "days_to_confirm", accuracy)
     return q.select("congress_start_year", "party_of_president", "n",
                     F.col("q1").cast("int"), F.col("median").cast("int"), F.col("q3").cast("int"))
+
+
+# Reference SQL (DuckDB, over views judge_export and congress_sheet), with
+# the literal range predicate for a wait's period.
+_WAITS_CTES_SQL = f"""{people.APPOINTMENTS_CTES_SQL},
+congress AS (SELECT DISTINCT * FROM congress_sheet),
+w AS (SELECT a.*, c.start_year AS period_start, c.president AS period_president,
+    c.party_of_president AS period_party, c.president_party_senate_majority AS period_margin,
+    c.president_party_senate_majority_perc AS period_perc
+  FROM appointments a JOIN congress c
+    ON c.start_year <= year(a.nomination_date) AND year(a.nomination_date) < c.end_year
+  WHERE a.days_to_confirm IS NOT NULL)"""
+
+MEDIAN_WAIT_BY_PERIOD_SQL = f"""WITH {_WAITS_CTES_SQL}
+SELECT period_start AS start_year, count(*) AS n,
+  CAST(quantile_disc(days_to_confirm, 0.5) AS INTEGER) AS median_days
+FROM w GROUP BY period_start"""
+
+WAIT_BOX_STATS_SQL = f"""WITH {_WAITS_CTES_SQL},
+s AS (SELECT period_start AS congress_start_year, period_party AS party_of_president,
+    avg(days_to_confirm) AS mean,
+    quantile_cont(days_to_confirm, 0.5) AS median,
+    quantile_cont(days_to_confirm, 0.25) AS q1,
+    quantile_cont(days_to_confirm, 0.75) AS q3,
+    CAST(min(days_to_confirm) AS DOUBLE) AS min, CAST(max(days_to_confirm) AS DOUBLE) AS max
+  FROM w GROUP BY period_start, period_party)
+SELECT congress_start_year, party_of_president, mean, median, q1, q3, q3 - q1 AS iqr, min, max,
+  greatest(min, q1 - 1.5 * (q3 - q1)) AS lower_fence, least(max, q3 + 1.5 * (q3 - q1)) AS upper_fence
+FROM s"""
+
+WAITS_BY_COHORT_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+cohorts AS (SELECT * FROM (VALUES
+  ('from_2009', DATE '2009-01-20', DATE '2011-01-20'),
+  ('from_2011', DATE '2011-01-20', DATE '2013-01-20'),
+  ('from_2013', DATE '2013-01-20', DATE '2015-01-20'),
+  ('from_2015', DATE '2015-01-20', DATE '2017-01-20'),
+  ('from_2017', DATE '2017-01-20', NULL)) v(cohort, lo, hi))
+SELECT c.cohort, a.id, a.days_to_confirm
+FROM appointments a JOIN cohorts c
+  ON a.nomination_date >= c.lo AND (c.hi IS NULL OR a.nomination_date < c.hi)
+WHERE a.days_to_confirm IS NOT NULL"""
+
+WAIT_VS_MARGIN_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+congress AS (SELECT DISTINCT * FROM congress_sheet)
+SELECT a.id, a.start_year, a.days_to_confirm, c.president_party_senate_majority_perc
+FROM appointments a JOIN congress c ON year(a.nomination_date) = c.start_year
+WHERE a.days_to_confirm IS NOT NULL"""
+
+MEDIAN_WAIT_VS_MARGIN_SQL = f"""WITH m AS ({WAIT_VS_MARGIN_SQL})
+SELECT start_year, president_party_senate_majority_perc,
+  CAST(quantile_disc(days_to_confirm, 0.5) AS INTEGER) AS median_days
+FROM m WHERE start_year > 1980 GROUP BY start_year, president_party_senate_majority_perc"""
+
+WAIT_OUTLIERS_SQL = f"""WITH b AS ({WAIT_BOX_STATS_SQL}),
+{_WAITS_CTES_SQL}
+SELECT w.id, w.period_start AS congress_start_year, w.period_party AS party_of_president, w.days_to_confirm,
+  CASE WHEN w.days_to_confirm < b.lower_fence THEN 'low' ELSE 'high' END AS side
+FROM w JOIN b ON b.congress_start_year = w.period_start AND b.party_of_president = w.period_party
+WHERE w.days_to_confirm < b.lower_fence OR w.days_to_confirm > b.upper_fence"""
