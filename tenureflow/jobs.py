@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenureflow import schemas
 from tenureflow.operators.intervals import DEFAULT_GRID
 from tenureflow.plans import composition as comp
 from tenureflow.plans import (
@@ -36,26 +37,37 @@ from tenureflow.sources import tables
 # --- people -----------------------------------------------------------------
 
 def kept_people(spark: SparkSession, root: str) -> people.People:
+    """Newest agreeing export row per person, every column carried."""
     return people.select_people(tables.read_export(spark, root))
 
 
+def core_people(spark: SparkSession, root: str, person_fields: list[str] | None = None,
+                education: bool = False) -> people.People:
+    """Newest agreeing export row per person, carrying only the core appointment fields."""
+    return people.select_people(tables.read_export(spark, root), people.CORE_APPOINTMENT_FIELDS,
+                                person_fields, education)
+
+
 def appointments(spark: SparkSession, root: str) -> DataFrame:
-    return people.appointment_table(kept_people(spark, root).kept)
+    """Appointments with the core fields: court, president, party, dates, interval and wait."""
+    return people.appointment_table(core_people(spark, root).kept)
 
 
 def load_people(spark: SparkSession, root: str) -> DataFrame:
     """The appointment table: one row per kept person and filled slot."""
-    return appointments(spark, root)
+    return people.appointment_table(kept_people(spark, root).kept)
 
 
 def judge_table(spark: SparkSession, root: str) -> DataFrame:
     """One clean, typed row per kept person."""
-    return people.judge_table(kept_people(spark, root).kept)
+    ppl = people.select_people(tables.read_export(spark, root), [], schemas.PERSON_FIELDS, education=False)
+    return people.judge_table(ppl.kept)
 
 
 def education_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per kept person and filled degree slot."""
-    return people.education_table(kept_people(spark, root).kept)
+    ppl = people.select_people(tables.read_export(spark, root), [], education=True)
+    return people.education_table(ppl.kept)
 
 
 # --- period composition -----------------------------------------------------
@@ -156,8 +168,8 @@ def waits_by_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _wait_detail(spark: SparkSession, root: str) -> DataFrame:
-    judge_cols = [c for c in people.judge_table_columns()]
-    typed = people.typed_people(kept_people(spark, root).kept)
+    judge_cols = people.judge_table_columns()
+    typed = people.typed_people(core_people(spark, root, schemas.PERSON_FIELDS).kept)
     appts = people.appointment_table(typed, carry=[c for c in judge_cols if c != "nid"])
     return waits.wait_detail(appts, load_congress_sheet(spark, root), judge_cols)
 
@@ -242,7 +254,7 @@ def period_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _school_counts(spark: SparkSession, root: str):
-    kept = kept_people(spark, root).kept
+    kept = core_people(spark, root, education=True).kept
     roster = schools.period_roster(people.appointment_table(kept))
     return roster, schools.school_counts(roster, people.education_table(kept))
 
@@ -270,7 +282,7 @@ def school_share_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_schools(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct schools among each period's members."""
-    kept = kept_people(spark, root).kept
+    kept = core_people(spark, root, education=True).kept
     roster = schools.period_roster(people.appointment_table(kept))
     return schools.approx_distinct_schools(spark, roster, people.education_table(kept))
 
@@ -336,7 +348,9 @@ def null_ratio_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def appointments_missing_confirmation(spark: SparkSession, root: str) -> DataFrame:
     """People whose first appointment lacks a confirmation date."""
-    return quality.missing_confirmation(kept_people(spark, root).kept)
+    fields = ["court_name", "nomination_date", "confirmation_date"]
+    ppl = people.select_people(tables.read_export(spark, root), fields, education=False)
+    return quality.missing_confirmation(ppl.kept)
 
 
 def export_inferred_types(spark: SparkSession, root: str) -> DataFrame:
@@ -353,13 +367,14 @@ def export_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def tenure_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Appointments with no start, inverted intervals, negative waits or service after death."""
-    typed = people.typed_people(kept_people(spark, root).kept)
+    typed = people.typed_people(core_people(spark, root, ["death_year"]).kept)
     return quality.tenure_anomalies(people.appointment_table(typed, carry=["death_year"]))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts of the loaded tables per (table, rule)."""
-    ppl = kept_people(spark, root)
+    fields = sorted(set(people.CORE_APPOINTMENT_FIELDS) | set(schemas.APPOINTMENT_DATES))
+    ppl = people.select_people(tables.read_export(spark, root), fields, schemas.PERSON_FIELDS, education=True)
     return quality.check_constraints(
         spark,
         conflicts=ppl.conflicts,

@@ -14,13 +14,29 @@ def present_slots(columns: list[str], fields: list[str], max_slots: int) -> list
     return [n for n in range(1, max_slots + 1) if any(f"{f}_{n}" in have for f in fields)]
 
 
-def unpivot_slots(df: DataFrame, keep: list[str], fields: list[str], slots: list[int],
-                  clean: Callable[[Column], Column]) -> DataFrame:
+def slot_mask(columns: list[str], fields: list[str], slots: list[int],
+              clean: Callable[[Column], Column]) -> Column:
+    """Bit ``n - 1`` set when any cleaned field of slot ``n`` is non-NULL."""
+    have = set(columns)
+    mask = F.lit(0)
+    for n in slots:
+        hit = F.lit(False)
+        for f in fields:
+            if f"{f}_{n}" in have:
+                hit = hit | clean(F.col(f"{f}_{n}")).isNotNull()
+        mask = mask + F.when(hit, F.lit(1 << (n - 1))).otherwise(F.lit(0))
+    return mask
+
+
+def unpivot_slots(df: DataFrame, keep: list, fields: list[str], slots: list[int],
+                  clean: Callable[[Column], Column], mask: str | None = None) -> DataFrame:
     """One row per (record, slot) where any cleaned field of the slot is non-NULL.
 
     ``keep`` columns are carried onto every child row; ``slot`` is added.
-    Fields missing from the frame count as NULL. This is a generator over one
-    scan: no shuffle, no join.
+    Fields missing from the frame count as NULL. When ``mask`` names a
+    :func:`slot_mask` column, it decides which slots exist, so the frame may
+    carry only some of the fields. This is a generator over one scan: no
+    shuffle, no join.
     """
     have = set(df.columns)
     structs = []
@@ -29,16 +45,19 @@ def unpivot_slots(df: DataFrame, keep: list[str], fields: list[str], slots: list
             (clean(F.col(f"{f}_{n}")) if f"{f}_{n}" in have else F.lit(None).cast("string")).alias(f)
             for f in fields
         ]
-        structs.append(F.struct(F.lit(n).alias("slot"), *values))
+        flag = ((F.col(mask).bitwiseAND(F.lit(1 << (n - 1)))) != 0) if mask else F.lit(True)
+        structs.append(F.struct(F.lit(n).alias("slot"), flag.alias("_present"), *values))
 
-    def any_present(s: Column) -> Column:
+    def present(s: Column) -> Column:
+        if mask:
+            return s["_present"]
         hit = F.lit(False)
         for f in fields:
             hit = hit | s[f].isNotNull()
         return hit
 
-    children = F.filter(F.array(*structs), any_present)
-    return df.select(*keep, F.inline(children))
+    children = F.filter(F.array(*structs), present)
+    return df.select(*keep, F.inline(children)).drop("_present")
 
 
 def child_id(parent_key: str, slot: str = "slot") -> Column:

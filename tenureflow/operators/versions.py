@@ -33,7 +33,7 @@ class Versions:
     conflicts: DataFrame
 
 
-def latest_versions(df: DataFrame, key: str, order: str) -> Versions:
+def latest_versions(df: DataFrame, key: str, order: str, payload: list | None = None) -> Versions:
     """Newest row per ``key`` by ``order``, with exact repeats counted once.
 
     One aggregation by key, so one shuffle. Every aggregate is partial, so a
@@ -41,15 +41,20 @@ def latest_versions(df: DataFrame, key: str, order: str) -> Versions:
     input partition before it is shuffled. Arrival order does not matter: a
     late row of an older run loses to the newer run. Two newest rows that
     differ in any column make the key a conflict.
+
+    ``payload`` (columns or named expressions) is what ``kept`` carries;
+    by default every column. The fingerprint always covers the whole row,
+    so narrowing the payload changes what is shuffled, not what is compared.
     """
     columns = df.columns
     h64, h32 = row_fingerprint(columns)
+    carried = payload if payload is not None else columns
     tagged = df.select(
         F.col(key).alias("_key"),
         F.struct(F.col(order).alias("at"), h64.alias("h64"), h32.alias("h32")).alias("_hi"),
         F.struct(F.col(order).alias("at"), F.bitwise_not(h64).alias("h64"),
                  F.bitwise_not(h32).alias("h32")).alias("_lo"),
-        F.struct(*columns).alias("_row"),
+        F.struct(*carried).alias("_row"),
     )
     agg = tagged.groupBy("_key").agg(
         F.max("_hi").alias("hi"),

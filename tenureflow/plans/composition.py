@@ -19,8 +19,8 @@ PARTIES = ("Democratic", "Republican")
 
 
 def category_frame(spark: SparkSession, name: str, values) -> DataFrame:
-    """A one-column frame of literal category values."""
-    return spark.createDataFrame([(v,) for v in values], f"{name} string")
+    """A one-column frame of literal category values, built inside the JVM."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
 
 
 def filter_courts(appointments: DataFrame, court_type: str | None = None,

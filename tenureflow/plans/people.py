@@ -22,7 +22,7 @@ from tenureflow.functions.text import (
     digits_or_null,
     parse_iso_date,
 )
-from tenureflow.operators.reshape import child_id, present_slots, unpivot_slots
+from tenureflow.operators.reshape import child_id, present_slots, slot_mask, unpivot_slots
 from tenureflow.operators.versions import latest_versions
 
 
@@ -34,22 +34,63 @@ class People:
     conflicts: DataFrame
 
 
-def select_people(export: DataFrame) -> People:
-    """Newest agreeing export row per ``nid``; conflicting people go aside."""
-    v = latest_versions(export, key="nid", order="exported_at")
+# Appointment fields behind the period series, waits and rosters: the court,
+# the appointing president and party, and every date the interval and the
+# wait are derived from.
+CORE_APPOINTMENT_FIELDS = [
+    "court_type", "court_name", "appointing_president", "party_of_appointing_president",
+    "recess_appointment_date", "nomination_date", "confirmation_date", "commission_date",
+    "senior_status_date", "termination_date",
+]
+
+
+def select_people(export: DataFrame, appointment_fields: list[str] | None = None,
+                  person_fields: list[str] | None = None, education: bool = True) -> People:
+    """Newest agreeing export row per ``nid``; conflicting people go aside.
+
+    With ``appointment_fields`` the kept rows carry only those slot fields
+    (plus ``person_fields`` and, with ``education``, the degree slots) and a
+    ``_slots`` bitmask of which appointment slots are filled, computed from
+    all fields before the shuffle. Conflicts are still judged on whole rows.
+    """
+    if appointment_fields is None:
+        v = latest_versions(export, key="nid", order="exported_at")
+        return People(kept=v.kept, conflicts=v.conflicts)
+    have = set(export.columns)
+    slots = present_slots(export.columns, schemas.APPOINTMENT_FIELDS, schemas.APPOINTMENT_SLOTS)
+    cols = ["nid", "jid", *(person_fields or [])]
+    cols += [f"{f}_{n}" for n in slots for f in appointment_fields if f"{f}_{n}" in have]
+    if education:
+        cols += [f"{f}_{n}" for n in range(1, schemas.EDUCATION_SLOTS + 1)
+                 for f in schemas.EDUCATION_FIELDS if f"{f}_{n}" in have]
+    mask = slot_mask(export.columns, schemas.APPOINTMENT_FIELDS, slots, clean_text).alias("_slots")
+    v = latest_versions(export, key="nid", order="exported_at", payload=[*cols, mask])
     return People(kept=v.kept, conflicts=v.conflicts)
 
 
-def judge_columns() -> list:
-    """Typed judge columns of a kept export row, in table order."""
+def judge_columns(available: set[str] | None = None) -> list:
+    """Typed judge columns of a kept export row, in table order.
+
+    With ``available``, only the person fields among those names.
+    """
+    def wanted(c: str) -> bool:
+        return available is None or c in available
+
     out = [F.col("nid").cast("bigint").alias("nid"), F.col("jid").cast("bigint").alias("jid")]
-    out += [clean_text(F.col(c)).alias(c) for c in schemas.JUDGE_TEXT]
+    out += [clean_text(F.col(c)).alias(c) for c in schemas.JUDGE_TEXT if wanted(c)]
     for c in schemas.JUDGE_INTS:
-        t = clean_text(F.col(c))
-        out.append((clean_year(t) if c == "birth_year" else digits_or_null(t)).alias(c))
+        if wanted(c):
+            t = clean_text(F.col(c))
+            out.append((clean_year(t) if c == "birth_year" else digits_or_null(t)).alias(c))
     return out
 
 
+def typed_people(kept: DataFrame) -> DataFrame:
+    """Kept rows with typed judge columns and the raw slot columns beside them."""
+    person = set(schemas.PERSON_FIELDS) | {"nid", "jid", "exported_at"}
+    return kept.select(*judge_columns(set(kept.columns)), *[c for c in kept.columns if c not in person])
+
+
 def judge_table_columns() -> list[str]:
     """Judge table column names, in table order."""
     return ["nid", "jid", *schemas.JUDGE_TEXT, *schemas.JUDGE_INTS]
@@ -60,10 +101,10 @@ def judge_table(kept: DataFrame) -> DataFrame:
     return kept.select(*judge_columns())
 
 
-def _appointment_values() -> list:
-    cols = [F.col(c).alias(c) for c in schemas.APPOINTMENT_TEXT]
-    cols += [parse_iso_date(F.col(c)).alias(c) for c in schemas.APPOINTMENT_DATES]
-    cols += [digits_or_null(F.col(c)).alias(c) for c in schemas.APPOINTMENT_YEARS]
+def _appointment_values(fields: list[str]) -> list:
+    cols = [F.col(c).alias(c) for c in schemas.APPOINTMENT_TEXT if c in fields]
+    cols += [parse_iso_date(F.col(c)).alias(c) for c in schemas.APPOINTMENT_DATES if c in fields]
+    cols += [digits_or_null(F.col(c)).alias(c) for c in schemas.APPOINTMENT_YEARS if c in fields]
     return cols
 
 
@@ -74,12 +115,6 @@ APPOINTMENT_COLUMNS = (
 )
 
 
-def typed_people(kept: DataFrame) -> DataFrame:
-    """Kept rows with typed judge columns and the raw slot columns beside them."""
-    person = set(schemas.PERSON_FIELDS) | {"nid", "jid", "exported_at"}
-    return kept.select(*judge_columns(), *[c for c in kept.columns if c not in person])
-
-
 def appointment_table(kept: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per kept person and filled appointment slot.
 
@@ -89,15 +124,19 @@ def appointment_table(kept: DataFrame, carry: list[str] | None = None) -> DataFr
     intervals (no start, end before start, negative waits) are kept for the
     quality reports. ``carry`` names columns of ``kept`` to copy onto each
     appointment; with :func:`typed_people` this brings judge columns along
-    without a join back to the person table.
+    without a join back to the person table. When ``kept`` carries only some
+    slot fields (see :func:`select_people`), the table has only those.
     """
     carry = carry or []
+    cols = set(kept.columns)
     slots = present_slots(kept.columns, schemas.APPOINTMENT_FIELDS, schemas.APPOINTMENT_SLOTS)
+    fields = [f for f in schemas.APPOINTMENT_FIELDS if any(f"{f}_{n}" in cols for n in slots)]
+    mask = "_slots" if "_slots" in cols else None
     rows = unpivot_slots(kept, [F.col("nid").cast("bigint").alias("nid"), *carry],
-                         schemas.APPOINTMENT_FIELDS, slots, clean_text)
+                         fields, slots, clean_text, mask=mask)
     typed = rows.select(
         child_id("nid").alias("id"), "nid", F.col("slot").cast("int").alias("slot"),
-        *_appointment_values(), *carry,
+        *_appointment_values(fields), *carry,
     )
     start = F.least("confirmation_date", "recess_appointment_date", "commission_date")
     end = F.least("senior_status_date", "termination_date")
@@ -109,7 +148,8 @@ def appointment_table(kept: DataFrame, carry: list[str] | None = None) -> DataFr
         F.year(end).alias("end_year"),
         F.datediff("confirmation_date", "nomination_date").alias("days_to_confirm"),
     )
-    return derived.select(*APPOINTMENT_COLUMNS, *carry)
+    out = [c for c in APPOINTMENT_COLUMNS if c in set(derived.columns)]
+    return derived.select(*out, *carry)
 
 
 def education_table(kept: DataFrame) -> DataFrame:

@@ -34,13 +34,27 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(table_path(root, name))
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by ``key`` when it arrives in fewer splits than there are cores.
+
+    A small file with one row group is read by a single task, which would
+    then do all per-row work alone. Large inputs arrive in many splits and
+    are returned unchanged. Partitioning by the key the next aggregation
+    groups on lets that aggregation reuse it instead of shuffling again.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The wide person export with an explicit all-text schema.
 
     Slot columns the file does not have are read as NULL, so one schema
     serves exports with fewer slots.
     """
-    return read_table(spark, root, "judge_export", schemas.export_schema())
+    return spread_by_key(read_table(spark, root, "judge_export", schemas.export_schema()), "nid")
 
 
 def read_congress_sheet(spark: SparkSession, root: str) -> DataFrame:
