@@ -62,7 +62,8 @@ def ratio_histogram(profile: DataFrame, bins: int = 10) -> DataFrame:
     def upper(b):
         return lo + b * w
 
-    b0 = F.least(F.greatest(F.floor((r - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
+    b0 = F.coalesce(F.least(F.greatest(F.floor(F.try_divide(r - lo, w)).cast("int") + 1, F.lit(1)), F.lit(bins)),
+                    F.lit(1))
     binned = p.select(r, lo, hi, b0.alias("b0"))
     b = F.col("b0")
     fixed = F.when(hi == lo, F.lit(1)) \
