@@ -426,7 +426,7 @@ def dashboard_refresh(spark: SparkSession, root: str, court_type: str | None = "
 # --- streaming --------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str) -> str:
-    out = _out_folder(spark, root, "people_stream")
+    out = _out_folder(spark, root, f"people_stream_v{people_stream.STATE_VERSION}")
     people_stream.run_people_stream(spark, tables.stream_path(root, "judge_export"), out)
     return out
 
@@ -439,3 +439,13 @@ def stream_people_upsert(spark: SparkSession, root: str) -> DataFrame:
 def stream_composition_by_period(spark: SparkSession, root: str) -> DataFrame:
     """The flagship series kept current from the export read as a stream."""
     return people_stream.current_series(spark, _stream(spark, root))
+
+
+def period_page_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Period rows with an unknown president colour or an unreadable year span."""
+    return period_pages.congress_violations(tables.read_pages(spark, root, "period_pages"))
+
+
+def nomination_page_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Nomination rows whose date text is present but unreadable."""
+    return nomination_pages.bad_nomination_dates(tables.read_pages(spark, root, "nomination_pages"))

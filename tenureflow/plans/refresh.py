@@ -77,8 +77,16 @@ def refresh_all_tables(spark: SparkSession, root: str, out_root: str) -> DataFra
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _state_folder(work: str, root: str) -> str:
-    return f"{work.rstrip('/')}/merge_export_runs/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+def _state_folder(work: str, root: str, export: DataFrame) -> str:
+    """State folder of one input: its path and a fingerprint of its rows.
+
+    The fingerprint (row count and a sum of row hashes, one aggregation)
+    keeps a changed export from resuming the state of an earlier one.
+    """
+    stats = export.agg(F.count(F.lit(1)).alias("n"),
+                       F.sum(F.xxhash64(*export.columns) % F.lit(1 << 40)).alias("h")).first()
+    key = f"{root}|{stats['n']}|{stats['h']}"
+    return f"{work.rstrip('/')}/merge_export_runs/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def merge_export_runs(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -91,8 +99,8 @@ def merge_export_runs(spark: SparkSession, root: str, work: str) -> DataFrame:
     stopped and re-applying a run changes nothing. The list of runs is the
     distinct export timestamps, a handful of values.
     """
-    state_root = _state_folder(work, root)
     export = tables.read_export(spark, root)
+    state_root = _state_folder(work, root, export)
     run_key = F.unix_micros("exported_at")
     runs = [r["run"] for r in export.select(run_key.alias("run")).distinct().orderBy("run").collect()]
     log_path = f"{state_root}/applied"

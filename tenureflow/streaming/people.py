@@ -35,6 +35,10 @@ from tenureflow.plans import people
 from tenureflow.plans.composition import PARTIES, category_frame
 from tenureflow.session import ship_package
 
+# Bumped whenever the state or change layout changes, so a checkpoint written
+# by another layout is never resumed.
+STATE_VERSION = 1
+
 CHANGE_SCHEMA = "nid long, old_row string, new_row string"
 STATE_SCHEMA = "at long, h64 long, h32 int, conflict boolean, row string"
 
