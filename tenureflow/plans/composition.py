@@ -243,3 +243,51 @@ counts AS (SELECT c.year, c.court_type, c.court_name, c.party,
     AND f.court_type IS NOT DISTINCT FROM c.court_type AND f.court_name IS NOT DISTINCT FROM c.court_name
   GROUP BY c.year, c.court_type, c.court_name, c.party)
 SELECT * FROM counts WHERE n_terminated > 0 OR n_appointed > 0 OR n_judges > 0"""
+
+COURT_SLICE_TOTALS_SQL = f"""WITH c AS ({COMPOSITION_BY_COURT_SQL}),
+parties AS (SELECT * FROM (VALUES ('Democratic'), ('Republican')) v(party)),
+s AS (SELECT party, sum(n_terminated) AS t, sum(n_appointed) AS a, sum(n_judges) AS j
+  FROM c WHERE court_type = 'U.S. District Court' AND year = 1955 GROUP BY party)
+SELECT p.party, CAST(coalesce(s.t, 0) AS BIGINT) AS n_terminated, CAST(coalesce(s.a, 0) AS BIGINT) AS n_appointed,
+  CAST(coalesce(s.j, 0) AS BIGINT) AS n_judges
+FROM parties p LEFT JOIN s ON s.party = p.party"""
+
+COMPOSITION_BY_COURT_TYPE_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+{_GRID_SQL},
+types AS (SELECT DISTINCT court_type FROM facts WHERE court_type IS NOT NULL),
+cells AS (SELECT g.year, t.court_type, g.party FROM grid g CROSS JOIN types t)
+SELECT c.year, c.court_type, c.party,
+  CAST(count(f.s) FILTER (WHERE f.s < c.year + 2 AND (f.e >= c.year OR f.e IS NULL)) AS BIGINT) AS n_judges,
+  CAST(count(f.s) FILTER (WHERE f.s >= c.year AND f.s < c.year + 2) AS BIGINT) AS n_appointed,
+  CAST(count(f.s) FILTER (WHERE f.e >= c.year - 2 AND f.e < c.year) AS BIGINT) AS n_terminated
+FROM cells c LEFT JOIN facts f ON f.party = c.party AND f.court_type = c.court_type
+GROUP BY c.year, c.court_type, c.party"""
+
+COMPOSITION_TOP_COURT_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+{_GRID_SQL},
+top AS (SELECT court_name FROM facts WHERE court_name IS NOT NULL
+  GROUP BY court_name ORDER BY count(*) DESC, court_name ASC LIMIT 1)
+SELECT g.year, g.party,
+  CAST(count(f.s) FILTER (WHERE f.s < g.year + 2 AND (f.e >= g.year OR f.e IS NULL)) AS BIGINT) AS n_judges,
+  CAST(count(f.s) FILTER (WHERE f.s >= g.year AND f.s < g.year + 2) AS BIGINT) AS n_appointed,
+  CAST(count(f.s) FILTER (WHERE f.e >= g.year - 2 AND f.e < g.year) AS BIGINT) AS n_terminated,
+  (SELECT court_name FROM top) AS court_name
+FROM grid g LEFT JOIN facts f ON f.party = g.party AND f.court_name = (SELECT court_name FROM top)
+GROUP BY g.year, g.party"""
+
+HEADCOUNT_WITH_MARGIN_SQL = f"""WITH h AS ({HEADCOUNT_CHANGE_SQL}),
+congress AS (SELECT DISTINCT * FROM congress_sheet),
+m AS (SELECT start_year, arg_min(president_party_senate_majority, title) AS margin,
+    arg_min(president_party_senate_majority_perc, title) AS perc FROM congress GROUP BY start_year)
+SELECT h.year, h.party, h.count, h.delta, m.margin AS president_party_senate_majority,
+  m.perc AS president_party_senate_majority_perc
+FROM h LEFT JOIN m ON m.start_year = h.year"""
+
+SERIES_EXTENT_SQL = f"""WITH h AS ({HEADCOUNT_CHANGE_SQL}),
+c AS ({COMPOSITION_BY_PERIOD_SQL}),
+{people.APPOINTMENTS_CTES_SQL}
+SELECT CAST(greatest((SELECT max(count) FROM h), 0) AS BIGINT) AS max_count,
+  CAST(least((SELECT min(delta) FROM h), 0) AS BIGINT) AS min_delta,
+  CAST(greatest((SELECT max(n_judges) FROM c), 0) AS BIGINT) AS max_n_judges,
+  1901 AS first_year, 2019 AS last_year,
+  (SELECT max(days_to_confirm) FROM appointments) AS max_days_to_confirm"""

@@ -81,3 +81,7 @@ def match_period_start(facts: DataFrame, congress: DataFrame, date_col: str = "n
     dim = broadcast_if_small(congress.select(F.col("start_year").alias("_start"), *[c for c in cols if c != "start_year"]))
     keyed = facts.withColumn("_year", F.year(F.col(date_col)))
     return keyed.join(dim, keyed["_year"] == dim["_start"], "inner").drop("_year", "_start")
+
+
+# Reference SQL (DuckDB, over a view named congress_sheet).
+LOAD_CONGRESS_SHEET_SQL = "SELECT DISTINCT " + ", ".join(schemas.CONGRESS_NAMES) + " FROM congress_sheet"

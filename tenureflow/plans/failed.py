@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenureflow import schemas
+from tenureflow.plans import people
 from tenureflow.functions.text import clean_text, marker_flag, strip_parenthetical, text_to_bool
 from tenureflow.session import broadcast_if_small
 
@@ -68,16 +69,18 @@ def failed_by_party(failed: DataFrame, appointments: DataFrame) -> DataFrame:
 
     The party comes from the distinct (appointing president, party) pairs of
     the appointments: a president without appointments drops, and one with
-    two parties counts under each. The pairs are aggregated before the join,
-    so the join sees one row per pair.
+    two parties counts under each. Both sides are aggregated before the
+    join: nominations to one row per (president, period), so a president
+    holding many rows is combined map-side, and pairs to distinct values.
     """
     pairs = appointments.select(
         F.col("appointing_president").alias("president"),
         F.col("party_of_appointing_president").alias("party")).distinct()
-    j = failed.join(pairs, "president", "inner")
-    counts = j.groupBy("president", "party", "congress_start_year").agg(
+    per_period = failed.groupBy("president", "congress_start_year").agg(
         F.count(F.lit(1)).alias("count"), F.min("nomination_date").alias("_first"))
-    return counts.orderBy("congress_start_year", "_first", "party", "president").drop("_first")
+    j = per_period.join(pairs, "president", "inner")
+    return j.orderBy("congress_start_year", "_first", "party", "president").select(
+        "president", "party", "congress_start_year", "count")
 
 
 def failed_detail(failed: DataFrame, congress: DataFrame) -> DataFrame:
@@ -122,3 +125,32 @@ FROM failed_nomination_sheet"""
 FAILED_BY_PRESIDENT_SQL = f"""WITH failed AS ({LOAD_FAILED_NOMINATIONS_SQL})
 SELECT president, congress_start_year, count(*) AS count FROM failed
 WHERE congress_start_year > 1900 GROUP BY president, congress_start_year"""
+
+FAILED_BY_PARTY_SQL = f"""WITH failed AS ({LOAD_FAILED_NOMINATIONS_SQL}),
+{people.APPOINTMENTS_CTES_SQL},
+pairs AS (SELECT DISTINCT appointing_president, party_of_appointing_president FROM appointments)
+SELECT f.president, p.party_of_appointing_president AS party, f.congress_start_year, count(*) AS count
+FROM failed f JOIN pairs p ON p.appointing_president = f.president
+GROUP BY f.president, p.party_of_appointing_president, f.congress_start_year"""
+
+FAILED_DETAIL_SQL = f"""WITH failed AS ({LOAD_FAILED_NOMINATIONS_SQL}),
+congress AS (SELECT DISTINCT * FROM congress_sheet)
+SELECT f.*, c.title, c.time_span, c.start_year, c.end_year, c.total_senators, c.senate_democrats,
+  c.senate_republicans, c.total_house, c.house_democrats, c.house_republicans, c.president AS congress_president,
+  c.party_of_president, c.senate_independents, c.house_independents, c.senate_dem_caucus, c.senate_rep_caucus,
+  c.senate_majority_party, c.president_party_senate_majority, c.president_party_senate_majority_perc,
+  coalesce(contains(f.nominee, '(1)') OR contains(f.nominee, '(2)'), false) AS later_appointed
+FROM failed f JOIN congress c ON c.start_year = f.congress_start_year"""
+
+FAILED_SHARE_BY_PERIOD_SQL = f"""WITH failed AS ({LOAD_FAILED_NOMINATIONS_SQL}),
+{people.APPOINTMENTS_CTES_SQL},
+congress AS (SELECT DISTINCT * FROM congress_sheet),
+conf AS (SELECT c.start_year, count(*) AS n FROM congress c JOIN appointments a
+  ON a.confirmation_date IS NOT NULL AND a.nomination_date IS NOT NULL
+  AND c.start_year <= year(a.nomination_date) AND year(a.nomination_date) < c.end_year GROUP BY c.start_year),
+fail AS (SELECT congress_start_year AS start_year, count(*) AS n FROM failed GROUP BY congress_start_year)
+SELECT c.start_year, c.president, CAST(coalesce(conf.n, 0) AS BIGINT) AS n_confirmed,
+  CAST(coalesce(fail.n, 0) AS BIGINT) AS n_failed,
+  CASE WHEN coalesce(conf.n, 0) + coalesce(fail.n, 0) = 0 THEN NULL
+       ELSE coalesce(fail.n, 0) / (coalesce(fail.n, 0) + coalesce(conf.n, 0)) END AS failed_share
+FROM congress c LEFT JOIN conf ON conf.start_year = c.start_year LEFT JOIN fail ON fail.start_year = c.start_year"""

@@ -222,6 +222,7 @@ appointments AS (SELECT *,
 # table, written independently of the DataFrame plan: DISTINCT rows, the
 # newest run per person by self-join, and one SELECT per slot.
 APPOINTMENTS_CTES_SQL = _appointments_ctes()
+KEPT_PEOPLE_CTES_SQL = _kept_people_ctes()
 LOAD_PEOPLE_SQL = f"WITH {APPOINTMENTS_CTES_SQL}\nSELECT {', '.join(APPOINTMENT_COLUMNS)} FROM appointments"
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenureflow import schemas
-from tenureflow.functions.text import clean_text, parse_iso_date
+from tenureflow.functions.text import WHITESPACE, clean_text, parse_iso_date
 from tenureflow.operators.versions import conflicting_rows
+from tenureflow.plans import people
 
 
 def null_profile(export: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -208,3 +209,27 @@ def check_constraints(spark: SparkSession, *, conflicts: DataFrame, judge: DataF
         _rule(failed_violations, "unsuccessful_nomination", "bad_date", "bad_date"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, over a view named judge_export).
+EXPORT_CONFLICTS_SQL = """WITH d AS (SELECT DISTINCT * FROM judge_export),
+l AS (SELECT nid, max(exported_at) AS at FROM d GROUP BY nid)
+SELECT d.nid, d.exported_at, count(*) AS n_versions
+FROM d JOIN l ON d.nid = l.nid AND d.exported_at = l.at
+GROUP BY d.nid, d.exported_at HAVING count(*) > 1"""
+
+TENURE_ANOMALIES_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+j AS ({people.JUDGE_TABLE_SQL}),
+a AS (SELECT a.id, a.nid, a.start_date, a.end_date, a.days_to_confirm, a.start_year, j.death_year
+  FROM appointments a LEFT JOIN j ON j.nid = a.nid)
+SELECT id, 'no_start' AS issue, nid FROM a WHERE start_date IS NULL
+UNION ALL SELECT id, 'inverted', nid FROM a WHERE end_date < start_date
+UNION ALL SELECT id, 'negative_wait', nid FROM a WHERE days_to_confirm < 0
+UNION ALL SELECT id, 'after_death', nid FROM a WHERE start_year > death_year"""
+
+APPOINTMENTS_MISSING_CONFIRMATION_SQL = f"""WITH {people.KEPT_PEOPLE_CTES_SQL}
+SELECT CAST(nid AS BIGINT) AS nid, NULLIF(trim(court_name_1, '{WHITESPACE}'), '') AS court_name_1,
+  NULLIF(trim(nomination_date_1, '{WHITESPACE}'), '') AS nomination_date_1,
+  CAST({" + ".join(f"(NULLIF(trim(confirmation_date_{n}, '{WHITESPACE}'), '') IS NOT NULL)::INT" for n in range(2, 7))}
+    AS INTEGER) AS n_later_confirmed
+FROM kept WHERE NULLIF(trim(confirmation_date_1, '{WHITESPACE}'), '') IS NULL"""

@@ -165,3 +165,10 @@ b AS (SELECT DISTINCT nid FROM roster WHERE year = 2017)
 SELECT nid, 'left' AS side FROM a WHERE nid NOT IN (SELECT nid FROM b)
 UNION ALL
 SELECT nid, 'joined' AS side FROM b WHERE nid NOT IN (SELECT nid FROM a)"""
+
+SCHOOL_SHARE_BY_PERIOD_SQL = f"""WITH s AS ({SCHOOL_COUNTS_LONG_SQL})
+SELECT year, school, count_all AS count, count_all / sum(count_all) OVER (PARTITION BY year) AS share FROM s"""
+
+LATEST_SCHOOL_SHARE_SQL = f"""WITH s AS ({SCHOOL_COUNTS_LONG_SQL})
+SELECT school, count_jd AS count, count_jd / sum(count_jd) OVER () AS share
+FROM s WHERE year = 2019 AND count_jd > 0"""

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tenureflow import jobs
-from tenureflow.plans import composition, failed, people, schools, waits
+from tenureflow.plans import composition, congress, failed, people, quality, schools, waits
 
 TABLES = ["judge_export", "congress_sheet", "failed_nomination_sheet"]
 
@@ -32,6 +32,20 @@ CASES = [
     (jobs.school_counts_long, schools.SCHOOL_COUNTS_LONG_SQL),
     (jobs.court_catalog, schools.COURT_CATALOG_SQL),
     (jobs.roster_diff, schools.ROSTER_DIFF_SQL),
+    (jobs.court_slice_totals, composition.COURT_SLICE_TOTALS_SQL),
+    (jobs.composition_by_court_type, composition.COMPOSITION_BY_COURT_TYPE_SQL),
+    (jobs.composition_top_court, composition.COMPOSITION_TOP_COURT_SQL),
+    (jobs.headcount_with_margin, composition.HEADCOUNT_WITH_MARGIN_SQL),
+    (jobs.series_extent, composition.SERIES_EXTENT_SQL),
+    (jobs.failed_by_party, failed.FAILED_BY_PARTY_SQL),
+    (jobs.failed_detail, failed.FAILED_DETAIL_SQL),
+    (jobs.failed_share_by_period, failed.FAILED_SHARE_BY_PERIOD_SQL),
+    (jobs.school_share_by_period, schools.SCHOOL_SHARE_BY_PERIOD_SQL),
+    (jobs.latest_school_share, schools.LATEST_SCHOOL_SHARE_SQL),
+    (jobs.export_conflicts, quality.EXPORT_CONFLICTS_SQL),
+    (jobs.tenure_anomalies, quality.TENURE_ANOMALIES_SQL),
+    (jobs.appointments_missing_confirmation, quality.APPOINTMENTS_MISSING_CONFIRMATION_SQL),
+    (jobs.load_congress_sheet, congress.LOAD_CONGRESS_SHEET_SQL),
 ]
 
 
