@@ -9,6 +9,7 @@ runs once and the three person tables are read back from it.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def refresh_all_tables(spark: SparkSession, root: str, out_root: str) -> DataFra
     export = tables.read_export(spark, root)
     ppl = people.select_people(export)
     kept_path = sinks.version_path(out_root, version, "_kept_people")
-    ppl.kept.write.mode("overwrite").parquet(kept_path)
+    ppl.kept.write.mode("errorifexists").parquet(kept_path)
     kept = spark.read.schema(ppl.kept.schema).parquet(kept_path)
 
     appointment = people.appointment_table(kept)
@@ -71,7 +72,7 @@ def refresh_all_tables(spark: SparkSession, root: str, out_root: str) -> DataFra
         congress_violations=congress.sheet_violations(sheet),
         failed_violations=failed.failed_sheet_violations(failed_sheet),
     )
-    report.coalesce(1).write.mode("overwrite").parquet(sinks.version_path(out_root, version, "_violations"))
+    report.coalesce(1).write.mode("errorifexists").parquet(sinks.version_path(out_root, version, "_violations"))
     sinks.commit_version(spark, out_root, version)
     counts = [(name, staged[name].count()) for name in TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -96,8 +97,9 @@ def merge_export_runs(spark: SparkSession, root: str, work: str) -> DataFrame:
     from a newer row disappear) and quarantines people whose rows within the
     run disagree. The merged person table is written after every run, and a
     log records applied runs, so an interrupted sequence resumes where it
-    stopped and re-applying a run changes nothing. The list of runs is the
-    distinct export timestamps, a handful of values.
+    stopped and re-applying a run changes nothing. Every attempt writes new
+    folders, so nothing is overwritten; the log names the one to use. The
+    list of runs is the distinct export timestamps, a handful of values.
     """
     export = tables.read_export(spark, root)
     state_root = _state_folder(work, root, export)
@@ -123,9 +125,10 @@ def merge_export_runs(spark: SparkSession, root: str, work: str) -> DataFrame:
         else:
             state = spark.read.schema(schema).parquet(state_path)
             merged = state.join(touched, "nid", "left_anti").unionByName(v.kept)
-        next_path = f"{state_root}/state/{i:06d}"
-        merged.write.mode("overwrite").parquet(next_path)
-        v.conflicts.write.mode("overwrite").parquet(f"{state_root}/quarantine/{i:06d}")
+        attempt = uuid.uuid4().hex
+        next_path = f"{state_root}/state/{i:06d}-{attempt}"
+        merged.write.mode("errorifexists").parquet(next_path)
+        v.conflicts.write.mode("errorifexists").parquet(f"{state_root}/quarantine/{i:06d}-{attempt}")
         spark.createDataFrame([(run, next_path)], "run bigint, state string") \
             .coalesce(1).write.mode("append").parquet(log_path)
         state_path = next_path

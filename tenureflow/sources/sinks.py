@@ -14,10 +14,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Headed CSV, columns in frame order, quoted only where needed, nothing trimmed.
 
     ``single_file`` gathers the rows into one file, for small sheets read by
-    other tools; leave it off for large outputs.
+    other tools; leave it off for large outputs. The target must not exist.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    (out.write.mode("errorifexists")
      .option("header", True)
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -26,8 +26,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """JSON Lines, one object per row, NULL fields kept, dates as ``yyyy-MM-dd``."""
-    (df.write.mode("overwrite")
+    """JSON Lines, one object per row, NULL fields kept, dates as ``yyyy-MM-dd``; the target must not exist."""
+    (df.write.mode("errorifexists")
      .option("ignoreNullFields", False)
      .option("dateFormat", "yyyy-MM-dd")
      .json(path))
@@ -53,7 +53,7 @@ def stage_tables(tables: dict[str, DataFrame], root: str, version: str) -> dict[
     paths = {}
     for name, df in tables.items():
         path = version_path(root, version, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 
@@ -85,3 +85,33 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(version_path(root, version, table))
+
+
+_ATTEMPT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, attempt: str) -> None:
+    """Write one micro-batch's output into a folder of its own attempt; nothing is replaced."""
+    df.write.mode("errorifexists").parquet(f"{root}/{name}/attempt={attempt}/batch={batch_id}")
+
+
+def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Record that an attempt wrote all outputs of a batch (one appended single-row file)."""
+    spark.createDataFrame([(batch_id, attempt)], _ATTEMPT_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/committed")
+
+
+def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """One committed attempt's folder per batch; a replayed batch is read once.
+
+    The list has one entry per micro-batch, a bounded amount of metadata.
+    """
+    try:
+        log = spark.read.schema(_ATTEMPT_SCHEMA).parquet(f"{root}/committed")
+    except Exception:
+        return []
+    rows = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
+    return [f"{root}/{name}/attempt={r['attempt']}/batch={r['batch_id']}" for r in rows]

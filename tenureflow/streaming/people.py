@@ -8,8 +8,9 @@ in a micro-batch it emits one change: the previous effective row and the new
 one (either may be NULL: first sighting, or a conflict that withdraws the
 person). Late rows of older runs and repeated rows change nothing.
 
-Two sinks consume the changes in ``foreachBatch``, writing one folder per
-batch id so a replayed batch overwrites its own output:
+Two outputs are written from the changes in ``foreachBatch``, into a new
+folder per attempt that is then recorded as committed, so a replayed batch is
+read once and nothing is overwritten:
 
 * the person change log, whose newest change per ``nid`` is the current
   person table (from which judge, appointment and education tables follow);
@@ -20,6 +21,7 @@ batch id so a replayed batch overwrites its own output:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,10 +36,11 @@ from tenureflow.operators.versions import row_fingerprint
 from tenureflow.plans import people
 from tenureflow.plans.composition import PARTIES, category_frame
 from tenureflow.session import ship_package
+from tenureflow.sources import sinks
 
 # Bumped whenever the state or change layout changes, so a checkpoint written
 # by another layout is never resumed.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 CHANGE_SCHEMA = "nid long, old_row string, new_row string"
 STATE_SCHEMA = "at long, h64 long, h32 int, conflict boolean, row string"
@@ -111,16 +114,20 @@ def run_people_stream(spark: SparkSession, source: str, out: str, files_per_batc
                       grid: PeriodGrid = DEFAULT_GRID) -> None:
     """Process everything available in ``source``, resuming from ``out``'s checkpoint.
 
-    Writes ``out/changes/batch=<id>`` and ``out/events/batch=<id>``. Stopping
-    at any point and calling again continues without applying a row twice.
+    Each micro-batch writes its changes and events into a new attempt folder
+    and then records the attempt as committed; readers take one committed
+    attempt per batch. Stopping at any point and calling again continues
+    without applying a row twice, and nothing written is ever replaced.
     """
     changes = person_changes(_read_stream(spark, source, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         batch = batch.persist()
-        batch.select("nid", F.lit(batch_id).cast("long").alias("batch_id"), "new_row") \
-            .write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
-        signed_events(batch, grid).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+        changes = batch.select("nid", F.lit(batch_id).cast("long").alias("batch_id"), "new_row")
+        sinks.write_batch(changes, out, "changes", batch_id, attempt)
+        sinks.write_batch(signed_events(batch, grid), out, "events", batch_id, attempt)
+        sinks.commit_batch(batch.sparkSession, out, batch_id, attempt)
         batch.unpersist()
 
     query = (changes.writeStream.foreachBatch(sink)
@@ -131,15 +138,18 @@ def run_people_stream(spark: SparkSession, source: str, out: str, files_per_batc
 
 def current_people(spark: SparkSession, out: str) -> DataFrame:
     """The person table: the newest change per ``nid``, people withdrawn by a conflict left out."""
-    log = spark.read.schema("nid long, batch_id long, new_row string").parquet(f"{out}/changes")
+    schema = "nid long, batch_id long, new_row string"
+    paths = sinks.committed_paths(spark, out, "changes")
+    log = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     last = log.groupBy("nid").agg(F.max_by("new_row", "batch_id").alias("new_row"))
     return _rows(last, "new_row")
 
 
 def current_series(spark: SparkSession, out: str, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
     """The flagship series from the summed signed events of every batch."""
-    ev = spark.read.schema("party string, k int, d_serving long, appointed long, terminated long") \
-        .parquet(f"{out}/events")
+    schema = "party string, k int, d_serving long, appointed long, terminated long"
+    paths = sinks.committed_paths(spark, out, "events")
+    ev = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     total = ev.groupBy("party", "k").agg(*[F.sum(c).alias(c) for c in ("d_serving", "appointed", "terminated")])
     counts = dense_counts(F.broadcast(total), category_frame(spark, "party", PARTIES), ["party"], grid)
     return counts.select("year", "party", F.col("serving").alias("n_judges"),
