@@ -90,16 +90,20 @@ def _state_folder(work: str, root: str, export: DataFrame) -> str:
     return f"{work.rstrip('/')}/merge_export_runs/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
-def merge_export_runs(spark: SparkSession, root: str, work: str) -> DataFrame:
+def merge_export_runs(spark: SparkSession, root: str, work: str, runs_per_step: int | None = None) -> DataFrame:
     """Apply export runs in ascending order as merges by person; returns the appointment table.
 
-    Each run replaces the rows of the people it contains (so slots missing
-    from a newer row disappear) and quarantines people whose rows within the
-    run disagree. The merged person table is written after every run, and a
-    log records applied runs, so an interrupted sequence resumes where it
-    stopped and re-applying a run changes nothing. Every attempt writes new
-    folders, so nothing is overwritten; the log names the one to use. The
-    list of runs is the distinct export timestamps, a handful of values.
+    A run replaces the rows of the people it contains (so slots missing from
+    a newer row disappear) and quarantines people whose rows within the run
+    disagree. Applying a block of consecutive runs one after another gives
+    the same table as one merge of the block's newest rows per person, so
+    pending runs are merged ``runs_per_step`` at a time (all at once by
+    default): one aggregation and one anti-join per step, however many runs
+    there are. The merged person table is written after every step and a log
+    records each applied run, so an interrupted sequence resumes where it
+    stopped and re-applying changes nothing. Every step writes new folders;
+    nothing is overwritten. The list of runs is the distinct export
+    timestamps, a small set of values.
     """
     export = tables.read_export(spark, root)
     state_root = _state_folder(work, root, export)
@@ -114,10 +118,11 @@ def merge_export_runs(spark: SparkSession, root: str, work: str) -> DataFrame:
     except Exception:
         done, state_path = set(), None
     schema = export.schema
-    for i, run in enumerate(runs):
-        if run in done:
-            continue
-        rows = export.where(run_key == F.lit(run))
+    pending = [r for r in runs if r not in done]
+    step = runs_per_step or max(len(pending), 1)
+    for start in range(0, len(pending), step):
+        block = pending[start:start + step]
+        rows = export.where(run_key.isin(block))
         v = latest_versions(rows, "nid", "exported_at")
         touched = rows.select("nid").distinct()
         if state_path is None:
@@ -126,10 +131,10 @@ def merge_export_runs(spark: SparkSession, root: str, work: str) -> DataFrame:
             state = spark.read.schema(schema).parquet(state_path)
             merged = state.join(touched, "nid", "left_anti").unionByName(v.kept)
         attempt = uuid.uuid4().hex
-        next_path = f"{state_root}/state/{i:06d}-{attempt}"
+        next_path = f"{state_root}/state/{block[-1]}-{attempt}"
         merged.write.mode("errorifexists").parquet(next_path)
-        v.conflicts.write.mode("errorifexists").parquet(f"{state_root}/quarantine/{i:06d}-{attempt}")
-        spark.createDataFrame([(run, next_path)], "run bigint, state string") \
+        v.conflicts.write.mode("errorifexists").parquet(f"{state_root}/quarantine/{block[-1]}-{attempt}")
+        spark.createDataFrame([(run, next_path) for run in block], "run bigint, state string") \
             .coalesce(1).write.mode("append").parquet(log_path)
         state_path = next_path
     if state_path is None:

@@ -69,3 +69,5 @@ def test_merging_runs_equals_a_full_load_and_reruns_change_nothing(spark, data_r
     assert sorted(r.id for r in merged.collect()) == [101, 102, 201]
     again = refresh.merge_export_runs(spark, folder, work)
     assert sorted(again.collect()) == sorted(full.collect())
+    one_by_one = refresh.merge_export_runs(spark, folder, tempfile.mkdtemp(prefix="merge-work-"), runs_per_step=1)
+    assert sorted(one_by_one.collect()) == sorted(full.collect())
