@@ -42,8 +42,13 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     are returned unchanged. Partitioning by the key the next aggregation
     groups on lets that aggregation reuse it instead of shuffling again.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores, key)
     return df
 
