@@ -186,7 +186,8 @@ def wait_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def wait_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Waits outside their group's box-plot fences."""
-    detail = _wait_detail(spark, root)
+    work_root(spark)
+    detail = _wait_detail(spark, root).checkpoint()
     return waits.wait_outliers(detail, waits.wait_box_stats(detail))
 
 
@@ -374,7 +375,9 @@ def tenure_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts of the loaded tables per (table, rule)."""
     fields = sorted(set(people.CORE_APPOINTMENT_FIELDS) | set(schemas.APPOINTMENT_DATES))
-    ppl = people.select_people(tables.read_export(spark, root), fields, schemas.PERSON_FIELDS, education=True)
+    work_root(spark)
+    ppl = people.select_people(tables.read_export(spark, root), fields, schemas.PERSON_FIELDS, education=True,
+                               materialize=True)
     return quality.check_constraints(
         spark,
         conflicts=ppl.conflicts,

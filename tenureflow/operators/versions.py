@@ -33,7 +33,8 @@ class Versions:
     conflicts: DataFrame
 
 
-def latest_versions(df: DataFrame, key: str, order: str, payload: list | None = None) -> Versions:
+def latest_versions(df: DataFrame, key: str, order: str, payload: list | None = None,
+                    materialize: bool = False) -> Versions:
     """Newest row per ``key`` by ``order``, with exact repeats counted once.
 
     One aggregation by key, so one shuffle. Every aggregate is partial, so a
@@ -45,6 +46,9 @@ def latest_versions(df: DataFrame, key: str, order: str, payload: list | None =
     ``payload`` (columns or named expressions) is what ``kept`` carries;
     by default every column. The fingerprint always covers the whole row,
     so narrowing the payload changes what is shuffled, not what is compared.
+    With ``materialize`` the aggregate is checkpointed to the session's
+    checkpoint folder once, so callers that derive several tables from it
+    do not repeat the scan and shuffle, and a lost executor does not replay them.
     """
     columns = df.columns
     h64, h32 = row_fingerprint(columns)
@@ -61,6 +65,8 @@ def latest_versions(df: DataFrame, key: str, order: str, payload: list | None =
         F.max("_lo").alias("lo"),
         F.max_by("_row", "_hi").alias("row"),
     )
+    if materialize:
+        agg = agg.checkpoint()
     agrees = (F.col("hi.h64") == F.bitwise_not("lo.h64")) & (F.col("hi.h32") == F.bitwise_not("lo.h32"))
     kept = agg.where(agrees).select("row.*")
     conflicts = agg.where(~agrees).select(F.col("_key").alias(key), F.col("hi.at").alias(order))

@@ -45,16 +45,19 @@ CORE_APPOINTMENT_FIELDS = [
 
 
 def select_people(export: DataFrame, appointment_fields: list[str] | None = None,
-                  person_fields: list[str] | None = None, education: bool = True) -> People:
+                  person_fields: list[str] | None = None, education: bool = True,
+                  materialize: bool = False) -> People:
     """Newest agreeing export row per ``nid``; conflicting people go aside.
 
     With ``appointment_fields`` the kept rows carry only those slot fields
     (plus ``person_fields`` and, with ``education``, the degree slots) and a
     ``_slots`` bitmask of which appointment slots are filled, computed from
     all fields before the shuffle. Conflicts are still judged on whole rows.
+    ``materialize`` checkpoints the aggregate for callers that derive several
+    tables from it.
     """
     if appointment_fields is None:
-        v = latest_versions(export, key="nid", order="exported_at")
+        v = latest_versions(export, key="nid", order="exported_at", materialize=materialize)
         return People(kept=v.kept, conflicts=v.conflicts)
     have = set(export.columns)
     slots = present_slots(export.columns, schemas.APPOINTMENT_FIELDS, schemas.APPOINTMENT_SLOTS)
@@ -64,7 +67,7 @@ def select_people(export: DataFrame, appointment_fields: list[str] | None = None
         cols += [f"{f}_{n}" for n in range(1, schemas.EDUCATION_SLOTS + 1)
                  for f in schemas.EDUCATION_FIELDS if f"{f}_{n}" in have]
     mask = slot_mask(export.columns, schemas.APPOINTMENT_FIELDS, slots, clean_text).alias("_slots")
-    v = latest_versions(export, key="nid", order="exported_at", payload=[*cols, mask])
+    v = latest_versions(export, key="nid", order="exported_at", payload=[*cols, mask], materialize=materialize)
     return People(kept=v.kept, conflicts=v.conflicts)
 
 
