@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenureflow.session import broadcast_if_small, work_root
+from tenureflow.session import BROADCAST_ROW_LIMIT, broadcast_if_small, work_root
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"\x20\x09-\x0D"
@@ -35,11 +35,20 @@ def join_spread(rows: DataFrame, groups: DataFrame, on: list[str], by: list[str]
     """Join many ``rows`` to one row per key in ``groups`` without gathering a hot key in one task.
 
     Rows of a key are dealt over ``spread`` tasks by a hash of the columns ``by``;
-    each group row is copied to all of them.
+    each group row is copied to all of them. The copies are always shuffled: size
+    estimates don't know of them and could choose a broadcast far over its limit.
     """
     dealt = rows.withColumn("_spread", F.pmod(F.xxhash64(*by), F.lit(spread)))
     copies = groups.withColumn("_spread", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
-    return dealt.join(copies, [*on, "_spread"], how).drop("_spread")
+    return dealt.join(copies.hint("merge"), [*on, "_spread"], how).drop("_spread")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], by: list[str], how: str = "left") -> DataFrame:
+    """Like :func:`join_spread`, but wide ``rows`` stay where they are if a count shows ``groups`` to be few."""
+    groups = stored(groups)
+    if groups.count() <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(groups), on, how)
+    return join_spread(rows, groups, on, by, how)
 
 
 def without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:

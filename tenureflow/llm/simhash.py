@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, limit: int = 4)
     joined = unique.join(groups, unique["bits"] == groups["node"], "left").select(
         "bits", "first", F.coalesce("component", "bits").alias("group"))
     least = joined.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = joined.join(least, "group").select("bits", "component_id")
+    named = join_spread(joined, least, ["group"], ["bits"], "inner").select("bits", "component_id")
     return join_spread(marked, named, ["bits"], ["doc_id"]).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenureflow.llm.common import join_spread, stored
+from tenureflow.llm.common import join_groups, stored
 from tenureflow.session import fresh_folder, ship_package
 
 # The seekable format: a skippable frame that ends with the number of frames, a descriptor and a magic number.
@@ -93,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, frame_bytes: int
     body = body.withColumn("digest", F.sha2("payload", 256))
     same = (body.filter(F.octet_length("payload") >= dedup_bytes).groupBy("digest")
             .agg(F.max("page_id").alias("original"), F.count("*").alias("times")).filter("times > 1").drop("times"))
-    rows = join_spread(body, same, ["digest"], ["page_id"]).select("page_id", "url", "payload", "original")
+    rows = join_groups(body, same, ["digest"], ["page_id"]).select("page_id", "url", "payload", "original")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, frames, index, held, size = f"{uuid.uuid4().hex}.warc.zst", [], [], [], 0
