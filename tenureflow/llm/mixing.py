@@ -37,7 +37,7 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
         "source", "number", "source_size", F.when(F.col("full"), most).otherwise(F.col("level") * F.col("weight")).alias("target"))
 
 
-def shuffled(index: Column, size: Column, key: Column, rounds: int = 24) -> Column:
+def shuffled(index: Column, size: Column, key: Column, rounds: int = 12) -> Column:
     """Where a pseudorandom permutation of 0 .. ``size`` - 1, chosen by ``key``, sends ``index``.
 
     Each round pairs every place with another one and swaps the two or not by a hash
@@ -65,7 +65,8 @@ def draw_slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int
     sized = sized.withColumn("shards", shards).filter("slots > 0")
     run = 8192  # slots are made in runs, so a large source's are made by many tasks
     runs = sized.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(run).cast("long"))))
-    slots = runs.repartition("number", "first").withColumn(
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, so that few short runs aren't put together
+    slots = runs.repartition(tasks, "number", "first").withColumn(
         "slot", F.explode(F.sequence("first", F.least(F.col("first") + run, F.col("slots")) - 1)))
     epoch = F.floor(F.col("slot") / F.col("blocks"))
     return slots.select("number", "slot", epoch.alias("epoch"), F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), "shards").alias("shard"),
@@ -106,7 +107,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
         F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))).select(
         "row", "number", "block", (F.greatest("start", edge) - F.col("start")).alias("first"),
         (F.least(end, edge + block_words) - F.greatest("start", edge)).alias("words"))
-    mixed = draw_slots(sources, block_words, shard_slots, seed).join(parts, ["number", "block"])
+    # Slots are made from a row per source, so size estimates are far too low for a broadcast to be safe.
+    mixed = draw_slots(sources, block_words, shard_slots, seed).hint("merge").join(parts, ["number", "block"])
     return (known.select("row", "doc_id", "source", "size", "source_size", "target"),
             mixed.select("row", "shard", "number", "slot", "epoch", "first", "words"))
 
