@@ -83,8 +83,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, block: int = 8192, p
     size = lambda x: F.abs(x.cast("double"))
     sound = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (size(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = stored(vectors.select("vec_id", F.when(sound & F.col("vec_id").isNotNull(), F.col("embedding")).alias("embedding")))
-    unique = stored(rows.filter("embedding is not null").groupBy("embedding")
+    rows = stored(vectors.select("vec_id", F.when(sound & F.col("vec_id").isNotNull(), F.col("embedding")).alias("embedding"))
+                  .withColumn("key", F.xxhash64("embedding")))
+    unique = stored(rows.filter("embedding is not null").groupBy("key", "embedding")
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     total, width = unique.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
@@ -148,8 +149,10 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, block: int = 8192, p
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = (unique.join(links, unique["id"] == links["node"], "left").drop("node")
              .join(groups, unique["id"] == groups["node"], "left")
-             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("first")))
+             .select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("first")))
+    repeated = unique.filter("copies > 1").select("key", "embedding", "id")
+    known = join_spread(rows, repeated, ["key", "embedding"], ["vec_id"]).select("vec_id", F.coalesce("id", "vec_id").alias("id"))
     component = F.coalesce("first", "vec_id")
-    return join_spread(rows, named, ["embedding"], ["vec_id"]).select(
+    return join_spread(known, named, ["id"], ["vec_id"]).select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"))
