@@ -109,6 +109,11 @@ def headcount_change(spark: SparkSession, root: str) -> DataFrame:
     return comp.headcount_change(spark, appointments(spark, root), DEFAULT_GRID)
 
 
+def court_headcount_change(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments in office at each period's start, by court type and party, and the change."""
+    return comp.court_headcount_change(appointments(spark, root), DEFAULT_GRID)
+
+
 def total_headcount(spark: SparkSession, root: str) -> DataFrame:
     """Appointments in office at each period's start, both parties together."""
     return comp.total_headcount(headcount_change(spark, root))
@@ -167,27 +172,39 @@ def waits_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return waits.waits_by_cohort(appointments(spark, root))
 
 
-def _wait_detail(spark: SparkSession, root: str) -> DataFrame:
-    judge_cols = people.judge_table_columns()
-    typed = people.typed_people(core_people(spark, root, schemas.PERSON_FIELDS).kept)
-    appts = people.appointment_table(typed, carry=[c for c in judge_cols if c != "nid"])
-    return waits.wait_detail(appts, load_congress_sheet(spark, root), judge_cols)
+def _wait_detail(spark: SparkSession, root: str, person_fields: list[str]) -> DataFrame:
+    """Waits with their period; only the person fields asked for are carried through the shuffle."""
+    typed = people.typed_people(core_people(spark, root, person_fields).kept)
+    carry = [c for c in people.judge_table_columns() if c in typed.columns and c in ("jid", *person_fields)]
+    return waits.wait_detail(people.appointment_table(typed, carry=carry), load_congress_sheet(spark, root), ["nid", *carry])
 
 
 def wait_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per wait with the person, the period and its margin."""
-    return _wait_detail(spark, root)
+    return _wait_detail(spark, root, schemas.PERSON_FIELDS)
 
 
 def wait_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Exact box-plot statistics of waits per period and presidential party."""
-    return waits.wait_box_stats(_wait_detail(spark, root))
+    return waits.wait_box_stats(_wait_detail(spark, root, []))
+
+
+def wait_box_stats_by_court_type(spark: SparkSession, root: str) -> DataFrame:
+    """Exact box-plot statistics of waits per period, presidential party and court type."""
+    detail = waits.wait_detail(appointments(spark, root), load_congress_sheet(spark, root), ["court_type"])
+    return waits.wait_box_stats_by_court_type(detail)
+
+
+def president_wait_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of waits and their exact quartiles per period president."""
+    return waits.president_wait_summary(appointments(spark, root), load_congress_sheet(spark, root))
 
 
 def wait_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Waits outside their group's box-plot fences."""
     work_root(spark)
-    detail = _wait_detail(spark, root).checkpoint()
+    detail = _wait_detail(spark, root, []).select(
+        "id", "congress_start_year", "party_of_president", "days_to_confirm").checkpoint()
     return waits.wait_outliers(detail, waits.wait_box_stats(detail))
 
 
@@ -210,12 +227,12 @@ def median_wait_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 def period_detail(spark: SparkSession, root: str, start_year: int = 1969) -> DataFrame:
     """Drill-down of one period's confirmed appointments."""
-    return waits.period_detail(_wait_detail(spark, root), start_year)
+    return waits.period_detail(_wait_detail(spark, root, ["first_name", "last_name"]), start_year)
 
 
 def approx_wait_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based quartiles of waits per period and party."""
-    return waits.approx_wait_quartiles(_wait_detail(spark, root))
+    return waits.approx_wait_quartiles(_wait_detail(spark, root, []))
 
 
 # --- failed nominations -----------------------------------------------------
@@ -254,38 +271,34 @@ def period_roster(spark: SparkSession, root: str) -> DataFrame:
     return schools.period_roster(appointments(spark, root))
 
 
-def _school_counts(spark: SparkSession, root: str):
-    kept = core_people(spark, root, education=True).kept
-    roster = schools.period_roster(people.appointment_table(kept))
-    return roster, schools.school_counts(roster, people.education_table(kept))
+def _school_counts(spark: SparkSession, root: str) -> DataFrame:
+    return schools.school_counts(core_people(spark, root, education=True).kept)
 
 
 def schools_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Nested school export per period."""
-    roster, counts = _school_counts(spark, root)
-    return schools.schools_by_period(spark, roster, counts)
+    kept = core_people(spark, root, education=True).kept
+    return schools.schools_by_period(spark, schools.period_roster(people.appointment_table(kept)), schools.school_counts(kept))
 
 
 def school_counts_long(spark: SparkSession, root: str) -> DataFrame:
     """Degree counts per period and school, long form."""
-    return schools.school_counts_long(_school_counts(spark, root)[1])
+    return schools.school_counts_long(_school_counts(spark, root))
 
 
 def latest_school_share(spark: SparkSession, root: str) -> DataFrame:
     """J.D. shares by school in the latest period."""
-    return schools.latest_school_share(_school_counts(spark, root)[1])
+    return schools.latest_school_share(_school_counts(spark, root))
 
 
 def school_share_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Each school's share of all degrees per period."""
-    return schools.school_share_by_period(_school_counts(spark, root)[1])
+    return schools.school_share_by_period(_school_counts(spark, root))
 
 
 def approx_distinct_schools(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct schools among each period's members."""
-    kept = core_people(spark, root, education=True).kept
-    roster = schools.period_roster(people.appointment_table(kept))
-    return schools.approx_distinct_schools(spark, roster, people.education_table(kept))
+    return schools.approx_distinct_schools(spark, _school_counts(spark, root))
 
 
 def roster_diff(spark: SparkSession, root: str, before: int = 2015, after: int = 2017) -> DataFrame:
@@ -298,6 +311,11 @@ def court_catalog(spark: SparkSession, root: str) -> DataFrame:
     return schools.court_catalog(appointments(spark, root))
 
 
+def court_name_options(spark: SparkSession, root: str) -> DataFrame:
+    """Court names offered for each court type, and for all types when none is chosen."""
+    return schools.court_name_options(court_catalog(spark, root))
+
+
 def court_names_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Court names grouped under each court type."""
     return schools.court_names_by_type(court_catalog(spark, root))
@@ -339,7 +357,7 @@ def scrape_failed_to_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing-value count and ratio per raw export column."""
-    return quality.null_profile(tables.read_export(spark, root))
+    return quality.null_profile(tables.read_raw_export(spark, root))
 
 
 def null_ratio_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +374,7 @@ def appointments_missing_confirmation(spark: SparkSession, root: str) -> DataFra
 
 def export_inferred_types(spark: SparkSession, root: str) -> DataFrame:
     """Narrowest type that fits each raw export column."""
-    return quality.inferred_types(tables.read_export(spark, root))
+    return quality.inferred_types(tables.read_raw_export(spark, root))
 
 
 def export_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -142,6 +142,18 @@ def headcount_change(spark: SparkSession, appointments: DataFrame, grid: PeriodG
     )
 
 
+def court_headcount_change(appointments: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
+    """Appointments in office at the start of each period per court type and party, and the change."""
+    facts = appointments.where(F.col("court_type").isNotNull() & F.col("start_year").isNotNull()).select(
+        "court_type", F.col("party_of_appointing_president").alias("party"), "start_year", "end_year")
+    cells = facts.select("court_type").distinct().select("court_type", F.explode(F.array(*[F.lit(p) for p in PARTIES])).alias("party"))
+    events = period_events(facts.where(F.col("party").isin(*PARTIES)), ["court_type", "party"], grid, point_in_time=True)
+    counts = dense_counts(events, cells, ["court_type", "party"], grid)
+    before = F.lag("serving").over(Window.partitionBy("court_type", "party").orderBy("year"))
+    return counts.select("year", "court_type", "party", F.col("serving").alias("count"),
+                         F.coalesce(F.col("serving") - before, F.lit(0)).cast("bigint").alias("delta"))
+
+
 def total_headcount(headcount: DataFrame) -> DataFrame:
     """Both parties' point-in-time counts summed per period."""
     return headcount.groupBy("year").agg(F.sum("count").cast("bigint").alias("total_judges"))

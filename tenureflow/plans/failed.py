@@ -30,7 +30,8 @@ def convert_failed_sheet(sheet: DataFrame, carry: list | None = None) -> DataFra
         clean_text("congress_start_year").try_cast("int").alias("congress_start_year"),
         clean_text("congress_end_year").try_cast("int").alias("congress_end_year"),
         "nominee", "court_name",
-        F.try_to_date(F.col("nomination_date"), "yyyy-MM-dd HH:mm:ss").alias("nomination_date"),
+        F.when(F.col("nomination_date").endswith(" 00:00:00"), F.try_to_date("nomination_date", "yyyy-MM-dd HH:mm:ss"))
+        .alias("nomination_date"),
         text_to_bool("recess_appointment").alias("recess_appointment"),
         "outcome",
         *(carry or []),

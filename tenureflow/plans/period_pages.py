@@ -27,8 +27,8 @@ PRESIDENT_ROW_WIDTH = 13
 
 EN_DASH = "–"
 
-# Integer fields a hand correction may replace.
-PATCHABLE = ["start_year", "end_year", *SENATE_CELLS, *HOUSE_CELLS]
+# Fields a hand correction may replace: all that are read from the page, but the title it goes by.
+PATCHABLE = ["time_span", "start_year", "end_year", *SENATE_CELLS, *HOUSE_CELLS, "president", "party_of_president"]
 
 OUTPUT = [
     "page_id", "title", "time_span", "start_year", "end_year", "total_senators", "senate_democrats",
@@ -41,7 +41,7 @@ OUTPUT = [
 
 def colour_party(style) -> F.Column:
     """Party named by the colour in a ``background:#RRGGBB`` style; NULL if unknown."""
-    colour = F.upper(F.trim(F.split_part(style, F.lit(":"), F.lit(2))))
+    colour = F.upper(F.regexp_extract(style, "#[0-9A-Fa-f]{6}", 0))
     mapping = F.create_map(*[x for k, v in PARTY_COLOURS.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(mapping, colour)
 
@@ -61,7 +61,7 @@ def period_rows(pages: DataFrame, first: str = "1901", last: str = "2019") -> Da
     is_president = F.size("cells") == F.lit(PRESIDENT_ROW_WIDTH)
     president = F.when(is_president, F.struct(
         F.col("cells")[PRESIDENT].alias("name"), F.col("styles")[PRESIDENT].alias("style")))
-    span = F.col("cells")[SPAN]
+    span = F.coalesce(F.get("cells", F.lit(SPAN)), F.lit(""))
     marked = rows.select(
         "*",
         F.last(president, ignorenulls=True).over(upto).alias("pres"),
@@ -78,38 +78,37 @@ def period_rows(pages: DataFrame, first: str = "1901", last: str = "2019") -> Da
 
 def extract_periods(rows: DataFrame) -> DataFrame:
     """Typed fields of each period row, before corrections."""
-    c = F.col("cells")
-    years = F.split(c[SPAN], EN_DASH)
-    counts = {name: digits_or_zero(c[i]).alias(name) for name, i in {**SENATE_CELLS, **HOUSE_CELLS}.items()}
+    cell = lambda i: F.get("cells", F.lit(i))  # a short row has NULL in its last places
+    style = F.get("styles", F.lit(SENATE_CELLS["senate_independents"]))
+    years = F.split(cell(SPAN), EN_DASH)
+    counts = {name: digits_or_zero(cell(i)).alias(name) for name, i in {**SENATE_CELLS, **HOUSE_CELLS}.items()}
     return rows.select(
         "page_id", "row_idx",
-        c[TITLE].alias("title"),
-        c[SPAN].alias("time_span"),
-        digits_or_null(F.trim(years[0])).alias("start_year"),
+        cell(TITLE).alias("title"),
+        cell(SPAN).alias("time_span"),
+        digits_or_null(F.trim(F.get(years, F.lit(0)))).alias("start_year"),
         digits_or_null(F.trim(F.try_element_at(years, F.lit(2)))).alias("end_year"),
         *counts.values(),
         F.col("pres.name").alias("president"),
         colour_party(F.col("pres.style")).alias("party_of_president"),
-        colour_party(F.col("styles")[SENATE_CELLS["senate_independents"]]).alias("independents_party"),
+        colour_party(style).alias("independents_party"),
         F.col("pres.style").alias("_president_style"),
+        style.alias("_independents_style"),
     )
 
 
 def apply_patches(periods: DataFrame, patches: DataFrame) -> DataFrame:
-    """Replace chosen integer fields of periods by title.
+    """Replace fields of periods by title; a text that is no number leaves a number as it is.
 
     Patches are a small hand-kept table, broadcast after a row-count check;
-    a title may have several fields and may match no period.
+    a title may have several fields and may match no period. Of several values for
+    one field the largest text counts.
     """
-    fixes = patches.where(F.col("field").isin(*PATCHABLE)).distinct().groupBy("title").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_fix"))
+    kinds = {f: t for f, t in periods.dtypes if f in PATCHABLE}
+    fixes = patches.groupBy("title").agg(*[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f"_{f}") for f in kinds])
     j = periods.join(broadcast_if_small(fixes), "title", "left")
-    replaced = [
-        F.coalesce(F.try_element_at(F.col("_fix"), F.lit(f)).try_cast("int"), F.col(f)).alias(f)
-        for f in PATCHABLE
-    ]
-    others = [c for c in periods.columns if c not in PATCHABLE]
-    return j.select(*others, *replaced)
+    return j.select(*[F.coalesce(F.col(f"_{c}").try_cast(kinds[c]), F.col(c)).alias(c) if c in kinds else F.col(c)
+                      for c in periods.columns])
 
 
 def derive_majority(periods: DataFrame) -> DataFrame:
@@ -140,17 +139,18 @@ def build_congress(pages: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def congress_violations(pages: DataFrame) -> DataFrame:
-    """Rows whose president colour is unknown or whose year span is unreadable.
+    """Colours that name no party and year spans that don't read, in one pass over the pages.
 
     Columns: ``page_id``, ``title``, ``rule`` (``unknown_colour`` or
-    ``bad_year_span``), ``text``.
+    ``bad_year_span``), ``text``. Independents may have no colour, presidents must.
     """
-    p = extract_periods(period_rows(pages))
-    colour = p.where(F.col("party_of_president").isNull()).select(
-        "page_id", "title", F.lit("unknown_colour").alias("rule"), F.col("_president_style").alias("text"))
-    span = p.where(F.col("start_year").isNull() | F.col("end_year").isNull()).select(
-        "page_id", "title", F.lit("bad_year_span").alias("rule"), F.col("time_span").alias("text"))
-    return colour.unionByName(span)
+    issue = lambda found, rule, text: F.when(found, F.struct(F.lit(rule).alias("rule"), F.col(text).alias("text")))
+    issues = F.array(
+        issue(F.col("party_of_president").isNull(), "unknown_colour", "_president_style"),
+        issue(F.col("independents_party").isNull() & F.contains("_independents_style", F.lit("#")), "unknown_colour", "_independents_style"),
+        issue(F.col("start_year").isNull() | F.col("end_year").isNull(), "bad_year_span", "time_span"))
+    found = extract_periods(period_rows(pages)).select("page_id", "title", F.explode(F.filter(issues, lambda i: i.isNotNull())).alias("i"))
+    return found.select("page_id", "title", "i.rule", "i.text")
 
 
 def latest_page(pages: DataFrame) -> DataFrame:

@@ -110,13 +110,12 @@ def merge_export_runs(spark: SparkSession, root: str, work: str, runs_per_step:
     run_key = F.unix_micros("exported_at")
     runs = [r["run"] for r in export.select(run_key.alias("run")).distinct().orderBy("run").collect()]
     log_path = f"{state_root}/applied"
-    try:
-        applied = spark.read.parquet(log_path)
+    done, state_path = set(), None
+    applied = sinks.read_if_stored(spark, log_path, "run bigint, state string")
+    if applied is not None:
         done = {r["run"] for r in applied.select("run").collect()}
         last = applied.agg(F.max(F.struct("run", "state")).alias("m")).first()["m"]
         state_path = last["state"] if last else None
-    except Exception:
-        done, state_path = set(), None
     schema = export.schema
     pending = [r for r in runs if r not in done]
     step = runs_per_step or max(len(pending), 1)

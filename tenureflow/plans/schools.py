@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid, period_members
+from tenureflow import schemas
+from tenureflow.functions.text import clean_text
+from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid, period_events, period_members, sparse_counts
+from tenureflow.operators.reshape import present_slots
 from tenureflow.plans import people
 from tenureflow.plans.composition import PARTIES
 
@@ -25,19 +28,25 @@ def period_roster(appointments: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> D
     return period_members(facts, ["id", "nid", "party"], grid)
 
 
-def school_counts(roster: DataFrame, education: DataFrame) -> DataFrame:
-    """Per (period, school): degrees of the roster's members, all and J.D. only.
+def school_counts(kept: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
+    """Per (period, school): degrees of those serving, all and J.D. only.
 
-    The roster is first reduced to (period, person, entries), so the join to
-    the education rows carries one row per person and period. A NULL school
-    is a key of its own.
+    Appointments and degrees sit on the same kept row, so they are paired there. Each
+    pair becomes a few events on the period grid, summed by school: no join, and no row
+    for each period served. A NULL school is a key of its own.
     """
-    entries = roster.groupBy("year", "nid").agg(F.count(F.lit(1)).alias("m"))
-    degrees = education.select("nid", "school", (F.lower(F.col("degree")) == F.lit(JD)).alias("is_jd"))
-    j = entries.join(degrees, "nid", "inner")
-    return j.groupBy("year", "school").agg(
-        F.sum("m").cast("bigint").alias("count_all"),
-        F.sum(F.when(F.col("is_jd"), F.col("m")).otherwise(0)).cast("bigint").alias("count_jd"),
+    slots = present_slots(kept.columns, schemas.EDUCATION_FIELDS, schemas.EDUCATION_SLOTS)
+    field = lambda f, n: clean_text(F.col(f"{f}_{n}")) if f"{f}_{n}" in kept.columns else F.lit(None).cast("string")
+    degrees = F.array(*[F.when(
+        F.coalesce(*[field(f, n) for f in schemas.EDUCATION_FIELDS]).isNotNull(),
+        F.struct(field("school", n).alias("school"), F.coalesce(F.lower(field("degree", n)) == JD, F.lit(False)).alias("is_jd")))
+        for n in slots])
+    served = people.appointment_table(kept.withColumn("degrees", F.filter(degrees, lambda d: d.isNotNull())), carry=["degrees"])
+    pairs = served.where(F.col("party_of_appointing_president").isin(*PARTIES)).select("start_year", "end_year", F.inline("degrees"))
+    counts = sparse_counts(period_events(pairs, ["school", "is_jd"], grid), ["school", "is_jd"], grid)
+    return counts.groupBy("year", "school").agg(
+        F.sum("serving").cast("bigint").alias("count_all"),
+        F.sum(F.when(F.col("is_jd"), F.col("serving")).otherwise(0)).cast("bigint").alias("count_jd"),
     )
 
 
@@ -75,31 +84,30 @@ def school_counts_long(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("count_all") > 0).select("year", "school", "count_all", "count_jd")
 
 
+def _with_share(counts: DataFrame, count: str) -> DataFrame:
+    """Each school's ``count`` and its share of the period's total (one row per period, broadcast)."""
+    c = counts.where(F.col(count) > 0).select("year", "school", F.col(count).alias("count"))
+    total = c.groupBy("year").agg(F.sum("count").alias("total"))
+    return c.join(F.broadcast(total), "year").select("year", "school", "count", (F.col("count") / F.col("total")).alias("share"))
+
+
 def school_share_by_period(counts: DataFrame) -> DataFrame:
     """Each school's share of all degrees of the period's roster."""
-    c = counts.where(F.col("count_all") > 0)
-    total = F.sum("count_all").over(Window.partitionBy("year"))
-    return c.select("year", "school", F.col("count_all").alias("count"),
-                    (F.col("count_all") / total).alias("share"))
+    return _with_share(counts, "count_all")
 
 
 def latest_school_share(counts: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
     """J.D. degrees by school in the last period, with each school's share."""
-    c = counts.where((F.col("year") == F.lit(grid.last)) & (F.col("count_jd") > 0))
-    total = F.sum("count_jd").over(Window.partitionBy("year"))
-    return c.select("school", F.col("count_jd").alias("count"), (F.col("count_jd") / total).alias("share"))
+    return _with_share(counts.where(F.col("year") == F.lit(grid.last)), "count_jd").drop("year")
 
 
-def approx_distinct_schools(spark: SparkSession, roster: DataFrame, education: DataFrame,
+def approx_distinct_schools(spark: SparkSession, counts: DataFrame,
                             grid: PeriodGrid = DEFAULT_GRID, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct schools among each period's members (HyperLogLog++).
 
-    Memory per period is fixed by ``rsd`` whatever the roster size.
+    Memory per period is fixed by ``rsd`` however many schools there are.
     """
-    people = roster.select("year", "nid").distinct()
-    schools = education.where(F.col("school").isNotNull()).select("nid", "school")
-    est = people.join(schools, "nid", "inner").groupBy("year").agg(
-        F.approx_count_distinct("school", rsd).alias("distinct_schools"))
+    est = counts.where("count_all > 0").groupBy("year").agg(F.approx_count_distinct("school", rsd).alias("distinct_schools"))
     years = grid.frame(spark).select("year")
     return years.join(est, "year", "left").select(
         "year", F.coalesce(F.col("distinct_schools"), F.lit(0)).cast("bigint").alias("distinct_schools"))
@@ -131,6 +139,18 @@ def court_catalog(appointments: DataFrame, since: int = 1900) -> DataFrame:
     return a.select("court_type", "court_name").distinct()
 
 
+def court_name_options(catalog: DataFrame) -> DataFrame:
+    """The court names each choice of the dashboard's type filter offers, numbered in code-point order.
+
+    A NULL choice stands for all types. The catalogue has a row per court, so the
+    numbering of one choice stays small.
+    """
+    choice = F.explode(F.array("court_type", F.lit(None).cast("string"))).alias("court_type_select")
+    order = Window.partitionBy("court_type_select").orderBy("court_name")
+    return catalog.select(choice, "court_name").select(
+        "court_type_select", (F.row_number().over(order) - 1).alias("position"), "court_name")
+
+
 def court_names_by_type(catalog: DataFrame) -> DataFrame:
     """Court names per court type, sorted in code-point order."""
     return catalog.groupBy("court_type").agg(F.sort_array(F.collect_list("court_name")).alias("court_names"))

@@ -101,6 +101,20 @@ def wait_box_stats(detail: DataFrame) -> DataFrame:
     return box_stats(detail, ["congress_start_year", "party_of_president"], "days_to_confirm")
 
 
+def wait_box_stats_by_court_type(detail: DataFrame) -> DataFrame:
+    """Box-plot statistics per (period, presidential party, court type)."""
+    return box_stats(detail, ["congress_start_year", "party_of_president", "court_type"], "days_to_confirm")
+
+
+def president_wait_summary(appointments: DataFrame, congress: DataFrame) -> DataFrame:
+    """Number of waits and their exact quartiles per president of the nomination's period."""
+    q = F.percentile("days_to_confirm", [0.25, 0.5, 0.75])
+    grouped = waits_in_periods(appointments, congress).groupBy(
+        F.col("period_president").alias("president"), F.col("period_party_of_president").alias("party"))
+    return grouped.agg(F.count("*").alias("n_waits"), q.alias("q")).select(
+        "president", "party", "n_waits", *[F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+
+
 def wait_outliers(detail: DataFrame, stats: DataFrame) -> DataFrame:
     """Waits strictly outside their group's fences, tagged ``low`` or ``high``."""
     keys = ["congress_start_year", "party_of_president"]

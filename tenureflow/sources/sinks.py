@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headed CSV, columns in frame order, quoted only where needed, nothing trimmed.
 
-    ``single_file`` gathers the rows into one file, for small sheets read by
-    other tools; leave it off for large outputs. The target must not exist.
+    ``single_file`` gathers the rows in one task and file, for small sheets read by
+    other tools. The target must not exist.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists")
@@ -39,6 +40,19 @@ _MARKER_SCHEMA = T.StructType([
 ])
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if nothing was ever written there.
+
+    Any other failure to read is raised, so it can't pass for an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_version() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -72,9 +86,8 @@ def commit_version(spark: SparkSession, root: str, version: str) -> None:
 
 def published_version(spark: SparkSession, root: str) -> str | None:
     """The version named by the newest marker, or None before the first publication."""
-    try:
-        markers = spark.read.schema(_MARKER_SCHEMA).parquet(f"{root.rstrip('/')}/published")
-    except Exception:
+    markers = read_if_stored(spark, f"{root.rstrip('/')}/published", _MARKER_SCHEMA)
+    if markers is None:
         return None
     row = markers.agg(F.max(F.struct("published_at", "version")).alias("m")).first()
     return None if row is None or row["m"] is None else row["m"]["version"]
@@ -109,9 +122,8 @@ def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
 
     The list has one entry per micro-batch, a bounded amount of metadata.
     """
-    try:
-        log = spark.read.schema(_ATTEMPT_SCHEMA).parquet(f"{root}/committed")
-    except Exception:
+    log = read_if_stored(spark, f"{root}/committed", _ATTEMPT_SCHEMA)
+    if log is None:
         return []
     rows = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
     return [f"{root}/{name}/attempt={r['attempt']}/batch={r['batch_id']}" for r in rows]

@@ -8,6 +8,8 @@ pushed filters.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,32 +36,31 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(table_path(root, name))
 
 
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan by ``key`` when it arrives in fewer splits than there are cores.
+def check_export_columns(columns: list[str]) -> None:
+    """Fail on an export that lacks a key or person column, or has more slots than are read.
 
-    A small file with one row group is read by a single task, which would
-    then do all per-row work alone. Large inputs arrive in many splits and
-    are returned unchanged. Partitioning by the key the next aggregation
-    groups on lets that aggregation reuse it instead of shuffling again.
+    Slot columns may be absent and then count as empty; one beyond the known slots
+    would be lost silently.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores, key)
-    return df
+    missing = [c for c in ("nid", "jid", "exported_at", *schemas.PERSON_FIELDS) if c not in columns]
+    if missing:
+        raise ValueError(f"the export lacks columns: {missing}")
+    known = set(schemas.export_columns())
+    slot = re.compile(f"({'|'.join(schemas.APPOINTMENT_FIELDS + schemas.EDUCATION_FIELDS)})_[0-9]+")
+    extra = [c for c in columns if slot.fullmatch(c) and c not in known]
+    if extra:
+        raise ValueError(f"the export has slots that aren't read: {extra}")
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
-    """The wide person export with an explicit all-text schema.
+    """The wide person export with an explicit all-text schema, its columns checked first."""
+    check_export_columns(read_table(spark, root, "judge_export").columns)
+    return read_table(spark, root, "judge_export", schemas.export_schema())
 
-    Slot columns the file does not have are read as NULL, so one schema
-    serves exports with fewer slots.
-    """
-    return spread_by_key(read_table(spark, root, "judge_export", schemas.export_schema()), "nid")
+
+def read_raw_export(spark: SparkSession, root: str) -> DataFrame:
+    """The export with whatever columns its files have, for reports about the columns."""
+    return read_table(spark, root, "judge_export")
 
 
 def read_congress_sheet(spark: SparkSession, root: str) -> DataFrame:

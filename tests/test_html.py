@@ -165,3 +165,30 @@ def test_sheet_text_round_trips_through_the_loader(spark):
     loaded = failed.load_failed_nominations(sheet.drop("page_id", "table_idx", "row_idx"))
     parsed = nom.failed_nomination_rows(pages).drop("page_id", "table_idx", "row_idx")
     assert sorted(loaded.collect()) == sorted(parsed.collect())
+
+
+# Made-up pages in valid but sloppy HTML: no end tags, a table in a cell, a full-width note.
+SLOPPY = """<table class="wikitable sortable"><tbody><tr><th>Title<th>Years
+<tr><td colspan=9>A note over the whole width
+<tr><td>57th<td>1901–1903<td>90<td>30<td>55<td style="background:#FFB6B6;">5<td><td>357<td>151<td>200<td>6<td>
+<td style="color:black; background: #ffb6b6;">Pres A
+<tr><td>58th<td>1903–1905<td>90<table><tr><td>inner</td></tr><tr><td> text</td></tr></table><td>33<td>57<td style="background:#123456">0<td>
+<tr><td>116th<td>2019–2021<td>100<td>45<td>53<td>2</table>
+<table class="wikitable"><tr><td>later</table>"""
+
+
+def test_sloppy_html_loses_no_cells(spark):
+    pages = _pages(spark, {1: SLOPPY})
+    cells = [r.cells for r in html.class_table_rows(pages).orderBy("row_idx").collect()]
+    assert [len(c) for c in cells] == [1, 13, 7, 6]
+    assert cells[2][:4] == ["58th", "1903–1905", "90inner text", "33"]
+    none = spark.createDataFrame([("58th", "president", "Pres B"), ("58th", "total_senators", "90"), ("57th", "house_democrats", "many")],
+                                 "title string, field string, value string")
+    got = {r.title: r for r in per.build_congress(pages, none).collect()}
+    assert sorted(got) == ["116th", "57th", "58th"]
+    first, second, last = got["57th"], got["58th"], got["116th"]
+    assert (first.party_of_president, first.senate_rep_caucus, first.president_party_senate_majority) == ("Republican", 60, 30)
+    assert first.house_democrats == 151
+    assert (second.president, second.total_senators, last.total_house) == ("Pres B", 90, 0)
+    found = [(r.title, r.rule, r.text) for r in per.congress_violations(pages).collect()]
+    assert found == [("58th", "unknown_colour", "background:#123456")]

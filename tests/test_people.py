@@ -1,8 +1,11 @@
 """Normalising the wide export: newest runs, repeats, conflicts, slots and types."""
 
 from builders import RUN_1, RUN_2, RUN_3, appointment_fields, export_frame, export_row
+import pytest
+
+from tenureflow import schemas
 from tenureflow.plans import people, quality
-from tenureflow.sources.tables import spread_by_key
+from tenureflow.sources.tables import check_export_columns
 
 
 def _rows():
@@ -71,13 +74,22 @@ def test_judge_and_education_tables(spark):
     assert edu == [(101, "Alder", "J.D.", 1948), (103, "Birch", None, None)]
 
 
-def test_spread_scan_keeps_results(spark):
+def test_partitioning_of_the_scan_does_not_matter(spark):
     export = export_frame(spark, _rows()).coalesce(1)
     a = sorted(people.appointment_table(people.select_people(export).kept).collect())
-    b = sorted(people.appointment_table(people.select_people(spread_by_key(export, "nid")).kept).collect())
+    b = sorted(people.appointment_table(people.select_people(export.repartition(5)).kept).collect())
     assert a == b
 
 
+def test_export_with_unread_slots_or_without_person_columns_is_refused():
+    columns = ["nid", "jid", "exported_at", *schemas.export_columns()]
+    check_export_columns([c for c in columns if not c.endswith("_6")] + ["note"])
+    with pytest.raises(ValueError, match="court_name_7"):
+        check_export_columns([*columns, "court_name_7"])
+    with pytest.raises(ValueError, match="last_name"):
+        check_export_columns([c for c in columns if c != "last_name"])
+
+
 def test_conflict_report_and_anomalies(spark):
     export = export_frame(spark, _rows())
     ppl = people.select_people(export)
