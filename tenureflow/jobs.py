@@ -28,10 +28,11 @@ from tenureflow.plans import (
     schools,
     waits,
 )
-from tenureflow.session import work_root
+from tenureflow.session import fresh_folder, work_root
 from tenureflow.streaming import people as people_stream
 from tenureflow.sources import html
 from tenureflow.sources import tables
+from tenureflow.sources.csv_export import read_csv_export
 
 
 # --- people -----------------------------------------------------------------
@@ -58,6 +59,19 @@ def load_people(spark: SparkSession, root: str) -> DataFrame:
     return people.appointment_table(kept_people(spark, root).kept)
 
 
+def load_people_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load published CSV files: write the judge, appointment and education tables, return the second.
+
+    The tables go to a new folder under the work folder.
+    """
+    out = fresh_folder(spark, "people_tables")
+    people.select_people(read_csv_export(spark, folder)).kept.write.parquet(f"{out}/kept")
+    kept = spark.read.parquet(f"{out}/kept")
+    for name, table in (("judge", people.judge_table), ("appointment", people.appointment_table), ("education", people.education_table)):
+        table(kept).write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/appointment")
+
+
 def judge_table(spark: SparkSession, root: str) -> DataFrame:
     """One clean, typed row per kept person."""
     ppl = people.select_people(tables.read_export(spark, root), [], schemas.PERSON_FIELDS, education=False)
