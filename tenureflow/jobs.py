@@ -434,8 +434,8 @@ def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_export_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Apply export runs one by one as merges; the resulting appointment table."""
-    return refresh.merge_export_runs(spark, root, work_root(spark))
+    """Merge export runs not applied before into the stored tables; the resulting appointment table."""
+    return refresh.merge_export_runs(spark, root, _out_folder(spark, root, "merged_tables"))
 
 
 # --- dashboard --------------------------------------------------------------

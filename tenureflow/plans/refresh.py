@@ -8,14 +8,13 @@ runs once and the three person tables are read back from it.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid
-from tenureflow.operators.versions import latest_versions
+from tenureflow.operators.versions import conflicting_rows, latest_versions
 from tenureflow.plans import congress, failed, people, quality, schools
 from tenureflow.plans.composition import PARTIES
 from tenureflow.sources import sinks, tables
@@ -78,64 +77,48 @@ def refresh_all_tables(spark: SparkSession, root: str, out_root: str) -> DataFra
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _state_folder(work: str, root: str, export: DataFrame) -> str:
-    """State folder of one input: its path and a fingerprint of its rows.
+_APPLIED = "step bigint, run bigint, rows bigint, state string"
 
-    The fingerprint (row count and a sum of row hashes, one aggregation)
-    keeps a changed export from resuming the state of an earlier one.
-    """
-    stats = export.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum(F.xxhash64(*export.columns) % F.lit(1 << 40)).alias("h")).first()
-    key = f"{root}|{stats['n']}|{stats['h']}"
-    return f"{work.rstrip('/')}/merge_export_runs/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
-
-
-def merge_export_runs(spark: SparkSession, root: str, work: str, runs_per_step: int | None = None) -> DataFrame:
-    """Apply export runs in ascending order as merges by person; returns the appointment table.
-
-    A run replaces the rows of the people it contains (so slots missing from
-    a newer row disappear) and quarantines people whose rows within the run
-    disagree. Applying a block of consecutive runs one after another gives
-    the same table as one merge of the block's newest rows per person, so
-    pending runs are merged ``runs_per_step`` at a time (all at once by
-    default): one aggregation and one anti-join per step, however many runs
-    there are. The merged person table is written after every step and a log
-    records each applied run, so an interrupted sequence resumes where it
-    stopped and re-applying changes nothing. Every step writes new folders;
-    nothing is overwritten. The list of runs is the distinct export
-    timestamps, a small set of values.
+
+def merge_export_runs(spark: SparkSession, root: str, out_root: str, runs_per_step: int | None = None) -> DataFrame:
+    """Merge export runs that ``out_root`` hasn't seen into its tables; returns the appointment table.
+
+    The state holds each person's newest rows: one if they agree, else all that
+    differ, so a quarantined person stays out until a newer run settles it. Merging
+    takes the newest rows of the state and the pending runs together. Runs may
+    therefore come late, in any order or twice, and the result is that of a full load.
+
+    A run is pending when its number of rows isn't the one recorded for it; only
+    pending runs are read whole. They are merged ``runs_per_step`` at a time, all at
+    once by default. Each step writes a new folder with the state, the judge,
+    appointment and education tables and the quarantined rows, then records its runs,
+    so an interrupted merge goes on where it stopped and nothing is overwritten. The
+    list of runs is the distinct export timestamps, a small set of values.
     """
     export = tables.read_export(spark, root)
-    state_root = _state_folder(work, root, export)
     run_key = F.unix_micros("exported_at")
-    runs = [r["run"] for r in export.select(run_key.alias("run")).distinct().orderBy("run").collect()]
-    log_path = f"{state_root}/applied"
-    done, state_path = set(), None
-    applied = sinks.read_if_stored(spark, log_path, "run bigint, state string")
-    if applied is not None:
-        done = {r["run"] for r in applied.select("run").collect()}
-        last = applied.agg(F.max(F.struct("run", "state")).alias("m")).first()["m"]
-        state_path = last["state"] if last else None
-    schema = export.schema
-    pending = [r for r in runs if r not in done]
-    step = runs_per_step or max(len(pending), 1)
-    for start in range(0, len(pending), step):
-        block = pending[start:start + step]
-        rows = export.where(run_key.isin(block))
+    found = {r["run"]: r["count"] for r in export.groupBy(run_key.alias("run")).count().collect()}
+    log_path, done, step, state = f"{out_root}/applied", {}, 0, None
+    log = sinks.read_if_stored(spark, log_path, _APPLIED)
+    for r in [] if log is None else log.orderBy("step").collect():
+        done[r["run"]], step, state = r["rows"], r["step"], r["state"]
+    pending = sorted(r for r, n in found.items() if done.get(r) != n)
+    size = runs_per_step or max(len(pending), 1)
+    for start in range(0, len(pending), size):
+        block = pending[start:start + size]
+        first, last = (F.timestamp_micros(F.lit(r)) for r in (block[0], block[-1]))
+        rows = export.where(F.col("exported_at").between(first, last) & run_key.isin(block))
+        if state is not None:
+            rows = rows.unionByName(spark.read.schema(export.schema).parquet(f"{state}/people", f"{state}/quarantine"))
         v = latest_versions(rows, "nid", "exported_at")
-        touched = rows.select("nid").distinct()
-        if state_path is None:
-            merged = v.kept
-        else:
-            state = spark.read.schema(schema).parquet(state_path)
-            merged = state.join(touched, "nid", "left_anti").unionByName(v.kept)
-        attempt = uuid.uuid4().hex
-        next_path = f"{state_root}/state/{block[-1]}-{attempt}"
-        merged.write.mode("errorifexists").parquet(next_path)
-        v.conflicts.write.mode("errorifexists").parquet(f"{state_root}/quarantine/{block[-1]}-{attempt}")
-        spark.createDataFrame([(run, next_path) for run in block], "run bigint, state string") \
+        step, state = step + 1, f"{out_root}/state/{step + 1}-{uuid.uuid4().hex}"
+        v.kept.write.mode("errorifexists").parquet(f"{state}/people")
+        conflicting_rows(rows, v.conflicts, "nid", "exported_at").write.mode("errorifexists").parquet(f"{state}/quarantine")
+        kept = spark.read.schema(export.schema).parquet(f"{state}/people")
+        for name, table in (("judge", people.judge_table), ("appointment", people.appointment_table), ("education", people.education_table)):
+            table(kept).write.mode("errorifexists").parquet(f"{state}/{name}")
+        spark.createDataFrame([(step, run, found[run], state) for run in block], _APPLIED) \
             .coalesce(1).write.mode("append").parquet(log_path)
-        state_path = next_path
-    if state_path is None:
-        return people.appointment_table(spark.createDataFrame([], schema))
-    return people.appointment_table(spark.read.schema(schema).parquet(state_path))
+    if state is None:
+        return people.appointment_table(spark.createDataFrame([], export.schema))
+    return spark.read.parquet(f"{state}/appointment")

@@ -71,3 +71,29 @@ def test_merging_runs_equals_a_full_load_and_reruns_change_nothing(spark, data_r
     assert sorted(again.collect()) == sorted(full.collect())
     one_by_one = refresh.merge_export_runs(spark, folder, tempfile.mkdtemp(prefix="merge-work-"), runs_per_step=1)
     assert sorted(one_by_one.collect()) == sorted(full.collect())
+
+
+def test_only_new_runs_are_read_and_late_or_conflicting_ones_count(spark, tmp_path):
+    """Made-up runs: a late old one, a repeated one, a conflict, an old row of its person, and a newer row that settles it."""
+    court = lambda name: appointment_fields(1, court_name=name, confirmation_date="1950-01-01")
+    batches = [
+        [export_row(1, RUN_2, **court("A2")), export_row(2, RUN_2, **court("B2"))],
+        [export_row(1, RUN_1, **court("A1")), export_row(3, RUN_1, **court("C1"))],
+        [export_row(2, RUN_2, **court("other")), export_row(2, RUN_2, **court("B2"))],
+        [export_row(2, RUN_1, **court("B1"))],
+        [export_row(2, RUN_3, **court("B3"))],
+    ]
+    folder, out, seen = str(tmp_path), f"{tmp_path}/out", []
+    courts = []
+    for batch in batches:
+        seen += batch
+        export_frame(spark, batch).coalesce(1).write.mode("append").parquet(f"{folder}/judge_export.parquet")
+        merged = refresh.merge_export_runs(spark, folder, out)
+        full = people.appointment_table(people.select_people(export_frame(spark, seen)).kept)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, full.collect()))
+        courts.append({r.nid: r.court_name for r in merged.collect()})
+    assert courts == [{1: "A2", 2: "B2"}, {1: "A2", 2: "B2", 3: "C1"}, {1: "A2", 3: "C1"}, {1: "A2", 3: "C1"}, {1: "A2", 2: "B3", 3: "C1"}]
+    steps = spark.read.parquet(f"{out}/applied").groupBy("step").count().collect()
+    assert {r["step"]: r["count"] for r in steps} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+    refresh.merge_export_runs(spark, folder, out)
+    assert spark.read.parquet(f"{out}/applied").count() == 5
