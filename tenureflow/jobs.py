@@ -31,7 +31,7 @@ from tenureflow.plans import (
 from tenureflow.session import fresh_folder, work_root
 from tenureflow.streaming import people as people_stream
 from tenureflow.sources import html
-from tenureflow.sources import tables
+from tenureflow.sources import sinks, tables
 from tenureflow.sources.csv_export import read_csv_export
 
 
@@ -54,22 +54,41 @@ def appointments(spark: SparkSession, root: str) -> DataFrame:
     return people.appointment_table(core_people(spark, root).kept)
 
 
-def load_people(spark: SparkSession, root: str) -> DataFrame:
-    """The appointment table: one row per kept person and filled slot."""
-    return people.appointment_table(kept_people(spark, root).kept)
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder under the work folder, and read from there."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def load_people_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Load published CSV files: write the judge, appointment and education tables, return the second.
+def write_people(export: DataFrame, out: str) -> DataFrame:
+    """Write the judge, appointment and education tables under ``out``; returns the second.
 
-    The tables go to a new folder under the work folder.
+    ``quarantine`` there names the people left out because their newest rows disagree,
+    and ``violations`` has the date texts that don't parse and the appointments without
+    a start date.
     """
-    out = fresh_folder(spark, "people_tables")
-    people.select_people(read_csv_export(spark, folder)).kept.write.parquet(f"{out}/kept")
-    kept = spark.read.parquet(f"{out}/kept")
+    spark = export.sparkSession
+    work_root(spark)
+    found = people.select_people(export, materialize=True)
     for name, table in (("judge", people.judge_table), ("appointment", people.appointment_table), ("education", people.education_table)):
-        table(kept).write.parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/appointment")
+        table(found.kept).write.parquet(f"{out}/{name}")
+    found.conflicts.write.parquet(f"{out}/quarantine")
+    appointment = spark.read.parquet(f"{out}/appointment")
+    no_start = appointment.where("start_date is null").select(
+        "nid", "slot", F.lit("start_date").alias("field"), F.lit(None).cast("string").alias("text"))
+    people.bad_date_texts(found.kept).unionByName(no_start).write.parquet(f"{out}/violations")
+    return appointment
+
+
+def load_people(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export into new judge, appointment and education tables; returns one row per kept person and filled slot."""
+    return write_people(tables.read_export(spark, root), fresh_folder(spark, "people_tables"))
+
+
+def load_people_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from published CSV files."""
+    return write_people(read_csv_export(spark, folder), fresh_folder(spark, "people_tables"))
 
 
 def judge_table(spark: SparkSession, root: str) -> DataFrame:
@@ -148,37 +167,44 @@ def series_extent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_graph_export(spark: SparkSession, root: str) -> DataFrame:
-    """Court-grain series nested per year."""
-    return comp.line_graph_entries(composition_by_court(spark, root))
+    """Court-grain series nested per year, also written as JSON Lines to a new folder."""
+    work_root(spark)
+    entries = comp.line_graph_entries(composition_by_court(spark, root)).checkpoint()
+    sinks.write_json_lines(entries, fresh_folder(spark, "line_graph"))
+    return entries
 
 
 # --- congress dimension and waits ------------------------------------------
 
-def load_congress_sheet(spark: SparkSession, root: str) -> DataFrame:
-    """The validated congress table from the curated sheet."""
+def _congress(spark: SparkSession, root: str) -> DataFrame:
     return congress.load_congress_sheet(tables.read_congress_sheet(spark, root))
 
 
+def load_congress_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the curated sheet and write it as the congress table, to a new folder."""
+    return _written(_congress(spark, root), "congress")
+
+
 def headcount_with_margin(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time counts beside the Senate margin of the period."""
-    return comp.with_margin(headcount_change(spark, root), load_congress_sheet(spark, root))
+    return comp.with_margin(headcount_change(spark, root), _congress(spark, root))
 
 
 def waits_by_president(spark: SparkSession, root: str) -> DataFrame:
     """Waits per period president as aligned arrays, for box plots."""
-    return waits.waits_by_president(appointments(spark, root), load_congress_sheet(spark, root))
+    return waits.waits_by_president(appointments(spark, root), _congress(spark, root))
 
 
 def waits_by_president_district_courts(spark: SparkSession, root: str,
                                        court_type: str = "U.S. District Court") -> DataFrame:
     """Waits per period president over one court type."""
     appts = comp.filter_courts(appointments(spark, root), court_type=court_type)
-    return waits.waits_by_president(appts, load_congress_sheet(spark, root))
+    return waits.waits_by_president(appts, _congress(spark, root))
 
 
 def waits_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Sorted waits per period with its president and party."""
-    return waits.waits_by_period(appointments(spark, root), load_congress_sheet(spark, root))
+    return waits.waits_by_period(appointments(spark, root), _congress(spark, root))
 
 
 def waits_by_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +216,7 @@ def _wait_detail(spark: SparkSession, root: str, person_fields: list[str]) -> Da
     """Waits with their period; only the person fields asked for are carried through the shuffle."""
     typed = people.typed_people(core_people(spark, root, person_fields).kept)
     carry = [c for c in people.judge_table_columns() if c in typed.columns and c in ("jid", *person_fields)]
-    return waits.wait_detail(people.appointment_table(typed, carry=carry), load_congress_sheet(spark, root), ["nid", *carry])
+    return waits.wait_detail(people.appointment_table(typed, carry=carry), _congress(spark, root), ["nid", *carry])
 
 
 def wait_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -205,13 +231,13 @@ def wait_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def wait_box_stats_by_court_type(spark: SparkSession, root: str) -> DataFrame:
     """Exact box-plot statistics of waits per period, presidential party and court type."""
-    detail = waits.wait_detail(appointments(spark, root), load_congress_sheet(spark, root), ["court_type"])
+    detail = waits.wait_detail(appointments(spark, root), _congress(spark, root), ["court_type"])
     return waits.wait_box_stats_by_court_type(detail)
 
 
 def president_wait_summary(spark: SparkSession, root: str) -> DataFrame:
     """Number of waits and their exact quartiles per period president."""
-    return waits.president_wait_summary(appointments(spark, root), load_congress_sheet(spark, root))
+    return waits.president_wait_summary(appointments(spark, root), _congress(spark, root))
 
 
 def wait_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -224,19 +250,19 @@ def wait_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def wait_vs_margin(spark: SparkSession, root: str) -> DataFrame:
     """Each wait beside the margin of the congress that began in its nomination year."""
-    return waits.wait_vs_margin(appointments(spark, root), load_congress_sheet(spark, root)) \
+    return waits.wait_vs_margin(appointments(spark, root), _congress(spark, root)) \
         .orderBy(F.desc("start_year"))
 
 
 def median_wait_vs_margin(spark: SparkSession, root: str) -> DataFrame:
     """Discrete median wait per appointment start year and margin, after 1980."""
-    by_margin = waits.wait_vs_margin(appointments(spark, root), load_congress_sheet(spark, root))
+    by_margin = waits.wait_vs_margin(appointments(spark, root), _congress(spark, root))
     return waits.median_wait_vs_margin(by_margin)
 
 
 def median_wait_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Number of waits and discrete median per period."""
-    return waits.median_wait_by_period(appointments(spark, root), load_congress_sheet(spark, root))
+    return waits.median_wait_by_period(appointments(spark, root), _congress(spark, root))
 
 
 def period_detail(spark: SparkSession, root: str, start_year: int = 1969) -> DataFrame:
@@ -251,31 +277,36 @@ def approx_wait_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 # --- failed nominations -----------------------------------------------------
 
-def load_failed_nominations(spark: SparkSession, root: str) -> DataFrame:
-    """The typed unsuccessful-nomination table from the scraped sheet."""
+def _failed(spark: SparkSession, root: str) -> DataFrame:
     return failed.load_failed_nominations(tables.read_failed_sheet(spark, root))
 
 
+def load_failed_nominations(spark: SparkSession, root: str) -> DataFrame:
+    """Write the typed unsuccessful-nomination table to a new folder, and beside it the rows with unreadable parts."""
+    _written(failed.unreadable_rows(tables.read_failed_sheet(spark, root)), "unsuccessful_nomination_violations")
+    return _written(_failed(spark, root), "unsuccessful_nomination")
+
+
 def failed_by_president(spark: SparkSession, root: str) -> DataFrame:
     """Failed nominations per president and period since 1900."""
-    return failed.failed_by_president(load_failed_nominations(spark, root)) \
+    return failed.failed_by_president(_failed(spark, root)) \
         .orderBy("congress_start_year", "president")
 
 
 def failed_by_party(spark: SparkSession, root: str) -> DataFrame:
     """Failed nominations per president, party (from their appointments) and period."""
-    return failed.failed_by_party(load_failed_nominations(spark, root), appointments(spark, root))
+    return failed.failed_by_party(_failed(spark, root), appointments(spark, root))
 
 
 def failed_detail(spark: SparkSession, root: str) -> DataFrame:
     """Each failed nomination with its period's attributes; the export."""
-    return failed.failed_detail(load_failed_nominations(spark, root), load_congress_sheet(spark, root))
+    return failed.failed_detail(_failed(spark, root), _congress(spark, root))
 
 
 def failed_share_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed appointments against failed nominations per period."""
     return failed.failed_share_by_period(
-        appointments(spark, root), load_failed_nominations(spark, root), load_congress_sheet(spark, root))
+        appointments(spark, root), _failed(spark, root), _congress(spark, root))
 
 
 # --- rosters and schools ----------------------------------------------------
@@ -348,8 +379,12 @@ def build_congress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_congress_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Congress rows of the most recently fetched period page (write with ``sinks.write_csv``)."""
-    return period_pages.latest_congress(tables.read_pages(spark, root, "period_pages"), tables.read_patches(spark, root))
+    """Congress rows of the most recently fetched period page, also written as one headed CSV file."""
+    work_root(spark)
+    rows = period_pages.latest_congress(
+        tables.read_pages(spark, root, "period_pages"), tables.read_patches(spark, root)).checkpoint()
+    sinks.write_csv(rows, fresh_folder(spark, "latest_congress"), single_file=True)  # a row per period
+    return rows
 
 
 def nomination_table_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -363,8 +398,11 @@ def build_failed_nominations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scrape_failed_to_sheet(spark: SparkSession, root: str) -> DataFrame:
-    """The failed-nomination text sheet (write with ``sinks.write_csv``)."""
-    return nomination_pages.failed_sheet_text(tables.read_pages(spark, root, "nomination_pages"))
+    """The failed-nomination text sheet, also written as headed CSV files."""
+    work_root(spark)
+    rows = nomination_pages.failed_sheet_text(tables.read_pages(spark, root, "nomination_pages")).checkpoint()
+    sinks.write_csv(rows, fresh_folder(spark, "failed_nomination_sheet"))
+    return rows
 
 
 # --- quality ----------------------------------------------------------------
@@ -392,10 +430,9 @@ def export_inferred_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """People whose newest export rows disagree (quarantine report)."""
+    """People whose newest export rows disagree; the rows themselves go to a new quarantine table."""
     export = tables.read_export(spark, root)
-    report, _ = quality.export_conflicts(export, people.select_people(export).conflicts)
-    return report
+    return quality.conflict_report(_written(quality.quarantined_rows(export, people.select_people(export).conflicts), "quarantine"))
 
 
 def tenure_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -449,7 +486,7 @@ def dashboard_refresh(spark: SparkSession, root: str, court_type: str | None = "
     """
     appts = comp.filter_courts(appointments(spark, root), court_type, court_name)
     series = comp.series_arrays(comp.composition_by_period(spark, appts, DEFAULT_GRID))
-    by_president = waits.waits_by_president(appts, load_congress_sheet(spark, root))
+    by_president = waits.waits_by_president(appts, _congress(spark, root))
     nested = by_president.groupBy("party").agg(
         F.sort_array(F.collect_list(F.struct("president", "start_years", "days_to_confirm"))).alias("waits"))
     return series.join(nested, "party", "left").select(

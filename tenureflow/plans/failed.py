@@ -43,6 +43,14 @@ def load_failed_nominations(sheet: DataFrame) -> DataFrame:
     return convert_failed_sheet(sheet).distinct()
 
 
+def unreadable_rows(sheet: DataFrame) -> DataFrame:
+    """Sheet rows whose president has no bracketed years or whose date text does not parse."""
+    read = convert_failed_sheet(sheet, [F.struct(*sheet.columns).alias("given")])
+    bad_date = clean_text("given.nomination_date").isNotNull() & F.col("nomination_date").isNull()
+    return read.select("given.*", F.col("president").isNull().alias("no_bracket"), bad_date.alias("bad_date")) \
+        .where("no_bracket or bad_date")
+
+
 def failed_sheet_violations(sheet: DataFrame) -> DataFrame:
     """One row of rule counts over the distinct converted rows.
 

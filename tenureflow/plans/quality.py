@@ -84,16 +84,14 @@ def ratio_histogram(profile: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def export_conflicts(export: DataFrame, conflicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """People whose newest export rows disagree, and those rows for quarantine.
+def quarantined_rows(export: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """The distinct newest rows, compared as given, of people whose newest rows disagree."""
+    return conflicting_rows(export, conflicts, "nid", "exported_at")
 
-    Returns ``(report, rows)``: the report has ``nid``, ``exported_at`` and
-    ``n_versions`` (distinct newest rows, compared as given); ``rows`` holds
-    the distinct conflicting rows themselves.
-    """
-    rows = conflicting_rows(export, conflicts, "nid", "exported_at")
-    report = rows.groupBy("nid", "exported_at").agg(F.count(F.lit(1)).alias("n_versions"))
-    return report, rows
+
+def conflict_report(rows: DataFrame) -> DataFrame:
+    """How many different newest rows each quarantined person has."""
+    return rows.groupBy("nid", "exported_at").agg(F.count(F.lit(1)).alias("n_versions"))
 
 
 def missing_confirmation(kept: DataFrame, slots: int = schemas.APPOINTMENT_SLOTS) -> DataFrame:

@@ -93,7 +93,8 @@ def test_export_with_unread_slots_or_without_person_columns_is_refused():
 def test_conflict_report_and_anomalies(spark):
     export = export_frame(spark, _rows())
     ppl = people.select_people(export)
-    report, rows = quality.export_conflicts(export, ppl.conflicts)
+    rows = quality.quarantined_rows(export, ppl.conflicts)
+    report = quality.conflict_report(rows)
     assert [(r.nid, r.n_versions) for r in report.collect()] == [(2, 2)]
     assert rows.count() == 2
     typed = people.typed_people(ppl.kept)
