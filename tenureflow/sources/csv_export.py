@@ -16,7 +16,7 @@ from tenureflow.sources.tables import check_export_columns
 
 def column_name(title: str) -> str:
     """The column a title stands for: ``Court Type (1)`` is ``court_type_1``."""
-    name = re.sub(r"[^a-z0-9]+", "_", title.strip().lower().removeprefix("﻿")).strip("_")
+    name = re.sub(r"[^a-z0-9]+", "_", title.strip().lower().removeprefix("\ufeff")).strip("_")
     return re.sub(r"^2nd_", "second_", name)
 
 
