@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenureflow.llm.common import without_dropped
+from tenureflow.llm.common import row_identity, without_dropped
 from tenureflow.llm.exact_dedup import exact_duplicates
 from tenureflow.llm.language import identify, learn_languages
 from tenureflow.llm.mixing import mixed_documents
@@ -17,18 +17,19 @@ from tenureflow.session import fresh_folder
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised."""
-    found = identify(docs.select("doc_id", "text"), learn_languages(docs))
+    found = identify(docs.select(row_identity().alias("doc_id"), "text"), learn_languages(docs))
     return without_dropped(docs, found.withColumn("kept", F.col("lang_pred") != "und"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose texts are equal up to white space."""
-    return without_dropped(docs, exact_duplicates(docs))
+    return without_dropped(docs, exact_duplicates(docs.select(row_identity().alias("doc_id"), "text")), once=True)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without_dropped(docs, near_duplicates(docs, words_per_shingle=4, limit=4))
+    found = near_duplicates(docs.select(row_identity().alias("doc_id"), "text"), words_per_shingle=4, limit=4)
+    return without_dropped(docs, found, once=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,11 +51,25 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], by: list[str]
     return join_spread(rows, groups, on, by, how)
 
 
-def without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` except those whose every decision (doc_id, kept) is to drop.
+def row_identity(*more: str) -> Column:
+    """What tells rows apart that share a doc_id or have none: the doc_id with a hash of the text and the columns ``more``."""
+    return F.struct("doc_id", F.xxhash64("text", *more).alias("content"))
 
-    The list of dropped ids goes to the documents while it is short enough to be
-    broadcast. Rows sharing a doc_id stay together, and rows without one always stay.
+
+def without_dropped(docs: DataFrame, decisions: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` except those that every decision (doc_id, kept) drops.
+
+    The doc_id of ``decisions`` is the :func:`row_identity` of the rows. The list of
+    dropped rows goes to the documents while it is short enough to be broadcast.
+    With ``once``, one of the rows equal in both doc_id and text stays, else all do.
     """
-    gone = decisions.groupBy("doc_id").agg(F.bool_or("kept").alias("any_kept")).filter(~F.col("any_kept"))
-    return docs.join(broadcast_if_small(stored(gone.select("doc_id"))), "doc_id", "left_anti").select(*docs.columns)
+    votes = stored(decisions.groupBy(F.col("doc_id").alias("_identity")).agg(F.bool_or("kept").alias("any"), F.count("*").alias("times"))
+                   .filter("not any or times > 1"))
+    listed = lambda rule: broadcast_if_small(votes.filter(rule).select("_identity"))
+    marked = docs.withColumn("_identity", row_identity())
+    kept = marked.join(listed("not any"), "_identity", "left_anti")
+    if once and not votes.filter("any").isEmpty():
+        repeated = listed("any")
+        first = kept.join(repeated, "_identity", "left_semi").dropDuplicates(["_identity"])
+        kept = kept.join(repeated, "_identity", "left_anti").unionByName(first)
+    return kept.select(*docs.columns)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tenureflow.llm.common import SPACES, stored, whole_text
+from tenureflow.llm.common import SPACES, row_identity, stored, whole_text
 
-BUCKETS = 256
+BUCKET_ROWS = 20_000
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, ceiling: float = 2.0) -> DataFrame:
@@ -92,7 +92,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
         F.regexp_count(whole_text(), F.lit(rf"[^{SPACES}]+")).cast("long").alias("size")))
     sources = stored(source_targets(sized, weights, share, ceiling))  # a row per source
     known = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-    known = known.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size"), F.lit(BUCKETS)))
+    buckets = 256 + sized.count() // BUCKET_ROWS  # so that no bucket outgrows a task
+    known = known.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size"), F.lit(buckets)))
 
     # Where each document begins in its source: the sum of the buckets before its own and of the documents before it there.
     before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -117,19 +118,18 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     """The mix as rows like those of ``docs``: a document for each epoch that reads any of it.
 
     A document read whole keeps its text; of one read in part, the words read stay, in
-    order, joined by single spaces. ``n_chars``, if there, is counted again. Rows
-    without a doc_id are left out, since their text can't be found by it.
+    order, joined by single spaces. ``n_chars``, if there, is counted again. Rows equal
+    in doc_id, source and text are read alike.
     """
-    known, mixed = mix(docs, **options)
+    marked = docs.withColumn("_identity", row_identity("source"))
+    known, mixed = mix(marked.select(F.col("_identity").alias("doc_id"), "source", "text"), **options)
     reads = mixed.groupBy("row", "epoch").agg(F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts"))
-    # Rows that share a doc_id are told apart by size; what is read of the first of the same size holds for all.
-    rows = known.groupBy("doc_id", "size").agg(F.min("row").alias("row"))
-    reads = rows.join(reads, "row").select("doc_id", "size", "_words", "_parts")
-    size = F.regexp_count(whole_text(), F.lit(rf"[^{SPACES}]+")).cast("long")
+    rows = known.groupBy(F.col("doc_id").alias("_identity"), F.col("size").alias("_size")).agg(F.min("row").alias("row"))
+    reads = rows.join(reads, "row").select("_identity", "_size", "_words", "_parts")
     words = F.regexp_extract_all("text", F.lit(rf"[^{SPACES}]+"), F.lit(0))
     partial = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " ")
-    found = docs.withColumn("size", size).join(reads, ["doc_id", "size"])
-    found = found.withColumn("text", F.when(F.col("_words") == F.col("size"), F.col("text")).otherwise(partial))
+    found = marked.join(reads, "_identity")
+    found = found.withColumn("text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(partial))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*docs.columns)

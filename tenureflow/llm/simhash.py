@@ -25,10 +25,11 @@ def fingerprint(text: bytes, words_per_shingle: int = 4) -> int:
     flat, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words])
     first = [0, *ends[:-1].tolist()]
     last = (ends - 1).tolist()[min(words_per_shingle, len(words)) - 1:]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(flat[a:b], 42) for a, b in zip(first, last)], "<u8")
-    set_bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<u8")[0])
+    digest, set_bits, run = xxhash.xxh64_intdigest, np.zeros(64, np.int64), 1 << 16
+    for i in range(0, len(last), run):  # in runs, as a long text's bits would fill the memory
+        hashes = np.array([digest(flat[a:b], 42) for a, b in zip(first[i:i + run], last[i:i + run])], "<u8")
+        set_bits += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+    return int(np.packbits(2 * set_bits > len(last), bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = 4) -> DataFrame:
