@@ -18,8 +18,11 @@ from tenureflow import schemas
 from tenureflow.operators.intervals import DEFAULT_GRID
 from tenureflow.plans import composition as comp
 from tenureflow.plans import (
+    changes,
+    confirmations,
     congress,
     failed,
+    matches,
     nomination_pages,
     people,
     period_pages,
@@ -131,6 +134,13 @@ def composition_by_court_type(spark: SparkSession, root: str) -> DataFrame:
     return comp.composition_by_court_type(spark, appointments(spark, root), DEFAULT_GRID)
 
 
+def demographics_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship counts by gender and race or ethnicity."""
+    fields = ["gender", "race_or_ethnicity"]
+    typed = people.typed_people(core_people(spark, root, fields).kept)
+    return comp.demographics(people.appointment_table(typed, carry=fields), DEFAULT_GRID)
+
+
 def court_slice_totals(spark: SparkSession, root: str, court_type: str = "U.S. District Court",
                        year: int = 1955) -> DataFrame:
     """The three measures per party over one court type in one period."""
@@ -275,6 +285,33 @@ def approx_wait_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return waits.approx_wait_quartiles(_wait_detail(spark, root, []))
 
 
+def _appointments_with(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Appointments with the core fields and ``fields``."""
+    wanted = [*people.CORE_APPOINTMENT_FIELDS, *fields]
+    return people.appointment_table(people.select_people(tables.read_export(spark, root), wanted, education=False).kept)
+
+
+def confirmation_votes_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """How contested confirmations were, by the Senate's recorded votes."""
+    return confirmations.confirmation_votes(_appointments_with(spark, root, "ayes_nays"), _congress(spark, root))
+
+
+def stage_waits_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Median days of each step from nomination to commission."""
+    dates = ("committee_referral_date", "hearing_date", "committee_action_date")
+    return confirmations.stage_waits(_appointments_with(spark, root, *dates), _congress(spark, root))
+
+
+def seat_vacancies(spark: SparkSession, root: str) -> DataFrame:
+    """How long each seat stood empty between two holders."""
+    return confirmations.seat_vacancies(_appointments_with(spark, root, "seat_id"))
+
+
+def wait_margin_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether waits depend on the president's Senate margin, on three scales."""
+    return confirmations.margin_correlation(spark, waits.wait_vs_margin(appointments(spark, root), _congress(spark, root)))
+
+
 # --- failed nominations -----------------------------------------------------
 
 def _failed(spark: SparkSession, root: str) -> DataFrame:
@@ -309,6 +346,12 @@ def failed_share_by_period(spark: SparkSession, root: str) -> DataFrame:
         appointments(spark, root), _failed(spark, root), _congress(spark, root))
 
 
+def failed_nominee_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Failed nominees who were appointed later, matched by name."""
+    kept = core_people(spark, root, matches.NAME_FIELDS).kept
+    return matches.failed_nominee_matches(_failed(spark, root), people.appointment_table(kept, carry=matches.NAME_FIELDS))
+
+
 # --- rosters and schools ----------------------------------------------------
 
 def period_roster(spark: SparkSession, root: str) -> DataFrame:
@@ -405,6 +448,17 @@ def scrape_failed_to_sheet(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def load_scraped_nominations(spark: SparkSession, root: str) -> DataFrame:
+    """Saved pages to the unsuccessful-nomination table, by way of the CSV sheet; unreadable rows are written beside it."""
+    path = fresh_folder(spark, "scraped_sheet")
+    sinks.write_csv(nomination_pages.failed_sheet_text(tables.read_pages(spark, root, "nomination_pages")), path)
+    texts = ["congress", "nominee", "court_name", "outcome"]
+    sheet = sinks.read_csv(spark, path).select(*schemas.FAILED_SHEET_COLUMNS).na.fill("", texts)
+    loaded = _written(failed.load_failed_nominations(sheet), "unsuccessful_nomination")
+    _written(loaded.where("president is null or nomination_date is null"), "unsuccessful_nomination_violations")
+    return loaded
+
+
 # --- quality ----------------------------------------------------------------
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -435,6 +489,11 @@ def export_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.conflict_report(_written(quality.quarantined_rows(export, people.select_people(export).conflicts), "quarantine"))
 
 
+def export_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Which values of a person changed from one export run to the next."""
+    return changes.export_change_log(tables.read_export(spark, root))
+
+
 def tenure_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Appointments with no start, inverted intervals, negative waits or service after death."""
     typed = people.typed_people(core_people(spark, root, ["death_year"]).kept)

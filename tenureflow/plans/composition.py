@@ -95,6 +95,20 @@ def composition_by_court(appointments: DataFrame, grid: PeriodGrid = DEFAULT_GRI
     )
 
 
+def demographics(appointments: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
+    """Sparse series per party, gender and race or ethnicity, with each group's share of its party's judges.
+
+    ``appointments`` carries both fields of its person; NULL is a value of its own.
+    """
+    by = ["party", "gender", "race_or_ethnicity"]
+    facts = appointments.withColumn("party", F.col("party_of_appointing_president")).where(F.col("party").isin(*PARTIES))
+    counts = sparse_counts(period_events(facts.select(*by, "start_year", "end_year"), by, grid), by, grid)
+    whole = F.sum("serving").over(Window.partitionBy("year", "party"))
+    return counts.select(
+        "year", *by, F.col("serving").alias("n_judges"), F.col("appointed").alias("n_appointed"),
+        F.col("terminated").alias("n_terminated"), F.when(whole > 0, F.col("serving") / F.nullif(whole, F.lit(0))).alias("share"))
+
+
 def composition_by_court_type(spark: SparkSession, appointments: DataFrame,
                               grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
     """Dense series for every court type present, crossed with both parties."""
@@ -303,3 +317,15 @@ SELECT CAST(greatest((SELECT max(count) FROM h), 0) AS BIGINT) AS max_count,
   CAST(greatest((SELECT max(n_judges) FROM c), 0) AS BIGINT) AS max_n_judges,
   1901 AS first_year, 2019 AS last_year,
   (SELECT max(days_to_confirm) FROM appointments) AS max_days_to_confirm"""
+
+DEMOGRAPHICS_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
+j AS ({people.JUDGE_TABLE_SQL}),
+a AS (SELECT a.party_of_appointing_president AS party, j.gender, j.race_or_ethnicity, a.start_year AS s, a.end_year AS e
+  FROM appointments a JOIN j ON j.nid = a.nid
+  WHERE a.party_of_appointing_president IN ('Democratic', 'Republican') AND a.start_year IS NOT NULL),
+c AS (SELECT CAST(y AS INTEGER) AS year, party, gender, race_or_ethnicity,
+    count(*) FILTER (s < y + 2 AND (e >= y OR e IS NULL)) AS n_judges,
+    count(*) FILTER (s >= y AND s < y + 2) AS n_appointed, count(*) FILTER (e >= y - 2 AND e < y) AS n_terminated
+  FROM a, range(1901, 2020, 2) g(y) GROUP BY ALL)
+SELECT *, n_judges / NULLIF(sum(n_judges) OVER (PARTITION BY year, party), 0) AS share
+FROM c WHERE n_judges + n_appointed + n_terminated > 0"""

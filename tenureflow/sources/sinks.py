@@ -26,6 +26,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
      .csv(path))
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`write_csv` wrote, columns named by the header and all text; empty text reads as NULL."""
+    return (spark.read.option("header", True).option("multiLine", True).option("enforceSchema", False)
+            .option("quote", '"').option("escape", '"').csv(path))
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """JSON Lines, one object per row, NULL fields kept, dates as ``yyyy-MM-dd``; the target must not exist."""
     (df.write.mode("errorifexists")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tenureflow import jobs
-from tenureflow.plans import composition, congress, failed, people, quality, schools, waits
+from tenureflow.plans import changes, composition, confirmations, congress, failed, matches, people, quality, schools, waits
 
 TABLES = ["judge_export", "congress_sheet", "failed_nomination_sheet"]
 
@@ -46,6 +46,13 @@ CASES = [
     (jobs.tenure_anomalies, quality.TENURE_ANOMALIES_SQL),
     (jobs.appointments_missing_confirmation, quality.APPOINTMENTS_MISSING_CONFIRMATION_SQL),
     (jobs.load_congress_sheet, congress.LOAD_CONGRESS_SHEET_SQL),
+    (jobs.demographics_by_period, composition.DEMOGRAPHICS_SQL),
+    (jobs.confirmation_votes_by_period, confirmations.CONFIRMATION_VOTES_SQL),
+    (jobs.stage_waits_by_period, confirmations.STAGE_WAITS_SQL),
+    (jobs.seat_vacancies, confirmations.SEAT_VACANCIES_SQL),
+    (jobs.wait_margin_correlation, confirmations.MARGIN_CORRELATION_SQL),
+    (jobs.failed_nominee_matches, matches.FAILED_NOMINEE_MATCHES_SQL),
+    (jobs.export_change_log, changes.EXPORT_CHANGE_LOG_SQL),
 ]
 
 
