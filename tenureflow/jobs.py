@@ -564,7 +564,7 @@ def _stream(spark: SparkSession, root: str) -> str:
 
 def stream_people_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The appointment table kept current from the export read as a stream."""
-    return people.appointment_table(people_stream.current_people(spark, _stream(spark, root)))
+    return people_stream.current_appointments(spark, _stream(spark, root))
 
 
 def stream_composition_by_period(spark: SparkSession, root: str) -> DataFrame:

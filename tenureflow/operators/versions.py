@@ -33,44 +33,51 @@ class Versions:
     conflicts: DataFrame
 
 
-def latest_versions(df: DataFrame, key: str, order: str, payload: list | None = None,
-                    materialize: bool = False) -> Versions:
-    """Newest row per ``key`` by ``order``, with exact repeats counted once.
+def newest_rows(df: DataFrame, key: str, order: str, payload: list | None = None) -> DataFrame:
+    """``(key, order, agrees, row)``: each key's newest row, and whether all of its newest rows are equal.
 
     One aggregation by key, so one shuffle. Every aggregate is partial, so a
     key holding a large share of the rows is reduced map-side to one row per
-    input partition before it is shuffled. Arrival order does not matter: a
-    late row of an older run loses to the newer run. Two newest rows that
-    differ in any column make the key a conflict.
+    input partition before it is shuffled. On a stream, the same aggregates
+    are its state and go on over all rows seen.
 
-    ``payload`` (columns or named expressions) is what ``kept`` carries;
-    by default every column. The fingerprint always covers the whole row,
-    so narrowing the payload changes what is shuffled, not what is compared.
-    With ``materialize`` the aggregate is checkpointed to the session's
-    checkpoint folder once, so callers that derive several tables from it
-    do not repeat the scan and shuffle, and a lost executor does not replay them.
+    ``payload`` (columns or named expressions) is what ``row`` carries; by
+    default every column. The fingerprint always covers the whole row, so
+    narrowing the payload changes what is shuffled, not what is compared.
     """
-    columns = df.columns
-    h64, h32 = row_fingerprint(columns)
-    carried = payload if payload is not None else columns
+    h64, h32 = row_fingerprint(df.columns)
     tagged = df.select(
         F.col(key).alias("_key"),
         F.struct(F.col(order).alias("at"), h64.alias("h64"), h32.alias("h32")).alias("_hi"),
         F.struct(F.col(order).alias("at"), F.bitwise_not(h64).alias("h64"),
                  F.bitwise_not(h32).alias("h32")).alias("_lo"),
-        F.struct(*carried).alias("_row"),
+        F.struct(*(df.columns if payload is None else payload)).alias("_row"),
     )
-    agg = tagged.groupBy("_key").agg(
+    newest = tagged.groupBy("_key").agg(
         F.max("_hi").alias("hi"),
         F.max("_lo").alias("lo"),
         F.max_by("_row", "_hi").alias("row"),
     )
-    if materialize:
-        agg = agg.checkpoint()
     agrees = (F.col("hi.h64") == F.bitwise_not("lo.h64")) & (F.col("hi.h32") == F.bitwise_not("lo.h32"))
-    kept = agg.where(agrees).select("row.*")
-    conflicts = agg.where(~agrees).select(F.col("_key").alias(key), F.col("hi.at").alias(order))
-    return Versions(kept=kept, conflicts=conflicts)
+    return newest.select(F.col("_key").alias(key), F.col("hi.at").alias(order), agrees.alias("agrees"), "row")
+
+
+def latest_versions(df: DataFrame, key: str, order: str, payload: list | None = None,
+                    materialize: bool = False) -> Versions:
+    """Newest row per ``key`` by ``order``, with exact repeats counted once.
+
+    Arrival order does not matter: a late row of an older run loses to the
+    newer run. Two newest rows that differ in any column make the key a
+    conflict. ``payload`` is what ``kept`` carries, see :func:`newest_rows`.
+
+    With ``materialize`` the aggregate is checkpointed to the session's
+    checkpoint folder once, so callers that derive several tables from it
+    do not repeat the scan and shuffle, and a lost executor does not replay them.
+    """
+    newest = newest_rows(df, key, order, payload)
+    if materialize:
+        newest = newest.checkpoint()
+    return Versions(kept=newest.where("agrees").select("row.*"), conflicts=newest.where("not agrees").select(key, order))
 
 
 def conflicting_rows(df: DataFrame, conflicts: DataFrame, key: str, order: str) -> DataFrame:

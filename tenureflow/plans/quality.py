@@ -172,9 +172,11 @@ def tenure_anomalies(appointments_with_death: DataFrame) -> DataFrame:
         "id", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"), "nid")
 
 
-def _rule(df: DataFrame, table: str, rule: str, count_col: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     F.coalesce(F.col(count_col), F.lit(0)).cast("bigint").alias("violations"))
+def _rules(counts: DataFrame, table: str, *rules: str) -> DataFrame:
+    """One row per rule from a single row of violation counts, each column named for its rule."""
+    each = [F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
+                     F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("violations")) for r in rules]
+    return counts.select(F.inline(F.array(*each)))
 
 
 def check_constraints(spark: SparkSession, *, conflicts: DataFrame, judge: DataFrame,
@@ -182,31 +184,25 @@ def check_constraints(spark: SparkSession, *, conflicts: DataFrame, judge: DataF
                       congress_violations: DataFrame, failed_violations: DataFrame) -> DataFrame:
     """Violation counts per (table, rule); 0 when clean.
 
-    Each count is one aggregation; parent checks are anti-joins on the
-    person key. Rules: judge pk_duplicate; appointment fk_missing, bad_date,
+    Each table is read once, children joined to their parents by the person
+    key. Rules: judge pk_duplicate; appointment fk_missing, bad_date,
     no_start, inverted; education fk_missing; congress pk_duplicate,
     not_null; unsuccessful_nomination not_null, bad_date.
     """
-    parents = judge.select("nid")
-    orphans_a = appointments.join(parents, "nid", "left_anti").agg(F.count(F.lit(1)).alias("n"))
-    orphans_e = education.join(parents, "nid", "left_anti").agg(F.count(F.lit(1)).alias("n"))
-    a = appointments.agg(
-        F.count_if(F.col("start_date").isNull()).alias("no_start"),
-        F.count_if(F.col("end_date") < F.col("start_date")).alias("inverted"),
-    )
-    parts = [
-        _rule(conflicts.agg(F.count(F.lit(1)).alias("n")), "judge", "pk_duplicate", "n"),
-        _rule(orphans_a, "appointment", "fk_missing", "n"),
-        _rule(bad_dates.agg(F.count(F.lit(1)).alias("n")), "appointment", "bad_date", "n"),
-        _rule(a, "appointment", "no_start", "no_start"),
-        _rule(a, "appointment", "inverted", "inverted"),
-        _rule(orphans_e, "education", "fk_missing", "n"),
-        _rule(congress_violations, "congress", "pk_duplicate", "pk_duplicate"),
-        _rule(congress_violations, "congress", "not_null", "not_null"),
-        _rule(failed_violations, "unsuccessful_nomination", "not_null", "not_null"),
-        _rule(failed_violations, "unsuccessful_nomination", "bad_date", "bad_date"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    parents = judge.select("nid", F.lit(True).alias("_parent"))
+    orphans = F.count_if(F.col("_parent").isNull()).alias("fk_missing")
+    return reduce(DataFrame.unionByName, [
+        _rules(conflicts.agg(F.count("*").alias("pk_duplicate")), "judge", "pk_duplicate"),
+        _rules(appointments.join(parents, "nid", "left").agg(
+            orphans,
+            F.count_if(F.col("start_date").isNull()).alias("no_start"),
+            F.count_if(F.col("end_date") < F.col("start_date")).alias("inverted"),
+        ), "appointment", "fk_missing", "no_start", "inverted"),
+        _rules(bad_dates.agg(F.count("*").alias("bad_date")), "appointment", "bad_date"),
+        _rules(education.join(parents, "nid", "left").agg(orphans), "education", "fk_missing"),
+        _rules(congress_violations, "congress", "pk_duplicate", "not_null"),
+        _rules(failed_violations, "unsuccessful_nomination", "not_null", "bad_date"),
+    ])
 
 
 # Reference SQL (DuckDB, over a view named judge_export).

@@ -2,8 +2,8 @@
 
 A full refresh builds every table from the raw inputs, validates them, stages
 them in a new version folder and then publishes that folder in one step. The
-kept export rows are written first, so the one aggregation over the export
-runs once and the three person tables are read back from it.
+newest export rows are checkpointed first, so the aggregation over the export
+runs once for the three person tables and the report.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid
 from tenureflow.operators.versions import conflicting_rows, latest_versions
 from tenureflow.plans import congress, failed, people, quality, schools
 from tenureflow.plans.composition import PARTIES
+from tenureflow.session import work_root
 from tenureflow.sources import sinks, tables
 
 TABLES = ["judge", "appointment", "education", "congress", "unsuccessful_nomination", "court", "year_party"]
@@ -45,10 +46,9 @@ def refresh_all_tables(spark: SparkSession, root: str, out_root: str) -> DataFra
 
     version = sinks.new_version()
     export = tables.read_export(spark, root)
-    ppl = people.select_people(export)
-    kept_path = sinks.version_path(out_root, version, "_kept_people")
-    ppl.kept.write.mode("errorifexists").parquet(kept_path)
-    kept = spark.read.schema(ppl.kept.schema).parquet(kept_path)
+    work_root(spark)
+    ppl = people.select_people(export, materialize=True)
+    kept = ppl.kept
 
     appointment = people.appointment_table(kept)
     failed_sheet = tables.read_failed_sheet(spark, root)

@@ -123,13 +123,10 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str) ->
         .write.mode("append").parquet(f"{root}/committed")
 
 
-def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """One committed attempt's folder per batch; a replayed batch is read once.
-
-    The list has one entry per micro-batch, a bounded amount of metadata.
-    """
+def committed_paths(spark: SparkSession, root: str, name: str, after: int = -1) -> list[str]:
+    """One committed attempt's folder for each batch ``after`` the given one; a replayed batch is read once."""
     log = read_if_stored(spark, f"{root}/committed", _ATTEMPT_SCHEMA)
     if log is None:
         return []
-    rows = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
+    rows = log.filter(F.col("batch_id") > after).groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
     return [f"{root}/{name}/attempt={r['attempt']}/batch={r['batch_id']}" for r in rows]

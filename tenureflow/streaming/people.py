@@ -1,156 +1,95 @@
-"""Keep person tables and period counts current while the export arrives as a stream.
-
-The stream is the wide export read file by file. A stateful operator keyed by
-``nid`` keeps, in Spark's checkpointed state store, the newest version seen of
-each person: its run time, a fingerprint, whether that run's rows disagree,
-and the row itself as JSON. For every person whose effective version changes
-in a micro-batch it emits one change: the previous effective row and the new
-one (either may be NULL: first sighting, or a conflict that withdraws the
-person). Late rows of older runs and repeated rows change nothing.
-
-Two outputs are written from the changes in ``foreachBatch``, into a new
-folder per attempt that is then recorded as committed, so a replayed batch is
-read once and nothing is overwritten:
-
-* the person change log, whose newest change per ``nid`` is the current
-  person table (from which judge, appointment and education tables follow);
-* signed period events, +1 for the new version's appointments and -1 for the
-  old one's, summed per (party, period); their running sum is the flagship
-  series, since it is linear in the events.
+"""Keep the person tables and period counts current while the export arrives as a stream.
+
+The stream is the wide export read file by file. A streaming aggregation by
+``nid`` holds the newest row of each person in Spark's checkpointed state store
+and says whether that run's rows agree. Late rows of older runs and repeated
+rows change nothing.
+
+Each micro-batch writes the persons it touched into a new folder per attempt,
+which is then recorded as committed, so a replayed batch is read once and
+nothing is overwritten. From time to time, and when the stream has caught up,
+these changes are merged with the tables published before: the newest state of
+every person, the judge, appointment and education tables, and the people in
+quarantine because their newest rows disagree. All of them appear in one step.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tenureflow import schemas
-from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid, dense_counts, period_events
-from tenureflow.operators.versions import row_fingerprint
+from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid
+from tenureflow.operators.versions import newest_rows
 from tenureflow.plans import people
-from tenureflow.plans.composition import PARTIES, category_frame
-from tenureflow.session import ship_package
+from tenureflow.plans.composition import composition_by_period
 from tenureflow.sources import sinks
 
 # Bumped whenever the state or change layout changes, so a checkpoint written
 # by another layout is never resumed.
-STATE_VERSION = 2
-
-CHANGE_SCHEMA = "nid long, old_row string, new_row string"
-STATE_SCHEMA = "at long, h64 long, h32 int, conflict boolean, row string"
-
-
-def payload_schema() -> T.StructType:
-    """The export schema without the run time, as carried in the JSON rows."""
-    return T.StructType([f for f in schemas.export_schema().fields if f.name != "exported_at"])
-
-
-def versions_stream(export_stream: DataFrame) -> DataFrame:
-    """Per export row: ``nid``, run time, fingerprint and the row as JSON."""
-    cols = export_stream.columns
-    h64, h32 = row_fingerprint(cols)
-    payload = F.to_json(F.struct(*[c for c in cols if c != "exported_at"]))
-    return export_stream.select(
-        F.col("nid"), F.unix_micros("exported_at").alias("at"),
-        h64.alias("h64"), h32.alias("h32"), payload.alias("row"))
-
-
-def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a person's new rows into the newest-version state; emit a change if any."""
-    if state.exists:
-        at, h64, h32, conflict, row = state.get
-    else:
-        at, h64, h32, conflict, row = None, None, None, False, None
-    before = None if (row is None or conflict) else row
-    for pdf in batches:
-        for r in pdf.sort_values("at", kind="stable").itertuples(index=False):
-            if at is None or r.at > at:
-                at, h64, h32, conflict, row = int(r.at), int(r.h64), int(r.h32), False, r.row
-            elif r.at == at and (int(r.h64) != h64 or int(r.h32) != h32):
-                conflict = True
-    state.update((at, h64, h32, conflict, row))
-    after = None if (row is None or conflict) else row
-    if before != after:
-        yield pd.DataFrame({"nid": [int(key[0])], "old_row": [before], "new_row": [after]})
-
-
-def person_changes(export_stream: DataFrame) -> DataFrame:
-    """Changes of each person's effective newest row, from a stream of export rows."""
-    ship_package(export_stream.sparkSession)
-    return versions_stream(export_stream).groupBy("nid").applyInPandasWithState(
-        _advance, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _rows(changes: DataFrame, column: str) -> DataFrame:
-    parsed = F.from_json(F.col(column), payload_schema())
-    return changes.where(F.col(column).isNotNull()).select(parsed.alias("r")).select("r.*")
-
-
-def signed_events(changes: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
-    """Period events of new versions minus those of the versions they replace."""
-    def events(column: str, sign: int) -> DataFrame:
-        appts = people.appointment_table(_rows(changes, column))
-        facts = appts.select(F.col("party_of_appointing_president").alias("party"), "start_year", "end_year") \
-            .where(F.col("party").isin(*PARTIES))
-        ev = period_events(facts, ["party"], grid)
-        return ev.select("party", "k", *[(F.col(c) * F.lit(sign)).alias(c)
-                                        for c in ("d_serving", "appointed", "terminated")])
-    both = events("new_row", 1).unionByName(events("old_row", -1))
-    return both.groupBy("party", "k").agg(*[F.sum(c).alias(c) for c in ("d_serving", "appointed", "terminated")])
-
-
-def _read_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schemas.export_schema())
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-
-
-def run_people_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
-                      grid: PeriodGrid = DEFAULT_GRID) -> None:
-    """Process everything available in ``source``, resuming from ``out``'s checkpoint.
-
-    Each micro-batch writes its changes and events into a new attempt folder
-    and then records the attempt as committed; readers take one committed
-    attempt per batch. Stopping at any point and calling again continues
-    without applying a row twice, and nothing written is ever replaced.
+STATE_VERSION = 3
+
+
+def run_people_stream(spark: SparkSession, source: str, out: str, batch_bytes: int = 16 << 30,
+                      publish_every: int = 20) -> None:
+    """Process everything available in ``source``, resuming from the checkpoint under ``out``.
+
+    A micro-batch takes files up to ``batch_bytes``, at least one. Tables are
+    published after every ``publish_every`` batches and at the end. Stopping at any
+    point and calling again continues without applying a row twice.
     """
-    changes = person_changes(_read_stream(spark, source, files_per_batch))
+    export = spark.readStream.schema(schemas.export_schema()).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch = batch.persist()
-        changes = batch.select("nid", F.lit(batch_id).cast("long").alias("batch_id"), "new_row")
-        sinks.write_batch(changes, out, "changes", batch_id, attempt)
-        sinks.write_batch(signed_events(batch, grid), out, "events", batch_id, attempt)
+        sinks.write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out, "changes", batch_id, attempt)
         sinks.commit_batch(batch.sparkSession, out, batch_id, attempt)
-        batch.unpersist()
+        if (batch_id + 1) % publish_every == 0:
+            publish_people(batch.sparkSession, out)
 
-    query = (changes.writeStream.foreachBatch(sink)
+    query = (newest_rows(export, "nid", "exported_at").writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def current_people(spark: SparkSession, out: str) -> DataFrame:
-    """The person table: the newest change per ``nid``, people withdrawn by a conflict left out."""
-    schema = "nid long, batch_id long, new_row string"
-    paths = sinks.committed_paths(spark, out, "changes")
-    log = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    last = log.groupBy("nid").agg(F.max_by("new_row", "batch_id").alias("new_row"))
-    return _rows(last, "new_row")
+    publish_people(spark, out)
+
+
+def publish_people(spark: SparkSession, out: str) -> None:
+    """Merge the changes since the last publication into a new version of all tables, if there are any."""
+    published, covered = sinks.published_version(spark, out), -1
+    if published is not None:
+        before = sinks.read_published(spark, out, "people")
+        covered = before.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    paths = sinks.committed_paths(spark, out, "changes", after=covered)
+    if not paths:
+        return
+    changes = spark.read.parquet(*paths)
+    if published is not None:
+        changes = changes.unionByName(before)
+    state = F.struct("exported_at", "agrees", "row", "batch_id")
+    newest = changes.groupBy("nid").agg(F.max_by(state, "batch_id").alias("state")).select("nid", "state.*")
+
+    version = sinks.new_version()
+    stored = spark.read.parquet(sinks.stage_tables({"people": newest}, out, version)["people"])
+    kept = stored.where("agrees").select("row.*")
+    sinks.stage_tables({
+        "judge": people.judge_table(kept),
+        "appointment": people.appointment_table(kept),
+        "education": people.education_table(kept),
+        "quarantine": stored.where("not agrees").select("nid", "exported_at"),
+    }, out, version)
+    sinks.commit_version(spark, out, version)
+
+
+def current_appointments(spark: SparkSession, out: str) -> DataFrame:
+    """The published appointment table; empty before the first export row."""
+    if sinks.published_version(spark, out) is None:
+        return people.appointment_table(spark.createDataFrame([], schemas.export_schema()))
+    return sinks.read_published(spark, out, "appointment")
 
 
 def current_series(spark: SparkSession, out: str, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
-    """The flagship series from the summed signed events of every batch."""
-    schema = "party string, k int, d_serving long, appointed long, terminated long"
-    paths = sinks.committed_paths(spark, out, "events")
-    ev = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    total = ev.groupBy("party", "k").agg(*[F.sum(c).alias(c) for c in ("d_serving", "appointed", "terminated")])
-    counts = dense_counts(F.broadcast(total), category_frame(spark, "party", PARTIES), ["party"], grid)
-    return counts.select("year", "party", F.col("serving").alias("n_judges"),
-                         F.col("appointed").alias("n_appointed"), F.col("terminated").alias("n_terminated"))
+    """The flagship series of the published appointments."""
+    return composition_by_period(spark, current_appointments(spark, out), grid)

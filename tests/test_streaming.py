@@ -3,10 +3,14 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from builders import RUN_1, RUN_2, RUN_3, appointment_fields, export_frame, export_row
 from tenureflow.operators.intervals import PeriodGrid
+from tenureflow.operators.versions import newest_rows
 from tenureflow.plans import composition as comp
 from tenureflow.plans import people
+from tenureflow.sources import sinks
 from tenureflow.streaming import people as stream
 
 GRID = PeriodGrid(first=1901, last=1929, width=2)
@@ -42,19 +46,37 @@ def test_stream_survives_restarts_and_matches_batch(spark):
     src, out = f"{base}/src", f"{base}/out"
     os.makedirs(src)
     files = _files()
+    run = lambda: stream.run_people_stream(spark, f"{src}/*", out, batch_bytes=1, publish_every=2)  # a file per batch
     # First run sees three files, the restarted run the rest.
     _write_files(spark, src, files[:3])
-    stream.run_people_stream(spark, f"{src}/*", out, files_per_batch=1, grid=GRID)
+    run()
+    assert {r.nid for r in stream.current_appointments(spark, out).collect()} == {1, 2, 3}
     _write_files(spark, src, files)
-    stream.run_people_stream(spark, f"{src}/*", out, files_per_batch=1, grid=GRID)
-    stream.run_people_stream(spark, f"{src}/*", out, files_per_batch=1, grid=GRID)   # nothing new
+    run()
+    last = sinks.published_version(spark, out)
+    run()   # nothing new
+    assert sinks.published_version(spark, out) == last
 
     everything = export_frame(spark, [r for f in files for r in f])
-    batch_appts = people.appointment_table(people.select_people(everything).kept)
-    streamed = people.appointment_table(stream.current_people(spark, out))
-    assert sorted(streamed.collect()) == sorted(batch_appts.collect())
+    found = people.select_people(everything)
+    streamed = stream.current_appointments(spark, out)
     assert sorted(r.id for r in streamed.collect()) == [101, 201, 401]
+    for name, table in (("judge", people.judge_table), ("appointment", people.appointment_table), ("education", people.education_table)):
+        assert sorted(map(str, sinks.read_published(spark, out, name).collect())) == sorted(map(str, table(found.kept).collect()))
+    assert [r.nid for r in sinks.read_published(spark, out, "quarantine").collect()] == [3]
 
-    want = sorted(comp.composition_by_period(spark, batch_appts, GRID).collect())
+    want = sorted(comp.composition_by_period(spark, people.appointment_table(found.kept), GRID).collect())
     got = sorted(stream.current_series(spark, out, GRID).collect())
     assert got == want
+
+
+def test_a_replayed_batch_and_an_empty_source_are_harmless(spark):
+    """A batch committed twice counts once, and before any row the tables are empty."""
+    out = tempfile.mkdtemp(prefix="stream-test-")
+    assert stream.current_appointments(spark, out).count() == 0
+    rows = newest_rows(export_frame(spark, [export_row(1, RUN_1, **_slot(1, "Republican", 1903))]), "nid", "exported_at")
+    for attempt in ("first", "second"):
+        sinks.write_batch(rows.withColumn("batch_id", F.lit(0).cast("long")), out, "changes", 0, attempt)
+        sinks.commit_batch(spark, out, 0, attempt)
+    stream.publish_people(spark, out)
+    assert [r.id for r in stream.current_appointments(spark, out).collect()] == [101]
