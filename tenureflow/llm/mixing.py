@@ -115,21 +115,28 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix as rows like those of ``docs``: a document for each epoch that reads any of it.
+    """The mix as rows like those of ``docs``: one for each unbroken run of words that an epoch reads in a document.
 
-    A document read whole keeps its text; of one read in part, the words read stay, in
-    order, joined by single spaces. ``n_chars``, if there, is counted again. Rows equal
-    in doc_id, source and text are read alike.
+    A run is cut from the text as it stands. White space goes with the word before it,
+    at the start of a text with the first word, so the runs of a document read to the
+    end make up its text. ``n_chars``, if there, is counted again. Rows equal in doc_id,
+    source and text are read alike.
     """
     marked = docs.withColumn("_identity", row_identity("source"))
     known, mixed = mix(marked.select(F.col("_identity").alias("doc_id"), "source", "text"), **options)
-    reads = mixed.groupBy("row", "epoch").agg(F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts"))
+    order = Window.partitionBy("row", "epoch").orderBy("first")
+    adjoins = F.lag(F.col("first") + F.col("words")).over(order) == F.col("first")
+    runs = mixed.withColumn("gap", F.when(adjoins, 0).otherwise(1)).withColumn("run", F.sum("gap").over(order))
+    runs = runs.groupBy("row", "epoch", "run").agg(F.min("first").alias("first"), F.sum("words").alias("words"))
+    reads = runs.groupBy("row", "epoch").agg(F.collect_list(F.struct("first", "words")).alias("_runs"))
     rows = known.groupBy(F.col("doc_id").alias("_identity"), F.col("size").alias("_size")).agg(F.min("row").alias("row"))
-    reads = rows.join(reads, "row").select("_identity", "_size", "_words", "_parts")
-    words = F.regexp_extract_all("text", F.lit(rf"[^{SPACES}]+"), F.lit(0))
-    partial = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), " ")
-    found = marked.join(reads, "_identity")
-    found = found.withColumn("text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(partial))
+    reads = rows.join(reads, "row").select("_identity", "_size", "_runs")
+    words = F.regexp_extract_all("text", F.lit(rf"(?:\A[{SPACES}]+)?[^{SPACES}]+[{SPACES}]*"), F.lit(0))
+    cut = lambda found: F.transform("_runs", lambda r: F.array_join(
+        F.slice(found, (r["first"] + 1).cast("int"), r["words"].cast("int")), ""))
+    parts = F.flatten(F.transform(F.array(words), cut))  # the outer array has the text split once, not once per run
+    whole = F.element_at("_runs", 1)["words"] == F.col("_size")
+    found = marked.join(reads, "_identity").withColumn("text", F.explode(F.when(whole, F.array("text")).otherwise(parts)))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*docs.columns)

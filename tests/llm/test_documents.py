@@ -280,6 +280,22 @@ def test_mixed_texts_are_the_words_read(docs, rows):
     assert total == pytest.approx(1.5 * sum(len((r[1] or "").split()) for r in rows), rel=0.02)
 
 
+def test_mixed_texts_run_on_over_no_gap(spark):
+    rnd = random.Random(4)
+    texts = {i: " \n" * (i % 2) + "".join(f"w{i}x{j}" + rnd.choice([" ", "\n\n", "\t "]) for j in range(10 * i + 1)) for i in range(12)}
+    docs = spark.createDataFrame([(i, "s", t) for i, t in texts.items()], "doc_id long, source string, text string")
+    spans = collections.defaultdict(list)
+    for r in mixing.mixed_documents(docs, share=0.5, block_words=4).collect():
+        at = texts[r.doc_id].index(r.text)
+        spans[r.doc_id].append((at, at + len(r.text)))
+    assert max(map(len, spans.values())) > 2
+    for found in map(sorted, spans.values()):
+        assert all(end < start for (_, end), (start, _) in zip(found, found[1:]))
+    assert sum(len(texts[i][a:b].split()) for i, s in spans.items() for a, b in s) == pytest.approx(336, abs=8)
+    whole = mixing.mixed_documents(docs, share=1.0, block_words=4).collect()
+    assert sorted((r.doc_id, r.text) for r in whole) == sorted(texts.items())
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 100])
 def test_shuffled_is_a_permutation(spark, size):
     got = spark.range(size).select(mixing.shuffled(F.col("id"), F.lit(size), F.lit(5)).alias("to")).collect()
