@@ -16,8 +16,15 @@ from tenureflow.session import fresh_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    found = identify(docs.select(row_identity().alias("doc_id"), "text"), learn_languages(docs))
+    """Drop documents in which no language can be recognised.
+
+    When no document says its language there is nothing to learn from, and only texts
+    that are NULL or have no letter are dropped.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs.select(row_identity().alias("doc_id"), "text"), model)
     return without_dropped(docs, found.withColumn("kept", F.col("lang_pred") != "und"))
 
 

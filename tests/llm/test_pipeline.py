@@ -4,6 +4,7 @@ import collections
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -32,6 +33,12 @@ def test_language_stage_drops_only_what_has_no_language(spark, docs):
     assert texts(got) == collections.Counter({k: n for k, n in texts(docs).items() if k[0] != 8})
 
 
+def test_language_stage_keeps_unlabelled_texts(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.language_id(spark, unlabelled, "")
+    assert texts(got) == collections.Counter({k: n for k, n in texts(docs).items() if k[0] != 8})
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.exact_dedup, corpus_pipeline.simhash_dedup])
 def test_one_row_of_each_text_stays(spark, docs, stage):
     legible = docs.filter("doc_id is null or doc_id != 8")
