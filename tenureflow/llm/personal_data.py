@@ -54,6 +54,16 @@ def _account(words: str) -> int:
     return 0
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from left to right; a candidate may reach into the next number, so only what is confirmed is skipped."""
+    at = 0
+    while m := ACCOUNT.search(text, at):
+        length = _account(m[0])
+        at = m.start() + (length or 1)
+        if length:
+            yield m.start(), at
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """The longest local part before each @ that a domain follows, not reaching into the last match."""
     last = 0
@@ -72,7 +82,8 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of every confirmed span, by kind and then start.
 
-    Matches of one kind do not overlap. A match whose check fails is dropped whole.
+    Matches of one kind do not overlap. A match whose check fails is dropped whole,
+    except that an account number may begin at any later word of it.
     A number in the form of an identity number counts only near a word for it.
     """
     found = [("email", a, b) for a, b in _emails(text)]
@@ -83,7 +94,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         if 16 <= len(digits) <= 19 and luhn(digits):
             found.append(("card", *m.span()))
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
-    found += [("iban", m.start(), m.start() + n) for m in ACCOUNT.finditer(text) if (n := _account(m[0]))]
+    found += [("iban", *span) for span in _accounts(text)]
     found += [("identity", *m.span()) for m in IDENTITY.finditer(text)]
     scored = []
     for kind, a, b in found:

@@ -191,6 +191,9 @@ PRIVATE = [
     ("card 4539 1488 0343 6467 not 4539 1488 0343 6468", [("card", 5, 24)]),
     ("é +1 (017) 555-7713) or +12 34", [("phone", 2, 19)]),
     ("IBAN DE89 3704 0044 0532 0130 00 IS GOOD", [("iban", 5, 32)]),
+    ("BE68539007547034 BE71096123456769", [("iban", 0, 16), ("iban", 17, 33)]),
+    ("AB12 GB82WEST12345698765432", [("iban", 5, 27)]),
+    ("GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00", [("iban", 0, 27), ("iban", 28, 55)]),
     ("ssn 078-05-1120", [("identity", 4, 15)]),
     ("part 078-05-1120", []),
     ("@ @@ a@b x@y. +", []),
