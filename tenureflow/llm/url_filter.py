@@ -62,23 +62,25 @@ class UrlClassifier:
     """Boosted trees with the blocked share of each suffix bucket, or one verdict when only one was seen."""
 
     def __init__(self, labelled: DataFrame, trees: int = 10, depth: int = 3, rows: int = 20_000, seed: int = 7):
-        """Fit on at most about ``rows`` labelled URLs: host, path, url and ``blocked`` (0 or 1).
+        """Fit on labelled URLs: host, path, url and ``blocked`` (0 or 1).
 
-        Rows are chosen by a hash of the URL, so a rerun fits the same trees.
+        The blocked shares of suffixes and endings count all of them, the trees are fitted
+        on at most about ``rows``, chosen by a hash of the URL, so a rerun fits the same trees.
         """
-        features = labelled.select("url", "host", "path", F.col("blocked").cast("double").alias("blocked"))
-        total = features.count()
+        features = lexical(labelled.select("url", "host", "path", F.col("blocked").cast("double").alias("blocked")))
+        buckets = F.explode(F.create_map(F.lit("suffix"), "suffix", F.lit("ending"), "ending")).alias("name", "bucket")
+        counts = (features.select("blocked", buckets).groupBy("name", "bucket")
+                  .agg(F.count("*").alias("n"), F.sum("blocked").alias("blocked")).collect())  # at most SUFFIXES rows for each name
+        total = sum(r["n"] for r in counts if r["name"] == "suffix")
+        mean = sum(r["blocked"] for r in counts if r["name"] == "suffix") / max(total, 1)
         share = min(1.0, rows / max(total, 1))
-        sample = stored(lexical(features.filter(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20))))
-        n, blocked = sample.agg(F.count("*"), F.coalesce(F.avg("blocked"), F.lit(0.0))).first()
+        sample = stored(features.filter(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20)))
+        blocked = sample.agg(F.coalesce(F.avg("blocked"), F.lit(0.0))).first()[0]
         self.default, self.trees, self.shares = float(blocked > 0.5), None, {}
         if 0 < blocked < 1:
-            for name in ("suffix", "ending"):  # at most SUFFIXES entries each
-                rated = sample.groupBy(name).agg(((F.sum("blocked") + 5 * blocked) / (F.count("*") + 5)).alias("share")).collect()
-                table = [blocked] * SUFFIXES
-                for r in rated:
-                    table[r[name]] = r["share"]
-                self.shares[name] = table
+            self.shares = {name: [mean] * SUFFIXES for name in ("suffix", "ending")}
+            for r in counts:
+                self.shares[r["name"]][r["bucket"]] = (r["blocked"] + 5 * mean) / (r["n"] + 5)
             self.trees: GBTClassificationModel = GBTClassifier(
                 featuresCol="features", labelCol="blocked", maxIter=trees, maxDepth=depth, maxBins=32, seed=seed,
                 stepSize=0.3).fit(self._assembled(sample).select("features", "blocked"))

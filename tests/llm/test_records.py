@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tenureflow.llm.components import components
 from tenureflow.llm.reply_trees import escape, format_replies, read_chat, read_learned, unescape
 from tenureflow.llm.simhash import near_fingerprints
-from tenureflow.llm.url_filter import filter_urls
+from tenureflow.llm.url_filter import UrlClassifier, filter_urls, lexical
 from tenureflow.llm.vector_join import similar_vectors
 from tenureflow.llm.warc import read_archives, read_record, write_archives
 
@@ -102,6 +102,15 @@ def test_trees_learn_from_the_urls_that_rules_cover(spark):
     assert len(unseen) == 100 and sum((r.verdict == "block") == bool(r.page_id % 2) for r in unseen) >= 95
 
 
+def test_shares_count_all_labelled_urls(spark):
+    rows = [(f"http://h{i}.{'rare' if i < 20 else 'com'}/{i}", f"h{i}.{'rare' if i < 20 else 'com'}", f"/{i}", int(i < 20 or i % 4 == 0)) for i in range(2000)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, blocked int")
+    model = UrlClassifier(labelled, trees=1, rows=100)
+    mean = sum(r[3] for r in rows) / 2000
+    bucket = lexical(labelled).filter("host = 'h0.rare'").first()["suffix"]
+    assert model.shares["suffix"][bucket] == pytest.approx((20 + 5 * mean) / 25)
+
+
 def test_archives_round_trip(spark):
     rnd = random.Random(6)
     html = [None, "", "", "é<p>", "é<p>", "line\r\n\r\nWARC/1.1\r\n", "z" * 300_000] + ["".join(rnd.choice("ab\n ") for _ in range(rnd.randrange(3000))) for _ in range(40)]
