@@ -54,7 +54,8 @@ def draw_slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int
     """``(number, slot, epoch, shard, block)``: one row per block to be read.
 
     A source gets the slots that bring it to its target. They fall on shards at random,
-    so each shard's counts are a multinomial draw, given those totals. Slots go through a
+    so a source's counts over the shards are a multinomial draw of that total, and shards
+    differ in size. Slots go through a
     new permutation of the source's blocks for each epoch, so a block is read again only
     after all others were.
     """
