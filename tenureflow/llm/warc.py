@@ -140,10 +140,16 @@ def read_archives(index: DataFrame) -> DataFrame:
     """Read back every frame that ``index`` names, each fetched on its own by its place in the footer.
 
     Returns page_id, url, record_type, refers_to, payload_digest, payload_bytes and
-    payload (empty for revisits).
+    payload (empty for revisits). Digest and length are those of the payload as read;
+    for revisits, which hold none, those noted when the page was written.
     """
     ship_package(index.sparkSession)
 
+    def measured(fields: dict[str, str], payload: bytes) -> tuple[str, int]:
+        if fields["WARC-Type"] == "revisit":
+            return fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["WARC-Payload-Length"])
+        return base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -159,7 +165,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                         yield pd.DataFrame([(
                             int(h["WARC-Page-ID"]) if "WARC-Page-ID" in h else None, h.get("WARC-Target-URI"), h["WARC-Type"],
                             int(h["WARC-Refers-To-Page-ID"]) if "WARC-Refers-To-Page-ID" in h else None,
-                            h["WARC-Payload-Digest"].removeprefix("sha1:"), int(h["WARC-Payload-Length"]), body) for _, h, body in records],
+                            *measured(h, body), body) for _, h, body in records],
                             columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     columns = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tenureflow.llm.components import components
@@ -14,7 +15,7 @@ from tenureflow.llm.reply_trees import escape, format_replies, read_chat, read_l
 from tenureflow.llm.simhash import near_fingerprints
 from tenureflow.llm.url_filter import UrlClassifier, filter_urls, lexical
 from tenureflow.llm.vector_join import similar_vectors
-from tenureflow.llm.warc import read_archives, read_record, write_archives
+from tenureflow.llm.warc import read_archives, read_record, seek_table, warc_record, write_archives
 
 
 def smallest_reachable(nodes, links):
@@ -136,6 +137,16 @@ def test_archives_round_trip(spark):
     assert read_archives(write_archives(pages.filter("page_id < 0"))).count() == 0
 
 
+def test_archives_report_the_payload_as_read(spark, tmp_path):
+    # Made-up record whose payload was damaged and cut after its digest and length were noted.
+    fields = {"WARC-Type": "response", "WARC-Page-ID": 1, "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(b"whole page").digest()).decode(), "WARC-Payload-Length": 10}
+    record = warc_record(fields, b"whole?")
+    packed = zstandard.ZstdCompressor().compress(record)
+    (tmp_path / "a.warc.zst").write_bytes(packed + seek_table([(len(packed), len(record))]))
+    [r] = read_archives(spark.createDataFrame([(f"file://{tmp_path}/a.warc.zst", 0)], "archive string, frame long")).collect()
+    assert (r.payload_bytes, r.payload_digest) == (6, base64.b32encode(hashlib.sha1(b"whole?").digest()).decode())
+
+
 def test_escape_is_reversible_and_leaves_no_control_string(spark):
     rnd = random.Random(8)
     texts = ["".join(rnd.choice(["<", "|", "\\", "im_end", ">", "$1", "\n", "é"]) for _ in range(rnd.randrange(12))) for _ in range(500)]
