@@ -57,13 +57,12 @@ def format_replies(messages: DataFrame, branches: int | None = None) -> DataFram
     turns = messages.select("tree", "node", (F.coalesce("role", F.lit("")) == "assistant").alias("answer"),
                             F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
                             escape(F.coalesce("text", F.lit(""))).alias("body"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    best = paths.join(turns.select("tree", "node", "score"), "node").groupBy("tree", "leaf").agg(F.avg("score").alias("mean"))
+    order = Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf")
+    best = best.withColumn("rank", F.row_number().over(order))
     if branches is not None:
-        best = paths.join(turns.select("tree", "node", "score"), "node").groupBy("tree", "leaf").agg(F.avg("score").alias("mean"))
-        order = Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf")
-        best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= branches)
-        paths = paths.join(best.select("leaf", "rank"), "leaf")
-    else:
-        paths = paths.withColumn("rank", F.lit(None).cast("int"))
+        best = best.filter(F.col("rank") <= branches)
+    paths = paths.join(best.select("leaf", "rank"), "leaf")
     before = Window.partitionBy("leaf").orderBy(F.desc("up")).rowsBetween(Window.unboundedPreceding, -1)
     written = F.char_length("head") + F.char_length("body") + len(END)
     placed = paths.join(turns, "node").withColumn("start", F.coalesce(F.sum(written).over(before), F.lit(0)) + F.char_length("head"))

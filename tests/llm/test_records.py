@@ -179,5 +179,6 @@ def test_reply_trees(spark):
         assert [tuple(t) for t in r.turns] == path(leaf)
         assert r.learned == "".join(t for role, t in path(leaf) if role == "assistant")
         assert len(re.findall(r"<\|im_start\|>", r.chat)) == len(path(leaf))
+    assert {leaf: r.rank for leaf, r in got.items()} == {"e": 1, "f": 2, "d": 3, "n099": 1, "y": 1}
     assert sorted((r.leaf, r.rank) for r in read(format_replies(messages, branches=2)).values()) == [("e", 1), ("f", 2), ("n099", 1), ("y", 1)]
     assert format_replies(messages.filter("tree < 0")).count() == 0
