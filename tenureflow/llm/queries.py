@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenureflow.llm.decontamination import contaminated_words
 from tenureflow.llm.exact_dedup import exact_duplicates
 from tenureflow.llm.language import identify, learn_languages
 from tenureflow.llm.mixing import mix
@@ -86,3 +87,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
     return known.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat passages of ten words from benchmark items, and how much of each."""
+    found = contaminated_words(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
