@@ -18,10 +18,12 @@ from tenureflow import schemas
 from tenureflow.operators.intervals import DEFAULT_GRID
 from tenureflow.plans import composition as comp
 from tenureflow.plans import (
+    careers,
     changes,
     confirmations,
     congress,
     failed,
+    history,
     matches,
     nomination_pages,
     people,
@@ -29,6 +31,8 @@ from tenureflow.plans import (
     quality,
     refresh,
     schools,
+    service,
+    summaries,
     waits,
 )
 from tenureflow.session import fresh_folder, work_root
@@ -106,6 +110,12 @@ def education_table(spark: SparkSession, root: str) -> DataFrame:
     return people.education_table(ppl.kept)
 
 
+def education_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """The judge table with each person's degrees nested in it."""
+    ppl = people.select_people(tables.read_export(spark, root), [], schemas.PERSON_FIELDS, education=True)
+    return people.education_by_person(ppl.kept)
+
+
 # --- period composition -----------------------------------------------------
 
 def composition_by_period(spark: SparkSession, root: str) -> DataFrame:
@@ -141,6 +151,41 @@ def demographics_by_period(spark: SparkSession, root: str) -> DataFrame:
     return comp.demographics(people.appointment_table(typed, carry=fields), DEFAULT_GRID)
 
 
+def composition_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship counts for every choice of court type, court name, gender and race or ethnicity."""
+    fields = ["gender", "race_or_ethnicity"]
+    typed = people.typed_people(core_people(spark, root, fields).kept)
+    return summaries.composition_cube(people.appointment_table(typed, carry=fields), DEFAULT_GRID)
+
+
+def peak_concurrent_service(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the bench on each day that changes it, and the highest it had ever stood."""
+    work_root(spark)
+    return service.peak_service(appointments(spark, root))
+
+
+def tenure_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long appointments last per court type, counting those still open."""
+    return service.tenure_survival(appointments(spark, root), service.latest_day(tables.read_export(spark, root)))
+
+
+def court_majority_flips(spark: SparkSession, root: str) -> DataFrame:
+    """When each court's majority passed from one party's appointees to the other's."""
+    return service.majority_flips(appointments(spark, root))
+
+
+def court_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The sequences of courts that many careers share."""
+    work_root(spark)
+    return careers.court_paths(appointments(spark, root))
+
+
+def vacancy_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments that followed one another because each opened a seat for the next."""
+    work_root(spark)
+    return careers.vacancy_chains(_appointments_with(spark, root, "seat_id").checkpoint())
+
+
 def court_slice_totals(spark: SparkSession, root: str, court_type: str = "U.S. District Court",
                        year: int = 1955) -> DataFrame:
     """The three measures per party over one court type in one period."""
@@ -195,14 +240,28 @@ def load_congress_sheet(spark: SparkSession, root: str) -> DataFrame:
     return _written(_congress(spark, root), "congress")
 
 
+def load_congress_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load the curated sheet from its headed CSV file and publish it as the congress table under ``out``.
+
+    A sheet that is refused leaves the published table as it was.
+    """
+    out = out or _out_folder(spark, path, "congress_table")
+    loaded = congress.load_congress_sheet(congress.read_sheet_text(sinks.read_csv(spark, path)))
+    version = sinks.new_version()
+    sinks.stage_tables({"congress": loaded}, out, version)
+    sinks.commit_version(spark, out, version)
+    return sinks.read_published(spark, out, "congress")
+
+
 def headcount_with_margin(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time counts beside the Senate margin of the period."""
     return comp.with_margin(headcount_change(spark, root), _congress(spark, root))
 
 
 def waits_by_president(spark: SparkSession, root: str) -> DataFrame:
-    """Waits per period president as aligned arrays, for box plots."""
-    return waits.waits_by_president(appointments(spark, root), _congress(spark, root))
+    """Waits per period president as aligned arrays, for box plots; presidents in order of time."""
+    found = waits.waits_by_president(appointments(spark, root), _congress(spark, root))
+    return found.orderBy(F.array_min("start_years"), "president", "party")
 
 
 def waits_by_president_district_courts(spark: SparkSession, root: str,
@@ -296,6 +355,12 @@ def confirmation_votes_by_period(spark: SparkSession, root: str) -> DataFrame:
     return confirmations.confirmation_votes(_appointments_with(spark, root, "ayes_nays"), _congress(spark, root))
 
 
+def wait_quantile_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of waits for every choice of court and president, from stored sketches."""
+    sketches = summaries.wait_sketches(appointments(spark, root), _congress(spark, root))
+    return summaries.wait_quantiles(_written(sketches, "wait_sketches"))
+
+
 def stage_waits_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Median days of each step from nomination to commission."""
     dates = ("committee_referral_date", "hearing_date", "committee_action_date")
@@ -354,6 +419,12 @@ def failed_nominee_matches(spark: SparkSession, root: str) -> DataFrame:
 
 # --- rosters and schools ----------------------------------------------------
 
+def roster_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """About how many people of one period serve in each later one too, from a stored sketch per period."""
+    sketches = _written(summaries.roster_sketches(period_roster(spark, root)), "roster_sketches")
+    return summaries.roster_overlap(spark, sketches)
+
+
 def period_roster(spark: SparkSession, root: str) -> DataFrame:
     """Every appointment serving in each period."""
     return schools.period_roster(appointments(spark, root))
@@ -374,9 +445,9 @@ def school_counts_long(spark: SparkSession, root: str) -> DataFrame:
     return schools.school_counts_long(_school_counts(spark, root))
 
 
-def latest_school_share(spark: SparkSession, root: str) -> DataFrame:
-    """J.D. shares by school in the latest period."""
-    return schools.latest_school_share(_school_counts(spark, root))
+def latest_school_share(spark: SparkSession, root: str, back: int = 0) -> DataFrame:
+    """J.D. shares by school in the latest period, or ``back`` periods before it."""
+    return schools.latest_school_share(_school_counts(spark, root), back=back)
 
 
 def school_share_by_period(spark: SparkSession, root: str) -> DataFrame:
@@ -391,7 +462,7 @@ def approx_distinct_schools(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_diff(spark: SparkSession, root: str, before: int = 2015, after: int = 2017) -> DataFrame:
     """People who left or joined between two periods' rosters."""
-    return schools.roster_diff(period_roster(spark, root), before, after)
+    return schools.roster_diff(appointments(spark, root), before, after)
 
 
 def court_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -524,14 +595,32 @@ def _out_folder(spark: SparkSession, root: str, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
 
 
-def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Build, validate and publish all seven tables under the work folder; row counts."""
-    return refresh.refresh_all_tables(spark, root, _out_folder(spark, root, "tenure_tables"))
+def refresh_all_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build, validate and publish all seven tables under ``out``; row counts.
+
+    Without ``out`` they go to the work folder, which may be cleaned.
+    """
+    return refresh.refresh_all_tables(spark, root, out or _out_folder(spark, root, "tenure_tables"))
+
+
+def merge_export_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge export runs not applied before into the tables stored in ``out``; the resulting appointment table."""
+    return refresh.merge_export_runs(spark, root, out or _out_folder(spark, root, "merged_tables"))
+
+
+def appointments_as_of(spark: SparkSession, root: str, at: str | None = None) -> DataFrame:
+    """Write the history of the appointment table over all export runs, and return it.
+
+    With ``at``, a time such as ``2021-06-30``, the result is the table as it stood then.
+    """
+    told = _written(history.appointment_history(tables.read_export(spark, root)), "appointment_history")
+    return told if at is None else history.table_as_of(told, F.lit(at).cast("timestamp"))
 
 
-def merge_export_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Merge export runs not applied before into the stored tables; the resulting appointment table."""
-    return refresh.merge_export_runs(spark, root, _out_folder(spark, root, "merged_tables"))
+def series_by_change(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Which period counts each export run revised, from counts stored in ``out`` and kept up run by run."""
+    changes = history.update_series(tables.read_export(spark, root), out or _out_folder(spark, root, "series_changes"))
+    return history.series_by_change(changes)
 
 
 # --- dashboard --------------------------------------------------------------
@@ -541,14 +630,15 @@ def dashboard_refresh(spark: SparkSession, root: str, court_type: str | None = "
     """Both dashboard results for one court choice, one row per party.
 
     The period series as year-ordered arrays, and the waits of the
-    presidents of that party's periods as aligned arrays.
+    presidents of that party's periods as aligned arrays. A party with waits but
+    without a series, as before 1901, has NULL for the series.
     """
     appts = comp.filter_courts(appointments(spark, root), court_type, court_name)
     series = comp.series_arrays(comp.composition_by_period(spark, appts, DEFAULT_GRID))
     by_president = waits.waits_by_president(appts, _congress(spark, root))
     nested = by_president.groupBy("party").agg(
         F.sort_array(F.collect_list(F.struct("president", "start_years", "days_to_confirm"))).alias("waits"))
-    return series.join(nested, "party", "left").select(
+    return series.join(nested, "party", "full").select(
         "party", "years", "n_judges", "n_appointed", "n_terminated",
         F.coalesce(F.col("waits"), F.array().cast(
             "array<struct<president:string,start_years:array<int>,days_to_confirm:array<int>>>")).alias("waits"))

@@ -143,6 +143,7 @@ def sparse_counts(events: DataFrame, by: list[str], grid: PeriodGrid = DEFAULT_G
     The serving count is a step function that changes only at event periods;
     each event row is expanded over the periods until the next event of its
     category. Work is bounded by the output size, not by categories x periods.
+    Events may be differences between two series; counts are negative then.
     """
     w = Window.partitionBy(*by).orderBy("k")
     run = events.select(
@@ -150,7 +151,7 @@ def sparse_counts(events: DataFrame, by: list[str], grid: PeriodGrid = DEFAULT_G
         F.sum("d_serving").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("serving"),
         F.coalesce(F.lead("k").over(w), F.lit(grid.size)).alias("next_k"),
     )
-    span = F.when(F.col("serving") > 0, F.sequence(F.col("k"), F.col("next_k") - 1)).otherwise(F.array(F.col("k")))
+    span = F.when(F.col("serving") != 0, F.sequence(F.col("k"), F.col("next_k") - 1)).otherwise(F.array(F.col("k")))
     expanded = run.select(*by, "k", "appointed", "terminated", "serving", F.explode(span).alias("j"))
     first = F.col("j") == F.col("k")
     out = expanded.select(

@@ -28,17 +28,15 @@ def slot_mask(columns: list[str], fields: list[str], slots: list[int],
     return mask
 
 
-def unpivot_slots(df: DataFrame, keep: list, fields: list[str], slots: list[int],
-                  clean: Callable[[Column], Column], mask: str | None = None) -> DataFrame:
-    """One row per (record, slot) where any cleaned field of the slot is non-NULL.
+def filled_slots(columns: list[str], fields: list[str], slots: list[int],
+                 clean: Callable[[Column], Column], mask: str | None = None) -> Column:
+    """An array with ``slot`` and the cleaned ``fields`` of each slot that has any, by slot.
 
-    ``keep`` columns are carried onto every child row; ``slot`` is added.
     Fields missing from the frame count as NULL. When ``mask`` names a
     :func:`slot_mask` column, it decides which slots exist, so the frame may
-    carry only some of the fields. This is a generator over one scan: no
-    shuffle, no join.
+    carry only some of the fields.
     """
-    have = set(df.columns)
+    have = set(columns)
     structs = []
     for n in slots:
         values = [
@@ -56,8 +54,18 @@ def unpivot_slots(df: DataFrame, keep: list, fields: list[str], slots: list[int]
             hit = hit | s[f].isNotNull()
         return hit
 
-    children = F.filter(F.array(*structs), present)
-    return df.select(*keep, F.inline(children)).drop("_present")
+    return F.filter(F.array(*structs), present)
+
+
+def unpivot_slots(df: DataFrame, keep: list, fields: list[str], slots: list[int],
+                  clean: Callable[[Column], Column], mask: str | None = None) -> DataFrame:
+    """One row per (record, slot) where any cleaned field of the slot is non-NULL.
+
+    ``keep`` columns are carried onto every child row; ``slot`` is added. See
+    :func:`filled_slots` for ``mask``. This is a generator over one scan: no
+    shuffle, no join.
+    """
+    return df.select(*keep, F.inline(filled_slots(df.columns, fields, slots, clean, mask))).drop("_present")
 
 
 def child_id(parent_key: str, slot: str = "slot") -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenureflow import schemas
 from tenureflow.session import broadcast_if_small
@@ -46,6 +47,20 @@ def load_congress_sheet(sheet: DataFrame) -> DataFrame:
     return sheet.select(*schemas.CONGRESS_NAMES).distinct()
 
 
+def read_sheet_text(sheet: DataFrame) -> DataFrame:
+    """The sheet's columns, in order and typed, from a frame of texts bound by name.
+
+    A missing column fails the load. Missing text is empty text; a number that is empty or
+    can't be read is NULL, which :func:`load_congress_sheet` refuses.
+    """
+    missing = [c for c in schemas.CONGRESS_NAMES if c not in sheet.columns]
+    if missing:
+        raise LoadError(f"the congress sheet lacks columns: {missing}")
+    return sheet.select(*[
+        (F.coalesce(f.name, F.lit("")) if f.dataType == T.StringType() else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in schemas.congress_schema()])
+
+
 def period_years(congress: DataFrame) -> DataFrame:
     """Each congress expanded into the calendar years of ``[start_year, end_year)``.
 
@@ -56,14 +71,21 @@ def period_years(congress: DataFrame) -> DataFrame:
     return congress.select("*", F.explode(span).alias("year"))
 
 
+def _one_title(congress: DataFrame, key: str) -> DataFrame:
+    """One congress per value of ``key``: the one with the smallest title, if several share it."""
+    chosen = congress.groupBy(F.col(key).alias("_key")).agg(F.min_by(F.struct(*congress.columns), "title").alias("congress"))
+    return chosen.select("congress.*")
+
+
 def assign_period(facts: DataFrame, congress: DataFrame, date_col: str = "nomination_date",
                   prefix: str = "") -> DataFrame:
     """Attach the congress with ``start_year <= year(date) < end_year`` (inner join).
 
-    The period table is broadcast after a row-count check; facts are never
-    shuffled for it.
+    Each fact appears once: where titles share a year, the smallest one supplies
+    the period. The period table is broadcast after a row-count check; facts are
+    never shuffled for it.
     """
-    years = period_years(congress)
+    years = _one_title(period_years(congress), "year")
     if prefix:
         years = years.select(*[F.col(c).alias(prefix + c) if c != "year" else F.col(c) for c in years.columns])
     dim = broadcast_if_small(years)
@@ -75,10 +97,11 @@ def match_period_start(facts: DataFrame, congress: DataFrame, date_col: str = "n
                        columns: list[str] | None = None) -> DataFrame:
     """Attach the congress whose ``start_year`` equals ``year(date)`` (inner join).
 
-    Nominations in a period's second year find no match and drop.
+    Nominations in a period's second year find no match and drop. Where titles share a
+    start year, the smallest one is attached.
     """
     cols = columns or schemas.CONGRESS_NAMES
-    dim = broadcast_if_small(congress.select(F.col("start_year").alias("_start"), *[c for c in cols if c != "start_year"]))
+    dim = broadcast_if_small(_one_title(congress, "start_year").select(F.col("start_year").alias("_start"), *[c for c in cols if c != "start_year"]))
     keyed = facts.withColumn("_year", F.year(F.col(date_col)))
     return keyed.join(dim, keyed["_year"] == dim["_start"], "inner").drop("_year", "_start")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenureflow import schemas
 from tenureflow.plans import people
+from tenureflow.plans.congress import period_years
 from tenureflow.functions.text import clean_text, marker_flag, strip_parenthetical, text_to_bool
 from tenureflow.session import broadcast_if_small
 
@@ -55,15 +56,17 @@ def failed_sheet_violations(sheet: DataFrame) -> DataFrame:
     """One row of rule counts over the distinct converted rows.
 
     ``no_bracket``: president without a bracketed suffix; ``not_null``: NULL
-    president, period start or date; ``bad_date``: non-blank date text that
-    did not parse. One aggregation, no join.
+    president, period start or date; ``bad_date``: distinct non-blank date texts that
+    did not parse, for each loaded row. No join.
     """
-    conv = convert_failed_sheet(sheet, [clean_text("nomination_date").alias("_date_text")]).distinct()
+    unread = F.when(F.col("nomination_date").isNull(), F.col("_date_text"))
+    conv = convert_failed_sheet(sheet, [clean_text("nomination_date").alias("_date_text")]) \
+        .groupBy(*FAILED_COLUMNS).agg(F.count_distinct(unread).alias("_unread"))
     return conv.agg(
         F.count_if(F.col("president").isNull()).alias("no_bracket"),
         F.count_if(F.col("president").isNull() | F.col("congress_start_year").isNull()
                    | F.col("nomination_date").isNull()).alias("not_null"),
-        F.count_if(F.col("_date_text").isNotNull() & F.col("nomination_date").isNull()).alias("bad_date"),
+        F.coalesce(F.sum("_unread"), F.lit(0)).alias("bad_date"),
     )
 
 
@@ -104,15 +107,14 @@ def failed_detail(failed: DataFrame, congress: DataFrame) -> DataFrame:
 
 def failed_share_by_period(appointments: DataFrame, failed: DataFrame, congress: DataFrame) -> DataFrame:
     """Per congress: confirmed appointments against failed nominations, and the failed share."""
-    from tenureflow.plans.congress import assign_period
-
     confirmed = appointments.where(F.col("confirmation_date").isNotNull() & F.col("nomination_date").isNotNull())
-    n_conf = assign_period(confirmed.select("nomination_date"), congress.select("start_year", "end_year"),
-                           "nomination_date").groupBy("start_year").agg(F.count(F.lit(1)).alias("n_confirmed"))
+    per_year = confirmed.groupBy(F.year("nomination_date").alias("year")).agg(F.count("*").alias("n"))
+    span = ["start_year", "end_year"]  # congresses with the same years share their counts
+    n_conf = period_years(congress.select(*span).distinct()).join(per_year, "year").groupBy(*span).agg(F.sum("n").alias("n_confirmed"))
     n_fail = failed.groupBy(F.col("congress_start_year").alias("start_year")).agg(
         F.count(F.lit(1)).alias("n_failed"))
-    base = congress.select("start_year", "president")
-    out = base.join(n_conf, "start_year", "left").join(n_fail, "start_year", "left")
+    base = congress.select(*span, "president")
+    out = base.join(n_conf, span, "left").join(n_fail, "start_year", "left")
     nc = F.coalesce(F.col("n_confirmed"), F.lit(0)).cast("bigint")
     nf = F.coalesce(F.col("n_failed"), F.lit(0)).cast("bigint")
     return out.select("start_year", "president", nc.alias("n_confirmed"), nf.alias("n_failed"),
@@ -154,7 +156,7 @@ FROM failed f JOIN congress c ON c.start_year = f.congress_start_year"""
 FAILED_SHARE_BY_PERIOD_SQL = f"""WITH failed AS ({LOAD_FAILED_NOMINATIONS_SQL}),
 {people.APPOINTMENTS_CTES_SQL},
 congress AS (SELECT DISTINCT * FROM congress_sheet),
-conf AS (SELECT c.start_year, count(*) AS n FROM congress c JOIN appointments a
+conf AS (SELECT c.start_year, count(DISTINCT a.id) AS n FROM congress c JOIN appointments a
   ON a.confirmation_date IS NOT NULL AND a.nomination_date IS NOT NULL
   AND c.start_year <= year(a.nomination_date) AND year(a.nomination_date) < c.end_year GROUP BY c.start_year),
 fail AS (SELECT congress_start_year AS start_year, count(*) AS n FROM failed GROUP BY congress_start_year)

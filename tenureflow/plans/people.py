@@ -22,7 +22,7 @@ from tenureflow.functions.text import (
     digits_or_null,
     parse_iso_date,
 )
-from tenureflow.operators.reshape import child_id, present_slots, slot_mask, unpivot_slots
+from tenureflow.operators.reshape import child_id, filled_slots, present_slots, slot_mask, unpivot_slots
 from tenureflow.operators.versions import latest_versions
 
 
@@ -170,6 +170,20 @@ def education_table(kept: DataFrame) -> DataFrame:
     )
 
 
+def education_by_person(kept: DataFrame) -> DataFrame:
+    """The judge table with each person's rows of the education table nested in it, by slot.
+
+    Degrees lie on the person's own row, so nothing is joined or grouped. A person
+    without degrees has an empty array.
+    """
+    slots = present_slots(kept.columns, schemas.EDUCATION_FIELDS, schemas.EDUCATION_SLOTS)
+    degrees = filled_slots(kept.columns, schemas.EDUCATION_FIELDS, slots, clean_text)
+    nid = F.col("nid").cast("bigint")
+    return kept.select(*judge_columns(), F.transform(degrees, lambda d: F.struct(
+        (nid * 100 + d["slot"]).alias("id"), nid.alias("nid"), d["slot"].alias("slot"), d["school"].alias("school"),
+        d["degree"].alias("degree"), clean_year(d["degree_year"]).alias("degree_year"))).alias("education"))
+
+
 def bad_date_texts(kept: DataFrame) -> DataFrame:
     """Non-blank appointment date texts that do not parse, one row each.
 

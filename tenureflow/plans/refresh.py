@@ -17,6 +17,7 @@ from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid
 from tenureflow.operators.versions import conflicting_rows, latest_versions
 from tenureflow.plans import congress, failed, people, quality, schools
 from tenureflow.plans.composition import PARTIES
+from tenureflow.plans.run_log import RunLog
 from tenureflow.session import work_root
 from tenureflow.sources import sinks, tables
 
@@ -77,9 +78,6 @@ def refresh_all_tables(spark: SparkSession, root: str, out_root: str) -> DataFra
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-_APPLIED = "step bigint, run bigint, rows bigint, state string"
-
-
 def merge_export_runs(spark: SparkSession, root: str, out_root: str, runs_per_step: int | None = None) -> DataFrame:
     """Merge export runs that ``out_root`` hasn't seen into its tables; returns the appointment table.
 
@@ -88,37 +86,29 @@ def merge_export_runs(spark: SparkSession, root: str, out_root: str, runs_per_st
     takes the newest rows of the state and the pending runs together. Runs may
     therefore come late, in any order or twice, and the result is that of a full load.
 
-    A run is pending when its number of rows isn't the one recorded for it; only
-    pending runs are read whole. They are merged ``runs_per_step`` at a time, all at
-    once by default. Each step writes a new folder with the state, the judge,
-    appointment and education tables and the quarantined rows, then records its runs,
-    so an interrupted merge goes on where it stopped and nothing is overwritten. The
-    list of runs is the distinct export timestamps, a small set of values.
+    Only pending runs are merged, ``runs_per_step`` at a time, all at once by default.
+    If a run holds something else than when it was merged, what it replaced can't be
+    taken back, so all runs of the export are merged anew in one step. Each step writes
+    a new folder with the state, the judge, appointment and education tables and the
+    quarantined rows, then records its runs, so an interrupted merge goes on where it
+    stopped and nothing is overwritten.
     """
     export = tables.read_export(spark, root)
-    run_key = F.unix_micros("exported_at")
-    found = {r["run"]: r["count"] for r in export.groupBy(run_key.alias("run")).count().collect()}
-    log_path, done, step, state = f"{out_root}/applied", {}, 0, None
-    log = sinks.read_if_stored(spark, log_path, _APPLIED)
-    for r in [] if log is None else log.orderBy("step").collect():
-        done[r["run"]], step, state = r["rows"], r["step"], r["state"]
-    pending = sorted(r for r, n in found.items() if done.get(r) != n)
-    size = runs_per_step or max(len(pending), 1)
-    for start in range(0, len(pending), size):
-        block = pending[start:start + size]
-        first, last = (F.timestamp_micros(F.lit(r)) for r in (block[0], block[-1]))
-        rows = export.where(F.col("exported_at").between(first, last) & run_key.isin(block))
-        if state is not None:
-            rows = rows.unionByName(spark.read.schema(export.schema).parquet(f"{state}/people", f"{state}/quarantine"))
+    log = RunLog(export, f"{out_root}/applied")
+    size = len(log.pending) if log.changed else runs_per_step or max(len(log.pending), 1)
+    for start in range(0, len(log.pending), size):
+        block = log.pending[start:start + size]
+        rows = export if log.changed else log.rows_of(export, block)
+        if log.states and not log.changed:
+            rows = rows.unionByName(spark.read.schema(export.schema).parquet(f"{log.states[-1]}/people", f"{log.states[-1]}/quarantine"))
         v = latest_versions(rows, "nid", "exported_at")
-        step, state = step + 1, f"{out_root}/state/{step + 1}-{uuid.uuid4().hex}"
+        state = f"{out_root}/state/{log.step + 1}-{uuid.uuid4().hex}"
         v.kept.write.mode("errorifexists").parquet(f"{state}/people")
         conflicting_rows(rows, v.conflicts, "nid", "exported_at").write.mode("errorifexists").parquet(f"{state}/quarantine")
         kept = spark.read.schema(export.schema).parquet(f"{state}/people")
         for name, table in (("judge", people.judge_table), ("appointment", people.appointment_table), ("education", people.education_table)):
             table(kept).write.mode("errorifexists").parquet(f"{state}/{name}")
-        spark.createDataFrame([(step, run, found[run], state) for run in block], _APPLIED) \
-            .coalesce(1).write.mode("append").parquet(log_path)
-    if state is None:
+        log.record(block, state, anew=log.changed)
+    if not log.states:
         return people.appointment_table(spark.createDataFrame([], export.schema))
-    return spark.read.parquet(f"{state}/appointment")
+    return spark.read.parquet(f"{log.states[-1]}/appointment")

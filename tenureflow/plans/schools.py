@@ -96,9 +96,9 @@ def school_share_by_period(counts: DataFrame) -> DataFrame:
     return _with_share(counts, "count_all")
 
 
-def latest_school_share(counts: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
-    """J.D. degrees by school in the last period, with each school's share."""
-    return _with_share(counts.where(F.col("year") == F.lit(grid.last)), "count_jd").drop("year")
+def latest_school_share(counts: DataFrame, grid: PeriodGrid = DEFAULT_GRID, back: int = 0) -> DataFrame:
+    """J.D. degrees by school in the last period, or ``back`` periods before it, with each school's share."""
+    return _with_share(counts.where(F.col("year") == F.lit(grid.last - back * grid.width)), "count_jd").drop("year")
 
 
 def approx_distinct_schools(spark: SparkSession, counts: DataFrame,
@@ -113,18 +113,15 @@ def approx_distinct_schools(spark: SparkSession, counts: DataFrame,
         "year", F.coalesce(F.col("distinct_schools"), F.lit(0)).cast("bigint").alias("distinct_schools"))
 
 
-def roster_diff(roster: DataFrame, before: int, after: int) -> DataFrame:
+def roster_diff(appointments: DataFrame, before: int, after: int, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame:
     """People in exactly one of two periods' rosters: ``left`` or ``joined``.
 
-    One aggregation by person, no join.
+    Only the two periods are tested on each appointment. One aggregation by person, no join.
     """
-    r = roster.where(F.col("year").isin(before, after)).groupBy("nid").agg(
-        F.max((F.col("year") == F.lit(before)).cast("int")).alias("a"),
-        F.max((F.col("year") == F.lit(after)).cast("int")).alias("b"),
-    )
-    side = F.when((F.col("a") == 1) & (F.col("b") == 0), F.lit("left")).when(
-        (F.col("a") == 0) & (F.col("b") == 1), F.lit("joined"))
-    return r.select("nid", side.alias("side")).where(F.col("side").isNotNull())
+    serves = lambda y: F.bool_or((F.col("start_year") < y + grid.width) & (F.col("end_year").isNull() | (F.col("end_year") >= y)))
+    known = appointments.where(F.col("start_year").isNotNull() & F.col("party_of_appointing_president").isin(*PARTIES))
+    r = known.groupBy("nid").agg(serves(before).alias("a"), serves(after).alias("b")).where("a != b")
+    return r.select("nid", F.when(F.col("a"), "left").otherwise("joined").alias("side"))
 
 
 # Court types of historical circuit courts that the filter catalogue omits.

@@ -171,7 +171,8 @@ w AS (SELECT a.*, c.start_year AS period_start, c.president AS period_president,
     c.president_party_senate_majority_perc AS period_perc
   FROM appointments a JOIN congress c
     ON c.start_year <= year(a.nomination_date) AND year(a.nomination_date) < c.end_year
-  WHERE a.days_to_confirm IS NOT NULL)"""
+  WHERE a.days_to_confirm IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY c.title) = 1)"""
 
 MEDIAN_WAIT_BY_PERIOD_SQL = f"""WITH {_WAITS_CTES_SQL}
 SELECT period_start AS start_year, count(*) AS n,
@@ -206,7 +207,8 @@ WAIT_VS_MARGIN_SQL = f"""WITH {people.APPOINTMENTS_CTES_SQL},
 congress AS (SELECT DISTINCT * FROM congress_sheet)
 SELECT a.id, a.start_year, a.days_to_confirm, c.president_party_senate_majority_perc
 FROM appointments a JOIN congress c ON year(a.nomination_date) = c.start_year
-WHERE a.days_to_confirm IS NOT NULL"""
+WHERE a.days_to_confirm IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY c.title) = 1"""
 
 MEDIAN_WAIT_VS_MARGIN_SQL = f"""WITH m AS ({WAIT_VS_MARGIN_SQL})
 SELECT start_year, president_party_senate_majority_perc,

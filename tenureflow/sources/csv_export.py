@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,18 @@ def column_name(title: str) -> str:
 
 
 def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The files of a folder by the text of their first line; one entry per file reaches the driver."""
-    lines = spark.read.text(folder).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line"))
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    """The files of a folder by the text of their first line.
+
+    Files are listed without their content. Of each one only the first line is read, several
+    files at a time; it is all that reaches the driver.
+    """
+    listed = spark.read.format("binaryFile").load(folder).where("length > 0").select("path").collect()
+    files = [r["path"] for r in listed]
+    with ThreadPool(16) as pool:
+        first = pool.map(lambda path: spark.read.text(path).first()["value"], files)
     by_header: dict[str, list[str]] = {}
-    for r in first.collect():
-        by_header.setdefault(r["header"], []).append(r["file"])
+    for path, header in zip(files, first):
+        by_header.setdefault(header, []).append(path)
     return by_header
 
 

@@ -27,7 +27,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`write_csv` wrote, columns named by the header and all text; empty text reads as NULL."""
+    """What :func:`write_csv` wrote, columns named by the header and all text; empty text reads as NULL.
+
+    Line breaks inside quotes stay; outer white space stays.
+    """
     return (spark.read.option("header", True).option("multiLine", True).option("enforceSchema", False)
             .option("quote", '"').option("escape", '"').csv(path))
 

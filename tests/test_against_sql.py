@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tenureflow import jobs
-from tenureflow.plans import changes, composition, confirmations, congress, failed, matches, people, quality, schools, waits
+from tenureflow.plans import changes, composition, confirmations, congress, failed, matches, people, quality, schools, service, summaries, waits
 
 TABLES = ["judge_export", "congress_sheet", "failed_nomination_sheet"]
 
@@ -53,6 +53,10 @@ CASES = [
     (jobs.wait_margin_correlation, confirmations.MARGIN_CORRELATION_SQL),
     (jobs.failed_nominee_matches, matches.FAILED_NOMINEE_MATCHES_SQL),
     (jobs.export_change_log, changes.EXPORT_CHANGE_LOG_SQL),
+    (jobs.peak_concurrent_service, service.PEAK_SERVICE_SQL),
+    (jobs.tenure_survival, service.TENURE_SURVIVAL_SQL),
+    (jobs.court_majority_flips, service.MAJORITY_FLIPS_SQL),
+    (jobs.composition_cube, summaries.COMPOSITION_CUBE_SQL),
 ]
 
 

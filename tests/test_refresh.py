@@ -97,3 +97,15 @@ def test_only_new_runs_are_read_and_late_or_conflicting_ones_count(spark, tmp_pa
     assert {r["step"]: r["count"] for r in steps} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
     refresh.merge_export_runs(spark, folder, out)
     assert spark.read.parquet(f"{out}/applied").count() == 5
+
+
+def test_a_replaced_run_of_the_same_length_is_merged(spark, tmp_path):
+    """Made-up run that is delivered again with another court and without one of its people, but as many rows."""
+    court = lambda nid, at, name: export_row(nid, at, **appointment_fields(1, court_name=name, confirmation_date="1950-01-01"))
+    kept = [court(1, RUN_1, "First"), court(3, RUN_3, "C")]
+    for i, run in enumerate(([court(1, RUN_2, "Old"), court(2, RUN_2, "B")], [court(1, RUN_2, "New"), court(4, RUN_2, "D")], [court(4, RUN_2, "D"), court(4, RUN_2, "D")])):
+        folder = f"{tmp_path}/delivery-{i}"
+        export_frame(spark, kept + run).coalesce(1).write.parquet(f"{folder}/judge_export.parquet")
+        merged = refresh.merge_export_runs(spark, folder, f"{tmp_path}/out")
+        courts = {r.nid: r.court_name for r in merged.collect()}
+        assert courts == [{1: "Old", 2: "B", 3: "C"}, {1: "New", 3: "C", 4: "D"}, {1: "First", 3: "C", 4: "D"}][i]

@@ -7,6 +7,7 @@ import pytest
 from tenureflow.operators.stats import approx_quartiles, box_stats, discrete_median
 from tenureflow.plans import congress as cg
 from tenureflow.plans import waits
+from tenureflow.plans.failed import failed_share_by_period
 
 
 def _congress(spark):
@@ -99,3 +100,20 @@ def test_congress_sheet_validation(spark):
     assert cg.sheet_violations(holes).first()["not_null"] == 1
     with pytest.raises(cg.LoadError):
         cg.load_congress_sheet(holes)
+
+
+def test_a_wait_counts_once_where_titles_share_a_period(spark):
+    """Two made-up titles for the first period; the smaller one, the 57th, supplies president and margin."""
+    rows = [("57th", 1901, 1903, "P1", "Republican", 2, 0.1), ("57th again", 1901, 1903, "P9", "Democratic", 8, 0.8), ("58th", 1902, 1905, "P2", "Democratic", 4, 0.2)]
+    congress = spark.createDataFrame(rows, "title string, start_year int, end_year int, president string, party_of_president string, "
+                                           "president_party_senate_majority int, president_party_senate_majority_perc double")
+    found = _appointments(spark)
+    medians = {r.start_year: (r.n, r.median_days) for r in waits.median_wait_by_period(found, congress).collect()}
+    assert medians == {1901: (4, 20), 1902: (1, 28)}
+    assert {r.president for r in waits.waits_by_president(found, congress).collect()} == {"P1", "P2"}
+    margins = sorted(tuple(r)[::3] for r in waits.wait_vs_margin(found, congress).collect())
+    assert margins == [(1, 0.1), (2, 0.2), (3, 0.2), (4, 0.1)]
+    failed = spark.createDataFrame([(1901,), (1901,)], "congress_start_year int")
+    confirmed = found.withColumn("confirmation_date", found.nomination_date)
+    shares = sorted(tuple(r) for r in failed_share_by_period(confirmed, failed, congress).collect())
+    assert [r[:4] for r in shares] == [(1901, "P1", 4, 2), (1901, "P9", 4, 2), (1902, "P2", 3, 0)]
