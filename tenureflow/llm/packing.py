@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tenureflow.llm.common import stored, whole_text
-from tenureflow.session import ship_package
+from tenureflow.session import fresh_folder, ship_package
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 _ENCODINGS: dict[int, tiktoken.Encoding] = {}
+# Unicode white space in a run so long that looking ahead from every place in it would exhaust the splitter.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -32,11 +35,23 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return _ENCODINGS[key]
 
 
-def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, separator: int = 0) -> DataFrame:
+def token_ids(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. Long runs of white space are merged as the one piece that splitting would make of them."""
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last character goes with what follows
+        ids += bpe.encode(text[done:run.start()], allowed_special="all")
+        ids += bpe._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + bpe.encode(text[done:], allowed_special="all")
+
+
+def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, separator: int = 0, tokens: bool = False) -> DataFrame:
     """Tokenise whole texts, end each with ``separator`` and cut only those over ``length``.
 
     A long document's first piece takes the remainder, all others are full. Returns
-    doc_id, piece, start, length and ids_crc32 of the little-endian 32-bit ids.
+    doc_id, piece, start, length and ids_crc32 of the little-endian 32-bit ids. With
+    ``tokens`` also ``row``, a number for each row of ``docs``, and the ``ids`` themselves.
     ``rank_file`` is read on the driver and sent to the executors.
     """
     spark = docs.sparkSession
@@ -47,21 +62,26 @@ def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, separator:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks.value)
         for batch in batches:
-            row, piece, start, size, crc = [], [], [], [], []
+            row, piece, start, size, crc, held = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.array([*bpe.encode(text.as_py(), allowed_special="all"), separator], "<u4")
+                ids = np.array([*token_ids(bpe, text.as_py()), separator], "<u4")
                 first = len(ids) % length or length
                 edges = [0, *range(first, len(ids) + 1, length)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
                     row.append(i), piece.append(k), start.append(a), size.append(b - a), crc.append(zlib.crc32(ids[a:b].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in (start, size, crc))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    if tokens:
+                        held.append(ids[a:b])
+            at = pa.array(row, pa.int64())
+            columns = {"doc_id": batch.column(0).take(at), "piece": pa.array(piece, pa.int32())}
+            columns |= {name: pa.array(x, pa.int64()) for name, x in (("start", start), ("length", size), ("ids_crc32", crc))}
+            if tokens:
+                flat = pa.array(np.concatenate([*held, np.zeros(0, "<u4")]).astype(np.int32))
+                columns |= {"row": batch.column(2).take(at), "ids": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), flat)}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    fields = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    return docs.select("doc_id", whole_text().alias("text"), F.monotonically_increasing_id().alias("row")).mapInArrow(
+        cut, fields + (", row long, ids array<int>" if tokens else ""))
 
 
 def best_two_fit(counts: np.ndarray) -> list[tuple[int, list[int]]]:
@@ -133,28 +153,35 @@ def pack(pieces: DataFrame, length: int = 2048, group_rows: int = 50_000) -> Dat
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy(*order)) - 1
     numbered = dealt.withColumn("number", within).join(first, ["length", "group"]).withColumn("number", F.col("number") + F.col("first"))
 
+    columns = pieces.columns
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, number = batch.column(3).to_numpy(), batch.column(5).to_numpy()
+            size, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
             sequence_id, offset = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
             for n in np.unique(size):
                 own, table = size == n, places.value[int(n)]
                 at = np.searchsorted(table[:, 0], number[own], "right") - 1
                 sequence_id[own] = table[at, 1] + number[own] - table[at, 0]
                 offset[own] = table[at, 2]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence_id), pa.array(offset)],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence_id), pa.array(offset)],
                                              names=[*columns, "sequence_id", "offset"])
 
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    kind = pieces.schema["doc_id"].dataType.simpleString()
-    return numbered.select(*columns, "number").mapInArrow(
-        place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema]
+    return numbered.select(*columns, "number").mapInArrow(place, ", ".join([*fields, "sequence_id long", "offset long"]))
 
 
-def pack_documents(docs: DataFrame, rank_file: str, length: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, length: int = 2048, tokens: bool = False) -> DataFrame:
     """Tokenise ``docs`` and pack them into sequences of at most ``length`` tokens.
 
     Every row is packed, repeated rows and rows with a NULL doc_id too; NULL text
-    counts as empty and takes one token. Other columns are ignored.
+    counts as empty and takes one token. Other columns are ignored. With ``tokens`` each
+    piece brings its ids, so that the ids of a sequence's pieces, by offset, are the
+    sequence, and ``row`` says which pieces are of one row.
     """
-    return pack(stored(token_pieces(docs, rank_file, length)), length)
+    pieces = token_pieces(docs, rank_file, length, tokens=tokens)
+    if not tokens:
+        return pack(stored(pieces), length)
+    folder = fresh_folder(docs.sparkSession, "tokens")  # as columns, so that counting pieces doesn't read their ids
+    pieces.write.parquet(folder)
+    return pack(docs.sparkSession.read.schema(pieces.schema).parquet(folder), length, group_rows=5_000)

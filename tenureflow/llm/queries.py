@@ -6,13 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from tenureflow.llm.common import stored
 from tenureflow.llm.decontamination import contaminated_words
 from tenureflow.llm.exact_dedup import exact_duplicates
 from tenureflow.llm.language import identify, learn_languages
 from tenureflow.llm.mixing import mix
 from tenureflow.llm.packing import pack_documents
 from tenureflow.llm.personal_data import personal_data
+from tenureflow.llm.reply_trees import format_replies, read_chat, read_learned
 from tenureflow.llm.simhash import near_duplicates
 from tenureflow.llm.url_filter import filter_urls
 from tenureflow.llm.vector_join import similar_vectors
@@ -65,6 +68,25 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(number, BASE_KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations written as chats and read back from them; every row answers the one before it.
+
+    ``rows`` holds conv_id, turn, role and text. Rows of one turn follow one another by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    name = lambda n: F.concat_ws(":", F.coalesce(F.col("conv_id").cast("string"), F.lit("none")), n.cast("string"))
+    # Stored, since each use would order the texts again.
+    messages = stored(rows.withColumn("place", F.row_number().over(order)).select(
+        F.col("conv_id").alias("tree"), name(F.col("place")).alias("node"),
+        F.when(F.col("place") > 1, name(F.col("place") - 1)).alias("parent"), "role", "text", F.lit(0.0).alias("score")))
+    told = format_replies(messages).withColumn("turns", read_chat(F.col("chat"))).withColumn("learned", read_learned(F.col("chat"), F.col("learn")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return told.select(
+        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("chat").cast("long").alias("formatted_chars"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
     return near_duplicates(_table(spark, folder, "documents"), words_per_shingle=4, limit=4)

@@ -34,10 +34,11 @@ def _similar(one: np.ndarray, other: np.ndarray, least: float) -> np.ndarray:
     """Where the cosine reaches ``least``: single precision decides the clear cases, double the close ones."""
     result = np.zeros((len(one), len(other)), bool)
     b = other.astype(np.float32).T.copy()
+    close = max(1e-5, 1.2e-7 * one.shape[1])  # the error of single precision grows with the number of components
     for i in range(0, len(one), 512):
         near = one[i:i + 512].astype(np.float32) @ b
         result[i:i + 512] = near >= least
-        for r, c in zip(*np.nonzero(np.abs(near - np.float32(least)) < 1e-5)):
+        for r, c in zip(*np.nonzero(np.abs(near - np.float32(least)) < close)):
             result[i + r, c] = float(one[i + r] @ other[c]) >= least
     return result
 
@@ -76,17 +77,17 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, block: int = 8192, p
 
     Returns one row per row of ``vectors``: vec_id, n_links, component_id, kept.
     Vectors that are NULL, empty, zero or hold NULL or non-finite numbers, or have no
-    vec_id, link with nothing. Shorter vectors count as padded with zeros. Other columns are ignored.
+    vec_id, link with nothing. Vectors that share a vec_id are told apart. Shorter vectors count as padded with zeros. Other columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     size = lambda x: F.abs(x.cast("double"))
     sound = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (size(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = stored(vectors.select("vec_id", F.when(sound & F.col("vec_id").isNotNull(), F.col("embedding")).alias("embedding"))
+    rows = stored(vectors.select("vec_id", F.monotonically_increasing_id().alias("row"), F.when(sound & F.col("vec_id").isNotNull(), F.col("embedding")).alias("embedding"))
                   .withColumn("key", F.xxhash64("embedding")))
     unique = stored(rows.filter("embedding is not null").groupBy("key", "embedding")
-                    .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+                    .agg(F.min("row").alias("id"), F.min("vec_id").alias("least"), F.count("*").alias("copies")))
     total, width = unique.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -149,9 +150,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, block: int = 8192, p
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = (unique.join(links, unique["id"] == links["node"], "left").drop("node")
              .join(groups, unique["id"] == groups["node"], "left")
-             .select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("first")))
+             .select("id", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("group")))
+    firsts = named.groupBy("group").agg(F.min("least").alias("first"))
+    named = join_spread(named, firsts, ["group"], ["id"], "inner").select("id", "links", "first")
     repeated = unique.filter("copies > 1").select("key", "embedding", "id")
-    known = join_spread(rows, repeated, ["key", "embedding"], ["vec_id"]).select("vec_id", F.coalesce("id", "vec_id").alias("id"))
+    known = join_spread(rows, repeated, ["key", "embedding"], ["row"]).select("vec_id", F.coalesce("id", "row").alias("id"))
     component = F.coalesce("first", "vec_id")
     return join_spread(known, named, ["id"], ["vec_id"]).select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

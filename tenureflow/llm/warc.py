@@ -8,6 +8,7 @@ import io
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +23,9 @@ from tenureflow.session import fresh_folder, ship_package
 # The seekable format: a skippable frame that ends with the number of frames, a descriptor and a magic number.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 VERSION = b"WARC/1.1\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+NO_URI = "unknown:"  # every record has to name a target, also that of a page without a URL
+READ_BYTES = 64 << 20  # unpacked bytes that one task reads
 
 
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
@@ -72,7 +76,7 @@ def _archive(folder: str, name: str, create: bool = False) -> tuple[fs.FileSyste
 
 
 def write_archives(pages: DataFrame, folder: str | None = None, frame_bytes: int = 1 << 20, dedup_bytes: int = 0) -> DataFrame:
-    """Write one record per page into bundles and return their index.
+    """Write one WARC 1.1 record per page into bundles and return their index.
 
     The html is the payload, in UTF-8; NULL counts as empty. Of the pages with equal
     payloads of at least ``dedup_bytes``, the one with the largest page_id is stored
@@ -97,6 +101,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, frame_bytes: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, frames, index, held, size = f"{uuid.uuid4().hex}.warc.zst", [], [], [], 0
+        written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         packer, out = zstandard.ZstdCompressor(level=3, write_content_size=True), None
 
         def flush() -> None:
@@ -111,7 +116,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, frame_bytes: int
                 revisit = original is not None and original != page
                 fields = {
                     "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
-                    "WARC-Page-ID": page, "WARC-Target-URI": url, "WARC-Refers-To-Page-ID": original if revisit else None,
+                    "WARC-Date": written, "WARC-Profile": SAME_PAYLOAD if revisit else None,
+                    "Content-Type": None if revisit else "text/html; charset=utf-8",
+                    "WARC-Page-ID": page, "WARC-Target-URI": NO_URI if url is None else url, "WARC-Refers-To-Page-ID": original if revisit else None,
                     "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
                     "WARC-Payload-Length": len(payload)}
                 record = warc_record(fields, b"" if revisit else payload)
@@ -163,14 +170,17 @@ def read_archives(index: DataFrame) -> DataFrame:
                         f.seek(start)
                         records = read_records(unpacker.decompress(f.read(packed), max_output_size=whole))
                         yield pd.DataFrame([(
-                            int(h["WARC-Page-ID"]) if "WARC-Page-ID" in h else None, h.get("WARC-Target-URI"), h["WARC-Type"],
+                            int(h["WARC-Page-ID"]) if "WARC-Page-ID" in h else None, None if h["WARC-Target-URI"] == NO_URI else h["WARC-Target-URI"], h["WARC-Type"],
                             int(h["WARC-Refers-To-Page-ID"]) if "WARC-Refers-To-Page-ID" in h else None,
                             *measured(h, body), body) for _, h, body in records],
                             columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     columns = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
-    frames = index.select("archive", "frame").distinct()
-    return frames.mapInPandas(read, "page_id long, url string, record_type string, refers_to long, "
+    # Frames are few and short to list but long to read, so they are dealt out by the bytes behind them.
+    sizes = index.groupBy("archive", "frame").agg(F.sum("length").alias("bytes"))
+    total = sizes.agg(F.count("*").alias("frames"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).first()
+    tasks = max(total["bytes"] // READ_BYTES, min(total["frames"], int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+    return sizes.select("archive", "frame").repartition(tasks, "archive", "frame").mapInPandas(read, "page_id long, url string, record_type string, refers_to long, "
                                     "payload_digest string, payload_bytes long, payload binary")
 
 

@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tenureflow.llm import mixing
 from tenureflow.llm.exact_dedup import exact_duplicates
 from tenureflow.llm.language import codewords, identify, learn_languages
-from tenureflow.llm.packing import best_two_fit, encoding, pack_documents
+from tenureflow.llm.packing import best_two_fit, encoding, pack_documents, token_ids
 from tenureflow.llm.personal_data import find_spans, personal_data
 from tenureflow.llm.simhash import near_duplicates
 
@@ -140,7 +141,6 @@ def rank_file():
 
 
 def test_packing_places_every_token_once(docs, rows, empty):
-    from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     got = pack_documents(docs, rank_file(), 2048).collect()
@@ -304,3 +304,14 @@ def test_shuffled_is_a_permutation(spark, size):
     got = spark.range(size).select(mixing.shuffled(F.col("id"), F.lit(size), F.lit(5)).alias("to")).collect()
     assert sorted(r.to for r in got) == list(range(size))
     assert size < 100 or [r.to for r in got] != list(range(size))
+
+
+def test_long_white_space_has_the_ids_of_the_tokenizer():
+    """Runs that would exhaust a splitter that looks ahead from each of their places."""
+    folder, rnd = os.environ["TOKENIZER_DIR"], random.Random(3)
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as f:
+        bpe = encoding(f.read())
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    mixed = "".join(rnd.choice(" \n\t\xa0\u3000") for _ in range(50_000))
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000, f"a {mixed}b{mixed}\x1c{mixed}", " " * 10_000):
+        assert token_ids(bpe, text) == plain.encode(text, add_special_tokens=False).ids

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tenureflow.llm.packing import encoding
+from tenureflow.llm.queries import rank_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -56,3 +58,37 @@ def test_mix_takes_documents_without_an_id(spark, docs):
 def test_stages_take_empty_tables(spark, docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_language_stage_corrects_labels(spark):
+    rnd = random.Random(4)
+    words = {"en": "the and of river stone with".split(), "de": "der und nicht über fluss ein".split()}
+    talk = lambda lang: " ".join(rnd.choice(words[lang]) for _ in range(40))
+    rows = [(i, talk(lang), lang, "s", 1) for i in range(200) for lang in [("en", "de")[i % 2]]]
+    rows += [(200, talk("de"), None, "s", 1), (201, talk("en"), "de", "s", 1)]
+    got = {r.doc_id: r.lang for r in corpus_pipeline.language_id(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert got == {i: ("en", "de")[i % 2] for i in range(200)} | {200: "de", 201: "en"}
+
+
+def test_run_gives_whole_sequences(spark, tmp_path):
+    """The result alone is enough to rebuild every sequence, and each row's tokens are a run of some document."""
+    rows = [(i, f"{prose(i, 20 + 90 * (i % 40))}\n" if i % 9 else prose(1), "aa", f"s{i % 3}", 1) for i in range(150)] + [(150, None, None, None, 0), (151, prose(151, 6000), "aa", "s1", 1)]
+    spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    sequences, texts_by_row = collections.defaultdict(list), collections.defaultdict(list)
+    for r in result:
+        sequences[r.sequence_id].append((r.offset, r.ids))
+        texts_by_row[r.row, r.doc_id].append((r.start, r.ids))
+    for pieces in sequences.values():
+        whole = []
+        for offset, ids in sorted(pieces):
+            assert offset == len(whole)
+            whole += ids
+        assert len(whole) <= 2048
+    with open(rank_file(), "rb") as f:
+        bpe = encoding(f.read())
+    given = {i: text for i, text, *_ in rows}
+    for (_, doc_id), pieces in texts_by_row.items():
+        ids = [x for _, part in sorted(pieces) for x in part]
+        assert ids[-1] == 0 and bpe.decode(ids[:-1]) in given[doc_id]
+    assert len(texts_by_row) > 100

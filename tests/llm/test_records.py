@@ -79,6 +79,13 @@ def test_similar_vectors(spark, block, pivots):
     assert similar_vectors(df.filter("vec_id < 0")).count() == 0
 
 
+def test_vectors_that_share_an_id_are_told_apart(spark):
+    """Two different vectors with one id, one of them equal to a third row's and near a fourth."""
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [0.0, 1.0]), (3, [0.1, 1.0]), (9, [-1.0, 0.0])]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(tuple(r) for r in got) == [(3, 2, 3, True), (5, 0, 5, True), (5, 2, 3, False), (7, 2, 3, False), (9, 0, 9, True)]
+
+
 RULES = [("allow", "net", "/"), ("block", "a.net", "/x/"), ("block", "b.com", "/bad")]
 
 
@@ -133,6 +140,8 @@ def test_archives_round_trip(spark):
     assert len({(r.archive, r.frame) for r in places}) > 5
     for r in places[::7]:
         fields, payload = read_record(r.archive, r.frame, r.offset, r.length)
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "WARC-Target-URI", "Content-Length"} <= fields.keys()
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
         assert int(fields["WARC-Page-ID"]) == r.page_id and payload == bytes(got[r.page_id].payload)
     assert read_archives(write_archives(pages.filter("page_id < 0"))).count() == 0
 
@@ -140,10 +149,10 @@ def test_archives_round_trip(spark):
 def test_archives_report_the_payload_as_read(spark, tmp_path):
     # Made-up record whose payload was damaged and cut after its digest and length were noted.
     fields = {"WARC-Type": "response", "WARC-Page-ID": 1, "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(b"whole page").digest()).decode(), "WARC-Payload-Length": 10}
-    record = warc_record(fields, b"whole?")
+    record = warc_record(fields | {"WARC-Target-URI": "a:b"}, b"whole?")
     packed = zstandard.ZstdCompressor().compress(record)
     (tmp_path / "a.warc.zst").write_bytes(packed + seek_table([(len(packed), len(record))]))
-    [r] = read_archives(spark.createDataFrame([(f"file://{tmp_path}/a.warc.zst", 0)], "archive string, frame long")).collect()
+    [r] = read_archives(spark.createDataFrame([(f"file://{tmp_path}/a.warc.zst", 0, len(record))], "archive string, frame long, length long")).collect()
     assert (r.payload_bytes, r.payload_digest) == (6, base64.b32encode(hashlib.sha1(b"whole?").digest()).decode())
 
 
