@@ -16,16 +16,17 @@ from tenureflow.session import fresh_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised.
+    """Set every document's ``lang`` to the language of its text and drop those that have none.
 
-    When no document says its language there is nothing to learn from, and only texts
-    that are NULL or have no letter are dropped.
+    Labels are often missing or wrong; they serve to learn the languages, and the text
+    then decides. When no document says its language there is nothing to learn from:
+    only texts that are NULL or have no letter are dropped, and ``lang`` stays.
     """
     model = learn_languages(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs.select(row_identity().alias("doc_id"), "text"), model)
-    return without_dropped(docs, found.withColumn("kept", F.col("lang_pred") != "und"))
+    found = identify(docs.withColumn("_text", F.col("text")), model).filter("lang_pred != 'und'")
+    return found.withColumn("lang", F.col("lang_pred")).withColumnRenamed("_text", "text").select(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece its place in a sequence."""
-    return pack_documents(docs, rank_file())
+    """Tokenise the documents and give every piece, with its token ids, its place in a sequence."""
+    return pack_documents(docs, rank_file(), tokens=True)
 
 
 STAGES = [
