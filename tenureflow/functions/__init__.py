@@ -1,33 +1 @@
 """Column expressions: cleaning, parsing and small derived values."""
-
-from tenureflow.functions.text import (
-    clean_text,
-    clean_year,
-    digits_or_null,
-    digits_or_zero,
-    full_name,
-    marker_flag,
-    parse_iso_date,
-    parse_long_date,
-    prefix_through,
-    seat_share,
-    strip_footnote,
-    strip_parenthetical,
-    text_to_bool,
-)
-
-__all__ = [
-    "clean_text",
-    "clean_year",
-    "digits_or_null",
-    "digits_or_zero",
-    "full_name",
-    "marker_flag",
-    "parse_iso_date",
-    "parse_long_date",
-    "prefix_through",
-    "seat_share",
-    "strip_footnote",
-    "strip_parenthetical",
-    "text_to_bool",
-]
