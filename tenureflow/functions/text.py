@@ -34,6 +34,16 @@ def clean_text(c) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+def sql_name(column: str) -> str:
+    """A column's name in SQL text."""
+    return f"`{column.replace('`', '``')}`"
+
+
+def is_blank_sql(column: str) -> str:
+    """SQL text for :func:`clean_text` giving NULL, for tables with too many columns to build each in Python."""
+    return f"coalesce(btrim({sql_name(column)}, '{WHITESPACE}'), '') = ''"
+
+
 def digits_or_null(c) -> Column:
     """The integer when the text is all ASCII digits, else NULL."""
     c = _col(c)

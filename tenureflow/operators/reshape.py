@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenureflow.functions.text import sql_name
+
 
 def present_slots(columns: list[str], fields: list[str], max_slots: int) -> list[int]:
     """Slot numbers 1..max_slots for which the frame has at least one field column."""
@@ -14,58 +16,65 @@ def present_slots(columns: list[str], fields: list[str], max_slots: int) -> list
     return [n for n in range(1, max_slots + 1) if any(f"{f}_{n}" in have for f in fields)]
 
 
+def _holds_text(columns: list[str], fields: list[str], slot: int, clean: Callable[[Column], Column]) -> Column:
+    """Whether any field of a slot is more than blank. ``clean`` turns blank text to NULL, so it can judge them joined."""
+    have = set(columns)
+    names = [f"`{f}_{slot}`" for f in fields if f"{f}_{slot}" in have]
+    return clean(F.expr(f"concat_ws({', '.join(["''", *names])})")).isNotNull()
+
+
 def slot_mask(columns: list[str], fields: list[str], slots: list[int],
               clean: Callable[[Column], Column]) -> Column:
     """Bit ``n - 1`` set when any cleaned field of slot ``n`` is non-NULL."""
-    have = set(columns)
     mask = F.lit(0)
     for n in slots:
-        hit = F.lit(False)
-        for f in fields:
-            if f"{f}_{n}" in have:
-                hit = hit | clean(F.col(f"{f}_{n}")).isNotNull()
-        mask = mask + F.when(hit, F.lit(1 << (n - 1))).otherwise(F.lit(0))
+        mask = mask + F.when(_holds_text(columns, fields, n, clean), 1 << (n - 1)).otherwise(0)
     return mask
 
 
-def filled_slots(columns: list[str], fields: list[str], slots: list[int],
-                 clean: Callable[[Column], Column], mask: str | None = None) -> Column:
-    """An array with ``slot`` and the cleaned ``fields`` of each slot that has any, by slot.
+def _raw_slots(columns: list[str], fields: list[str], slots: list[int],
+               clean: Callable[[Column], Column], mask: str | None = None) -> Column:
+    """An array with ``slot`` and the raw ``fields`` of each slot that has any, by slot.
 
-    Fields missing from the frame count as NULL. When ``mask`` names a
-    :func:`slot_mask` column, it decides which slots exist, so the frame may
-    carry only some of the fields.
+    Written as SQL text, since a wide record has too many fields to name each in a call of its own.
     """
     have = set(columns)
-    structs = []
-    for n in slots:
-        values = [
-            (clean(F.col(f"{f}_{n}")) if f"{f}_{n}" in have else F.lit(None).cast("string")).alias(f)
-            for f in fields
-        ]
-        flag = ((F.col(mask).bitwiseAND(F.lit(1 << (n - 1)))) != 0) if mask else F.lit(True)
-        structs.append(F.struct(F.lit(n).alias("slot"), flag.alias("_present"), *values))
 
-    def present(s: Column) -> Column:
-        if mask:
-            return s["_present"]
-        hit = F.lit(False)
-        for f in fields:
-            hit = hit | s[f].isNotNull()
-        return hit
+    def slot(n: int) -> Column:
+        value = lambda f: f"`{f}_{n}`" if f"{f}_{n}" in have else "CAST(NULL AS STRING)"
+        filled = F.col(mask).bitwiseAND(1 << (n - 1)) != 0 if mask else _holds_text(columns, fields, n, clean)
+        return F.when(filled, F.expr(f"struct({n} AS slot, {', '.join(f'{value(f)} AS `{f}`' for f in fields)})"))
 
-    return F.filter(F.array(*structs), present)
+    return F.array_compact(F.array(*map(slot, slots)))
+
+
+def filled_slots(columns: list[str], fields: list[str], slots: list[int],
+                 clean: Callable[[Column], Column]) -> Column:
+    """An array with ``slot`` and the cleaned ``fields`` of each slot that has any, by slot.
+
+    Fields missing from the frame count as NULL.
+    """
+    return F.transform(_raw_slots(columns, fields, slots, clean), lambda s: F.struct(
+        s["slot"].alias("slot"), *[clean(s[f]).alias(f) for f in fields]))
 
 
 def unpivot_slots(df: DataFrame, keep: list, fields: list[str], slots: list[int],
                   clean: Callable[[Column], Column], mask: str | None = None) -> DataFrame:
     """One row per (record, slot) where any cleaned field of the slot is non-NULL.
 
-    ``keep`` columns are carried onto every child row; ``slot`` is added. See
-    :func:`filled_slots` for ``mask``. This is a generator over one scan: no
-    shuffle, no join.
+    ``keep`` columns are carried onto every child row; ``slot`` is added. When ``mask``
+    names a :func:`slot_mask` column, it decides which slots exist, so the frame may
+    carry only some of the fields. This is a generator over one scan: no shuffle, no
+    join. Only filled slots are cleaned.
     """
-    return df.select(*keep, F.inline(filled_slots(df.columns, fields, slots, clean, mask))).drop("_present")
+    rows = df.select(*keep, F.inline(_raw_slots(df.columns, fields, slots, clean, mask)))
+    return rows.select(*[clean(F.col(c)).alias(c) if c in fields else c for c in rows.columns])
+
+
+def named_values(columns: dict[str, str], name: str, value: str) -> Column:
+    """An array with a struct of ``name`` and ``value`` for each entry of ``columns``: a label and the column it stands for."""
+    text = lambda label: "'" + label.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return F.expr(f"array({', '.join(f'struct({text(label)} AS {name}, {sql_name(c)} AS {value})' for label, c in columns.items())})")
 
 
 def child_id(parent_key: str, slot: str = "slot") -> Column:

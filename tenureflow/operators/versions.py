@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenureflow.functions.text import sql_name
+
 
 def row_fingerprint(columns: list[str]) -> tuple[Column, Column]:
     """Two independent hashes of a whole row (64 and 32 bits).
@@ -14,10 +16,8 @@ def row_fingerprint(columns: list[str]) -> tuple[Column, Column]:
     Each value is hashed together with its NULL flag, so a NULL moving from
     one column to another still changes the hash.
     """
-    args: list[Column] = []
-    for c in columns:
-        args += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*args), F.hash(*args)
+    values = ", ".join(f"{c}, {c} IS NULL" for c in map(sql_name, columns))  # as text: one call instead of several per column
+    return F.expr(f"xxhash64({values})"), F.expr(f"hash({values})")
 
 
 @dataclass
@@ -46,13 +46,11 @@ def newest_rows(df: DataFrame, key: str, order: str, payload: list | None = None
     narrowing the payload changes what is shuffled, not what is compared.
     """
     h64, h32 = row_fingerprint(df.columns)
-    tagged = df.select(
-        F.col(key).alias("_key"),
-        F.struct(F.col(order).alias("at"), h64.alias("h64"), h32.alias("h32")).alias("_hi"),
-        F.struct(F.col(order).alias("at"), F.bitwise_not(h64).alias("h64"),
-                 F.bitwise_not(h32).alias("h32")).alias("_lo"),
-        F.struct(*(df.columns if payload is None else payload)).alias("_row"),
-    )
+    hashed = df.select(F.col(key).alias("_key"), F.col(order).alias("at"), h64.alias("h64"), h32.alias("h32"),
+                       F.struct(*(df.columns if payload is None else payload)).alias("_row"))
+    tagged = hashed.select(
+        "_key", F.struct("at", "h64", "h32").alias("_hi"),
+        F.struct("at", F.bitwise_not("h64").alias("h64"), F.bitwise_not("h32").alias("h32")).alias("_lo"), "_row")
     newest = tagged.groupBy("_key").agg(
         F.max("_hi").alias("hi"),
         F.max("_lo").alias("lo"),

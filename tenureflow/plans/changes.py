@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenureflow import schemas
-from tenureflow.functions.text import WHITESPACE, clean_text
+from tenureflow.functions.text import WHITESPACE, clean_text, sql_name
 
 
 def export_change_log(export: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def export_change_log(export: DataFrame) -> DataFrame:
     nothing; of disagreeing rows of one run, the order is that of their content's hash.
     """
     names = [c for c in export.columns if c not in ("nid", "exported_at")]
-    values = F.array(*[clean_text(F.col(c).cast("string")) for c in names])
+    texts = F.expr(f"array({', '.join(f'CAST({sql_name(c)} AS STRING)' for c in names)})")
+    values = F.transform(texts, clean_text)
     rows = export.select("nid", "exported_at", values.alias("now"))
     order = Window.partitionBy("nid").orderBy("exported_at", F.xxhash64("now"))
     pairs = rows.withColumn("before", F.lag("now").over(order)).where("before is not null and before != now")

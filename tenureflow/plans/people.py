@@ -191,12 +191,10 @@ def bad_date_texts(kept: DataFrame) -> DataFrame:
     """
     slots = present_slots(kept.columns, schemas.APPOINTMENT_FIELDS, schemas.APPOINTMENT_SLOTS)
     have = set(kept.columns)
-    items = [
-        F.struct(F.lit(n).alias("slot"), F.lit(f).alias("field"), clean_text(F.col(f"{f}_{n}")).alias("text"))
-        for n in slots for f in schemas.APPOINTMENT_DATES if f"{f}_{n}" in have
-    ]
-    bad = F.filter(F.array(*items), lambda s: s["text"].isNotNull() & parse_iso_date(s["text"]).isNull())
-    return kept.select(F.col("nid").cast("bigint").alias("nid"), F.inline(bad))
+    texts = ", ".join(f"struct({n} AS slot, '{f}' AS field, `{f}_{n}` AS text)"
+                      for n in slots for f in schemas.APPOINTMENT_DATES if f"{f}_{n}" in have)
+    given = kept.select(F.col("nid").cast("bigint").alias("nid"), F.inline(F.expr(f"array({texts})")))
+    return given.withColumn("text", clean_text("text")).where(F.col("text").isNotNull() & parse_iso_date("text").isNull())
 
 
 def _sql_clean(col: str) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenureflow import schemas
-from tenureflow.functions.text import WHITESPACE, clean_text, parse_iso_date
+from tenureflow.functions.text import WHITESPACE, clean_text, is_blank_sql, parse_iso_date, sql_name
+from tenureflow.operators.reshape import named_values
 from tenureflow.operators.versions import conflicting_rows
 from tenureflow.plans import people
 
@@ -28,15 +29,9 @@ def null_profile(export: DataFrame, columns: list[str] | None = None) -> DataFra
         raise ValueError(f"unknown columns: {unknown}")
     dtypes = dict(export.dtypes)
 
-    def missing(c: str):
-        if dtypes[c] == "string":
-            return clean_text(F.col(c)).isNull()
-        return F.col(c).isNull()
-
-    wide = export.agg(F.count(F.lit(1)).alias("_rows"),
-                      *[F.count_if(missing(c)).alias(f"_n{i}") for i, c in enumerate(cols)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
-                      for i, c in enumerate(cols)])
+    missing = lambda c: is_blank_sql(c) if dtypes[c] == "string" else f"{sql_name(c)} IS NULL"
+    wide = export.agg(F.count(F.lit(1)).alias("_rows"), *[F.expr(f"count_if({missing(c)}) AS _n{i}") for i, c in enumerate(cols)])
+    pairs = named_values({c: f"_n{i}" for i, c in enumerate(cols)}, "column_name", "null_count")
     long = wide.select("_rows", F.inline(pairs))
     return long.select("column_name", F.col("null_count").cast("bigint").alias("null_count"),
                        F.try_divide(F.col("null_count").cast("double"), F.col("_rows").cast("double"))
@@ -130,8 +125,8 @@ def inferred_types(export: DataFrame) -> DataFrame:
     ``column_name``, ``inferred_type``, ``non_blank``.
     """
     text_cols = [n for n, t in export.dtypes if t == "string"]
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), clean_text(F.col(c)).alias("v")) for c in text_cols])
-    long = export.select(F.inline(pairs)).where(F.col("v").isNotNull())
+    pairs = named_values({c: c for c in text_cols}, "column_name", "v")
+    long = export.select(F.inline(pairs)).withColumn("v", clean_text("v")).where(F.col("v").isNotNull())
     v = F.col("v")
     counts = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("non_blank"),

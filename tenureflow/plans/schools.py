@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenureflow import schemas
 from tenureflow.functions.text import clean_text
 from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid, period_events, period_members, sparse_counts
-from tenureflow.operators.reshape import present_slots
+from tenureflow.operators.reshape import filled_slots, present_slots
 from tenureflow.plans import people
 from tenureflow.plans.composition import PARTIES
 
@@ -36,12 +36,9 @@ def school_counts(kept: DataFrame, grid: PeriodGrid = DEFAULT_GRID) -> DataFrame
     for each period served. A NULL school is a key of its own.
     """
     slots = present_slots(kept.columns, schemas.EDUCATION_FIELDS, schemas.EDUCATION_SLOTS)
-    field = lambda f, n: clean_text(F.col(f"{f}_{n}")) if f"{f}_{n}" in kept.columns else F.lit(None).cast("string")
-    degrees = F.array(*[F.when(
-        F.coalesce(*[field(f, n) for f in schemas.EDUCATION_FIELDS]).isNotNull(),
-        F.struct(field("school", n).alias("school"), F.coalesce(F.lower(field("degree", n)) == JD, F.lit(False)).alias("is_jd")))
-        for n in slots])
-    served = people.appointment_table(kept.withColumn("degrees", F.filter(degrees, lambda d: d.isNotNull())), carry=["degrees"])
+    degrees = F.transform(filled_slots(kept.columns, schemas.EDUCATION_FIELDS, slots, clean_text), lambda d: F.struct(
+        d["school"].alias("school"), F.coalesce(F.lower(d["degree"]) == JD, F.lit(False)).alias("is_jd")))
+    served = people.appointment_table(kept.withColumn("degrees", degrees), carry=["degrees"])
     pairs = served.where(F.col("party_of_appointing_president").isin(*PARTIES)).select("start_year", "end_year", F.inline("degrees"))
     counts = sparse_counts(period_events(pairs, ["school", "is_jd"], grid), ["school", "is_jd"], grid)
     return counts.groupBy("year", "school").agg(
