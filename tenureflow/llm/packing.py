@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -153,22 +154,18 @@ def pack(pieces: DataFrame, length: int = 2048, group_rows: int = 50_000) -> Dat
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy(*order)) - 1
     numbered = dealt.withColumn("number", within).join(first, ["length", "group"]).withColumn("number", F.col("number") + F.col("first"))
 
-    columns = pieces.columns
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
-            sequence_id, offset = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
-            for n in np.unique(size):
-                own, table = size == n, places.value[int(n)]
-                at = np.searchsorted(table[:, 0], number[own], "right") - 1
-                sequence_id[own] = table[at, 1] + number[own] - table[at, 0]
-                offset[own] = table[at, 2]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence_id), pa.array(offset)],
-                                             names=[*columns, "sequence_id", "offset"])
-
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema]
-    return numbered.select(*columns, "number").mapInArrow(place, ", ".join([*fields, "sequence_id long", "offset long"]))
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(size: pd.Series, number: pd.Series) -> pd.DataFrame:
+        sequence_id, offset = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+        for n in size.unique():
+            own, table = (size == n).to_numpy(), places.value[int(n)]
+            at = np.searchsorted(table[:, 0], number[own], "right") - 1
+            sequence_id[own] = table[at, 1] + number[own] - table[at, 0]
+            offset[own] = table[at, 2]
+        return pd.DataFrame({"sequence_id": sequence_id, "offset": offset})
+
+    # Only length and number go to Python; the ids of a piece, if it has them, stay where they are.
+    return numbered.withColumn("_place", place("length", "number")).select(*pieces.columns, "_place.*")
 
 
 def pack_documents(docs: DataFrame, rank_file: str, length: int = 2048, tokens: bool = False) -> DataFrame:
