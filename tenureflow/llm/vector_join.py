@@ -64,15 +64,16 @@ def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[
     return a, b
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.9, block: int = 8192, pivots: int = 256) -> DataFrame:
+def similar_vectors(vectors: DataFrame, least: float = 0.9, block: int = 8192, pivots: int = 4096) -> DataFrame:
     """Link all pairs of vectors with a cosine of at least ``least``, exactly.
 
     Equal vectors are joined once and counted. Up to ``pivots`` vectors, one for
     each ``block`` vectors, divide the rest into cells by the nearest pivot. Between
     unit vectors a cosine is a distance, so by the triangle inequality a vector can
     have partners in another cell only if that cell's pivot is at most two link
-    distances farther away than its own; it is copied there. Each pair of cells is
-    owned by one of them. Cells are joined on their own, large ones in pairs of
+    distances farther away than its own, and only if its distances to that pivot and to
+    a few others are within a link of those found in the cell; it is copied there. Each
+    pair of cells is owned by one of them. Cells are joined on their own, large ones in pairs of
     blocks, and send back link counts and a spanning forest instead of pairs.
 
     Returns one row per row of ``vectors``: vec_id, n_links, component_id, kept.
@@ -95,14 +96,38 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, block: int = 8192, p
     centres = _matrix(chosen.column(0), width)
     reach = float(np.sqrt(2 - 2 * least)) + 1e-6
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marks = min(len(centres), 8)  # pivots whose distances describe every cell, beside its own
+
+    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for batch in batches:
-            unit = _matrix(batch.column(2), width)
-            far = np.sqrt(np.maximum(2 - 2 * unit @ centres.T, 0))
+            for i in range(0, len(batch), 1024):
+                part = batch.slice(i, 1024)
+                yield part, np.sqrt(np.maximum(2 - 2 * _matrix(part.column("embedding"), width) @ centres.T, 0))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = np.full((len(centres), marks + 1), np.inf), np.full((len(centres), marks + 1), -np.inf)
+        for _, far in distances(batches):
+            home, told = far.argmin(1), np.c_[far[:, :marks], far.min(1)]
+            np.minimum.at(low, home, told)
+            np.maximum.at(high, home, told)
+        cell, mark = np.nonzero(high >= 0)
+        yield pa.RecordBatch.from_pydict({"cell": cell, "mark": mark, "low": low[cell, mark], "high": high[cell, mark]})
+
+    # Between which distances from each mark, and from its own pivot, the vectors of a cell lie: a few rows per pivot.
+    ranges = unique.select("embedding").mapInArrow(measure, "cell long, mark long, low double, high double").groupBy(
+        "cell", "mark").agg(F.min("low").alias("low"), F.max("high").alias("high")).toArrow()
+    low, high = np.full((len(centres), marks + 1), np.inf), np.full((len(centres), marks + 1), -np.inf)
+    at = ranges["cell"].to_numpy(), ranges["mark"].to_numpy()
+    low[at], high[at] = ranges["low"].to_numpy() - reach, ranges["high"].to_numpy() + reach
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = np.arange(len(centres))[None, :]
+        for batch, far in distances(batches):
             home = far.argmin(1)
-            cell = np.arange(len(centres))[None, :]
             owner = ((cell + home[:, None]) % 2 == 0) == (cell < home[:, None])
-            visits = owner & (cell != home[:, None]) & (far <= far.min(1, keepdims=True) + 2 * reach)
+            visits = owner & (cell != home[:, None]) & (far <= np.minimum(far.min(1, keepdims=True) + 2 * reach, high[:, marks]))
+            for m in range(marks):
+                visits &= (far[:, m, None] >= low[:, m]) & (far[:, m, None] <= high[:, m])
             at, to = np.nonzero(visits)
             at, to = np.r_[np.arange(len(home)), at], np.r_[home, to]
             yield pa.RecordBatch.from_arrays(

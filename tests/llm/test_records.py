@@ -57,7 +57,7 @@ def test_near_fingerprints_connect_all_within_the_limit(spark, bucket_rows):
     assert smallest_reachable(signed.values(), got) == smallest_reachable(signed.values(), near)
 
 
-@pytest.mark.parametrize("block,pivots", [(8192, 256), (40, 5), (25, 2)])
+@pytest.mark.parametrize("block,pivots", [(8192, 256), (40, 5), (25, 2), (9, 40)])
 def test_similar_vectors(spark, block, pivots):
     rng = np.random.default_rng(block)
     plain = rng.normal(size=(120, 6))
