@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenureflow.functions.text import sql_name
 
@@ -77,6 +78,38 @@ def named_values(columns: dict[str, str], name: str, value: str) -> Column:
     return F.expr(f"array({', '.join(f'struct({text(label)} AS {name}, {sql_name(c)} AS {value})' for label, c in columns.items())})")
 
 
+def _text_groups(fields: T.StructType) -> list[list[str]]:
+    """The text fields in groups that have a bit each in a bigint."""
+    texts = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    return [texts[i:i + 63] for i in range(0, len(texts), 63)]
+
+
+def pack_text(row: str, fields: T.StructType) -> Column:
+    """The struct ``row`` with arrays of its filled text fields, and bits that say which these are.
+
+    Every field of a struct takes room, filled or not. A record with hundreds of text
+    fields, few of them filled, is about half as large in this form, and so are sorts
+    and shuffles of it. :func:`unpack_text` gives the struct back.
+    """
+    groups = _text_groups(fields)
+    packed = {c for texts in groups for c in texts}
+    parts = [f"{row}.{sql_name(c)} AS {sql_name(c)}" for c in fields.names if c not in packed]
+    for g, texts in enumerate(groups):
+        values = [f"{row}.{sql_name(c)}" for c in texts]
+        parts.append(f"{' | '.join(f'IF({v} IS NULL, 0L, {1 << i}L)' for i, v in enumerate(values))} AS _filled{g}")
+        parts.append(f"array_compact(array({', '.join(values)})) AS _text{g}")
+    return F.expr(f"struct({', '.join(parts)})")
+
+
+def unpack_text(row: str, fields: T.StructType) -> Column:
+    """The struct ``row`` as it was before :func:`pack_text`."""
+    value = {c: f"{row}.{sql_name(c)}" for c in fields.names}
+    for g, texts in enumerate(_text_groups(fields)):
+        for i, c in enumerate(texts):  # a value's place is the number of filled fields before it
+            value[c] = f"IF(({row}._filled{g} & {1 << i}L) != 0, get({row}._text{g}, bit_count({row}._filled{g} & {(1 << i) - 1}L)), NULL)"
+    return F.expr(f"struct({', '.join(f'{v} AS {sql_name(c)}' for c, v in value.items())})")
+
+
 def child_id(parent_key: str, slot: str = "slot") -> Column:
     """Deterministic child key ``parent * 100 + slot``; slots stay below 100."""
     return (F.col(parent_key) * F.lit(100) + F.col(slot)).cast("bigint")

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenureflow.functions.text import sql_name
+from tenureflow.operators.reshape import pack_text, unpack_text
 
 
 def row_fingerprint(columns: list[str]) -> tuple[Column, Column]:
@@ -33,31 +35,39 @@ class Versions:
     conflicts: DataFrame
 
 
-def newest_rows(df: DataFrame, key: str, order: str, payload: list | None = None) -> DataFrame:
-    """``(key, order, agrees, row)``: each key's newest row, and whether all of its newest rows are equal.
-
-    One aggregation by key, so one shuffle. Every aggregate is partial, so a
-    key holding a large share of the rows is reduced map-side to one row per
-    input partition before it is shuffled. On a stream, the same aggregates
-    are its state and go on over all rows seen.
-
-    ``payload`` (columns or named expressions) is what ``row`` carries; by
-    default every column. The fingerprint always covers the whole row, so
-    narrowing the payload changes what is shuffled, not what is compared.
-    """
+def _packed_newest(df: DataFrame, key: str, order: str, payload: list | None) -> tuple[DataFrame, T.StructType]:
+    """:func:`newest_rows` with ``row`` still packed, and the fields that it unpacks to."""
     h64, h32 = row_fingerprint(df.columns)
     hashed = df.select(F.col(key).alias("_key"), F.col(order).alias("at"), h64.alias("h64"), h32.alias("h32"),
                        F.struct(*(df.columns if payload is None else payload)).alias("_row"))
+    fields = hashed.schema["_row"].dataType
     tagged = hashed.select(
         "_key", F.struct("at", "h64", "h32").alias("_hi"),
-        F.struct("at", F.bitwise_not("h64").alias("h64"), F.bitwise_not("h32").alias("h32")).alias("_lo"), "_row")
+        F.struct("at", F.bitwise_not("h64").alias("h64"), F.bitwise_not("h32").alias("h32")).alias("_lo"),
+        pack_text("_row", fields).alias("_row"))
     newest = tagged.groupBy("_key").agg(
         F.max("_hi").alias("hi"),
         F.max("_lo").alias("lo"),
         F.max_by("_row", "_hi").alias("row"),
     )
     agrees = (F.col("hi.h64") == F.bitwise_not("lo.h64")) & (F.col("hi.h32") == F.bitwise_not("lo.h32"))
-    return newest.select(F.col("_key").alias(key), F.col("hi.at").alias(order), agrees.alias("agrees"), "row")
+    return newest.select(F.col("_key").alias(key), F.col("hi.at").alias(order), agrees.alias("agrees"), "row"), fields
+
+
+def newest_rows(df: DataFrame, key: str, order: str, payload: list | None = None) -> DataFrame:
+    """``(key, order, agrees, row)``: each key's newest row, and whether all of its newest rows are equal.
+
+    One aggregation by key, so one shuffle. Every aggregate is partial, so a
+    key holding a large share of the rows is reduced map-side to one row per
+    input partition before it is shuffled. Rows are sorted and shuffled with their
+    text packed, as a wide record is mostly empty.
+
+    ``payload`` (columns or named expressions) is what ``row`` carries; by
+    default every column. The fingerprint always covers the whole row, so
+    narrowing the payload changes what is shuffled, not what is compared.
+    """
+    newest, fields = _packed_newest(df, key, order, payload)
+    return newest.withColumn("row", unpack_text("row", fields))
 
 
 def latest_versions(df: DataFrame, key: str, order: str, payload: list | None = None,
@@ -72,10 +82,11 @@ def latest_versions(df: DataFrame, key: str, order: str, payload: list | None =
     checkpoint folder once, so callers that derive several tables from it
     do not repeat the scan and shuffle, and a lost executor does not replay them.
     """
-    newest = newest_rows(df, key, order, payload)
+    newest, fields = _packed_newest(df, key, order, payload)
     if materialize:
         newest = newest.checkpoint()
-    return Versions(kept=newest.where("agrees").select("row.*"), conflicts=newest.where("not agrees").select(key, order))
+    kept = newest.where("agrees").select(unpack_text("row", fields).alias("row")).select("row.*")
+    return Versions(kept=kept, conflicts=newest.where("not agrees").select(key, order))
 
 
 def conflicting_rows(df: DataFrame, conflicts: DataFrame, key: str, order: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from builders import RUN_1, RUN_2, RUN_3, appointment_fields, export_frame, export_row
 import pytest
+from pyspark.sql import functions as F
 
 from tenureflow import schemas
+from tenureflow.operators.reshape import pack_text, unpack_text
 from tenureflow.plans import people, quality
 from tenureflow.sources.tables import check_export_columns
 
@@ -103,3 +105,16 @@ def test_conflict_report_and_anomalies(spark):
     assert issues == [(102, "inverted"), (106, "no_start")]
     bad = [(r.nid, r.slot, r.field, r.text) for r in people.bad_date_texts(ppl.kept).collect()]
     assert bad == [(1, 2, "confirmation_date", "1975-13-01")]
+
+
+def test_packed_text_takes_few_fields_and_comes_back_as_it_was(spark):
+    """Empty text, NULL and other types survive, also in fields beyond the 63rd."""
+    names = [f"text {i}" for i in range(130)]
+    filled = [{0: "a", 62: "", 63: "b", 129: "ä"}, {}, {i: str(i) for i in range(130)}]
+    df = spark.createDataFrame([(k, *[r.get(i) for i in range(130)]) for k, r in enumerate(filled)],
+                               "key long, " + ", ".join(f"`{n}` string" for n in names))
+    whole = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    fields = whole.schema["row"].dataType
+    packed = whole.select(pack_text("row", fields).alias("row"))
+    assert len(packed.schema["row"].dataType) <= 7
+    assert sorted(packed.select(unpack_text("row", fields).alias("row")).select("row.*").collect()) == sorted(df.collect())
