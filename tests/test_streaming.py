@@ -80,3 +80,18 @@ def test_a_replayed_batch_and_an_empty_source_are_harmless(spark):
         sinks.commit_batch(spark, out, 0, attempt)
     stream.publish_people(spark, out)
     assert [r.id for r in stream.current_appointments(spark, out).collect()] == [101]
+
+
+def test_a_conflict_between_batches_lasts_until_a_newer_run(spark):
+    """What is known of a person stays in the published tables; the checkpoint holds no copy of it."""
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    src, out = f"{base}/src", f"{base}/out"
+    one, other = (export_row(1, RUN_2, **_slot(1, party, 1903)) for party in ("Republican", "Democratic"))
+    files = [[one], [other], [one], [export_row(1, RUN_1, **_slot(1, "Whig", 1901))], [export_row(1, RUN_3, **_slot(1, "Republican", 1903))]]
+    held = []
+    for n in (1, 2, 3, 4, 5):
+        _write_files(spark, src, files[:n])
+        stream.run_people_stream(spark, f"{src}/*", out, batch_bytes=1)
+        held.append((stream.current_appointments(spark, out).count(), sinks.read_published(spark, out, "quarantine").count()))
+    assert held == [(1, 0), (0, 1), (0, 1), (0, 1), (1, 0)]
+    assert not os.path.exists(f"{out}/checkpoint/state")
