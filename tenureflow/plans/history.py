@@ -6,11 +6,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenureflow import schemas
 from tenureflow.functions.text import clean_text, parse_iso_date
 from tenureflow.operators.intervals import DEFAULT_GRID, PeriodGrid, dense_counts, period_events, sparse_counts
-from tenureflow.operators.reshape import present_slots
+from tenureflow.operators.reshape import pack_text, present_slots, unpack_text
 from tenureflow.operators.versions import row_fingerprint
 from tenureflow.plans import people
 from tenureflow.plans.composition import PARTIES, category_frame
@@ -23,10 +24,18 @@ def run_versions(export: DataFrame, payload: list) -> DataFrame:
     Exact repeats count once; ``agrees`` is false where the rows of one run differ.
     Repeats are combined before the shuffle, so a person has at most a row per run after it.
     """
+    found, fields = _packed_versions(export, payload)
+    return found.withColumn("row", unpack_text("row", fields))
+
+
+def _packed_versions(export: DataFrame, payload: list) -> tuple[DataFrame, T.StructType]:
+    """:func:`run_versions` with ``row`` still packed, and the fields that it unpacks to."""
     h64, h32 = row_fingerprint(export.columns)
     found = export.select("nid", "exported_at", h64.alias("h64"), h32.alias("h32"), F.struct(*payload).alias("row"))
+    fields = found.schema["row"].dataType
     agrees = (F.min("h64") == F.max("h64")) & (F.min("h32") == F.max("h32"))
-    return found.groupBy("nid", "exported_at").agg(agrees.alias("agrees"), F.first("row").alias("row"))
+    versions = found.withColumn("row", pack_text("row", fields)).groupBy("nid", "exported_at").agg(agrees.alias("agrees"), F.first("row").alias("row"))
+    return versions, fields
 
 
 def appointment_history(export: DataFrame) -> DataFrame:
@@ -39,8 +48,12 @@ def appointment_history(export: DataFrame) -> DataFrame:
     in their place by run time.
     """
     by_person = Window.partitionBy("nid").orderBy("exported_at")
-    found = run_versions(export, export.columns).withColumn("until", F.lead("exported_at").over(by_person))
-    rows = people.appointment_table(found.where("agrees").select("row.*", "until"), carry=["exported_at", "until"])
+    slots = present_slots(export.columns, schemas.APPOINTMENT_FIELDS, schemas.APPOINTMENT_SLOTS)
+    wanted = {f"{f}_{n}" for n in slots for f in schemas.APPOINTMENT_FIELDS}
+    packed, fields = _packed_versions(export, [c for c in export.columns if c in wanted])
+    found = packed.withColumn("until", F.lead("exported_at").over(by_person)).where("agrees")
+    rows = people.appointment_table(found.select("nid", "exported_at", "until", unpack_text("row", fields).alias("row"))
+                                    .select("nid", "exported_at", "until", "row.*"), carry=["exported_at", "until"])
     values = F.struct(*[c for c in people.APPOINTMENT_COLUMNS if c not in ("id", "nid", "slot")])
     # Rows are already dealt by nid, which serves this order as well.
     order = Window.partitionBy("nid", "slot").orderBy("exported_at")
