@@ -103,13 +103,18 @@ def missing_confirmation(kept: DataFrame, slots: int = schemas.APPOINTMENT_SLOTS
     )
 
 
-# Candidate types tried for each text column, narrowest first.
+# What a number may look like, with the control characters around it that a cast ignores.
+_NUMBER = r"(?i)^[\x00-\x20]*[-+]?(nan|inf|infinity|0x.*|([0-9]+[.]?[0-9]*|[.][0-9]+)(e[-+]?[0-9]+)?[fd]?)[\x00-\x20]*$"
+
+# Candidate types tried for each text column, narrowest first. A text is parsed only if it
+# has the outline of the type: a failed parse costs many times as much as a look at it.
 _TYPE_TESTS = [
     ("int", lambda t: t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("int").isNotNull()),
     ("bigint", lambda t: t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("bigint").isNotNull()),
-    ("double", lambda t: t.try_cast("double").isNotNull()),
-    ("date", lambda t: parse_iso_date(t).isNotNull()),
-    ("timestamp", lambda t: F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()),
+    ("double", lambda t: t.rlike(_NUMBER) & t.try_cast("double").isNotNull()),
+    ("date", lambda t: t.rlike(r"^[+-]?[0-9]+-[0-9]+-[0-9]+$") & parse_iso_date(t).isNotNull()),
+    ("timestamp", lambda t: t.rlike(r"^[+-]?[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+$")
+     & F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()),
     ("boolean", lambda t: F.lower(t).isin("true", "false")),
 ]
 
