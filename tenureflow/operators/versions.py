@@ -41,15 +41,10 @@ def _packed_newest(df: DataFrame, key: str, order: str, payload: list | None) ->
     hashed = df.select(F.col(key).alias("_key"), F.col(order).alias("at"), h64.alias("h64"), h32.alias("h32"),
                        F.struct(*(df.columns if payload is None else payload)).alias("_row"))
     fields = hashed.schema["_row"].dataType
-    tagged = hashed.select(
-        "_key", F.struct("at", "h64", "h32").alias("_hi"),
-        F.struct("at", F.bitwise_not("h64").alias("h64"), F.bitwise_not("h32").alias("h32")).alias("_lo"),
-        pack_text("_row", fields).alias("_row"))
-    newest = tagged.groupBy("_key").agg(
-        F.max("_hi").alias("hi"),
-        F.max("_lo").alias("lo"),
-        F.max_by("_row", "_hi").alias("row"),
-    )
+    dealt = hashed.withColumn("_row", pack_text("_row", fields)).repartition("_key")
+    hi = F.struct("at", "h64", "h32")
+    lo = F.struct("at", F.bitwise_not("h64").alias("h64"), F.bitwise_not("h32").alias("h32"))
+    newest = dealt.groupBy("_key").agg(F.max(hi).alias("hi"), F.max(lo).alias("lo"), F.max_by("_row", hi).alias("row"))
     agrees = (F.col("hi.h64") == F.bitwise_not("lo.h64")) & (F.col("hi.h32") == F.bitwise_not("lo.h32"))
     return newest.select(F.col("_key").alias(key), F.col("hi.at").alias(order), agrees.alias("agrees"), "row"), fields
 
@@ -57,10 +52,11 @@ def _packed_newest(df: DataFrame, key: str, order: str, payload: list | None) ->
 def newest_rows(df: DataFrame, key: str, order: str, payload: list | None = None) -> DataFrame:
     """``(key, order, agrees, row)``: each key's newest row, and whether all of its newest rows are equal.
 
-    One aggregation by key, so one shuffle. Every aggregate is partial, so a
-    key holding a large share of the rows is reduced map-side to one row per
-    input partition before it is shuffled. Rows are sorted and shuffled with their
-    text packed, as a wide record is mostly empty.
+    One shuffle by key, then one aggregation. Aggregating needs the rows sorted by key, so
+    they are dealt out first: a task then sorts its share of the shuffle, and not a whole
+    input file or split, whose size nothing here bounds. Rows are shuffled and sorted with
+    their text packed, as a wide record is mostly empty. The rows of one key meet in one
+    task, where a sort that outgrows memory goes on from disk.
 
     ``payload`` (columns or named expressions) is what ``row`` carries; by
     default every column. The fingerprint always covers the whole row, so

@@ -2,7 +2,9 @@
 
 import pytest
 
+from builders import export_frame, export_row
 from tenureflow import jobs
+from tenureflow.operators.versions import newest_rows
 
 
 def _plan(df):
@@ -30,3 +32,10 @@ def test_flagship_scans_the_export_once(spark, data_root):
 def test_period_dimension_is_broadcast(spark, data_root):
     plan = _plan(jobs.wait_vs_margin(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_newest_rows_are_sorted_after_the_shuffle_only(spark):
+    """A task sorts its share of the shuffle, never a whole input file, which may be of any size."""
+    found = newest_rows(export_frame(spark, [export_row(1)]), "nid", "exported_at")
+    after, before = _plan(found).split("Exchange hashpartitioning")
+    assert "Sort" in after and "Sort" not in before
