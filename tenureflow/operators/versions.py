@@ -35,13 +35,27 @@ class Versions:
     conflicts: DataFrame
 
 
+def _deal_out(df: DataFrame, key: str) -> DataFrame:
+    """``df`` shuffled by ``key``, without a task ever holding all rows of its input file.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions (200 by default), a task
+    writes each row straight to its partition. With more, it first gathers its output in
+    memory, and an input file may be of any size. So a session that asks for more gets no
+    more than the threshold here; raise it along with them where an export needs more.
+    """
+    conf = df.sparkSession.conf
+    most = max(200, int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")))
+    wanted = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or conf.get("spark.sql.shuffle.partitions")
+    return df.repartition(most, key) if int(wanted) > most else df.repartition(key)
+
+
 def _packed_newest(df: DataFrame, key: str, order: str, payload: list | None) -> tuple[DataFrame, T.StructType]:
     """:func:`newest_rows` with ``row`` still packed, and the fields that it unpacks to."""
     h64, h32 = row_fingerprint(df.columns)
     hashed = df.select(F.col(key).alias("_key"), F.col(order).alias("at"), h64.alias("h64"), h32.alias("h32"),
                        F.struct(*(df.columns if payload is None else payload)).alias("_row"))
     fields = hashed.schema["_row"].dataType
-    dealt = hashed.withColumn("_row", pack_text("_row", fields)).repartition("_key")
+    dealt = _deal_out(hashed.withColumn("_row", pack_text("_row", fields)), "_key")
     hi = F.struct("at", "h64", "h32")
     lo = F.struct("at", F.bitwise_not("h64").alias("h64"), F.bitwise_not("h32").alias("h32"))
     newest = dealt.groupBy("_key").agg(F.max(hi).alias("hi"), F.max(lo).alias("lo"), F.max_by("_row", hi).alias("row"))

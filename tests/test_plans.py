@@ -1,5 +1,7 @@
 """Physical plans: one scan of the facts, no nested-loop joins, no Python on fact paths."""
 
+import re
+
 import pytest
 
 from builders import export_frame, export_row
@@ -39,3 +41,15 @@ def test_newest_rows_are_sorted_after_the_shuffle_only(spark):
     found = newest_rows(export_frame(spark, [export_row(1)]), "nid", "exported_at")
     after, before = _plan(found).split("Exchange hashpartitioning")
     assert "Sort" in after and "Sort" not in before
+
+
+def test_newest_rows_are_never_gathered_before_the_shuffle(spark):
+    """Beyond 200 partitions a task would hold all rows of its input file while it writes them."""
+    rows = export_frame(spark, [export_row(1)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for wanted, dealt in (("8", 8), ("600", 200)):
+            spark.conf.set("spark.sql.shuffle.partitions", wanted)
+            assert f"Exchange hashpartitioning(_key#, {dealt})" in re.sub(r"#\d+L?", "#", _plan(newest_rows(rows, "nid", "exported_at")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
