@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,18 +36,27 @@ class Versions:
     conflicts: DataFrame
 
 
+# Rows that a task gets to sort at most, as far as the number of partitions allows: about 80 MB of packed export rows.
+ROWS_PER_TASK = 50_000
+
+
 def _deal_out(df: DataFrame, key: str) -> DataFrame:
-    """``df`` shuffled by ``key``, without a task ever holding all rows of its input file.
+    """``df`` shuffled by ``key`` into partitions whose number grows with its rows.
+
+    A session may have few shuffle partitions, whatever the size of an export. Its rows are
+    then counted and go to as many partitions as they need, so that no task has to sort a
+    fixed share of all of them. Counting reads no columns of a stored table.
 
     Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions (200 by default), a task
     writes each row straight to its partition. With more, it first gathers its output in
-    memory, and an input file may be of any size. So a session that asks for more gets no
-    more than the threshold here; raise it along with them where an export needs more.
+    memory, and an input file may be of any size. So there are never more than the
+    threshold; raise it, and the session's partitions, where an export needs more.
     """
     conf = df.sparkSession.conf
     most = max(200, int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")))
-    wanted = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or conf.get("spark.sql.shuffle.partitions")
-    return df.repartition(most, key) if int(wanted) > most else df.repartition(key)
+    wanted = int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or conf.get("spark.sql.shuffle.partitions"))
+    needed = wanted if wanted >= most else max(wanted, math.ceil(df.count() / ROWS_PER_TASK))
+    return df.repartition(key) if needed == wanted <= most else df.repartition(min(needed, most), key)
 
 
 def _packed_newest(df: DataFrame, key: str, order: str, payload: list | None) -> tuple[DataFrame, T.StructType]:
@@ -68,7 +78,9 @@ def newest_rows(df: DataFrame, key: str, order: str, payload: list | None = None
 
     One shuffle by key, then one aggregation. Aggregating needs the rows sorted by key, so
     they are dealt out first: a task then sorts its share of the shuffle, and not a whole
-    input file or split, whose size nothing here bounds. Rows are shuffled and sorted with
+    input file or split, whose size nothing here bounds. Where the session has few shuffle
+    partitions, this counts the rows of ``df`` at once, so ``df`` should be a stored table
+    or near to one. Rows are shuffled and sorted with
     their text packed, as a wide record is mostly empty. The rows of one key meet in one
     task, where a sort that outgrows memory goes on from disk.
 

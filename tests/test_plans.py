@@ -53,3 +53,10 @@ def test_newest_rows_are_never_gathered_before_the_shuffle(spark):
             assert f"Exchange hashpartitioning(_key#, {dealt})" in re.sub(r"#\d+L?", "#", _plan(newest_rows(rows, "nid", "exported_at")))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_newest_rows_of_a_larger_table_go_to_more_tasks(spark):
+    """With a fixed number of partitions, what one task sorts would grow with the table."""
+    for rows, dealt in ((400_000, 8), (1_000_000, 20), (100_000_000, 200)):
+        table = spark.range(rows).selectExpr("id AS nid", "timestamp_seconds(0) AS exported_at", "'x' AS note")
+        assert f"Exchange hashpartitioning(_key#, {dealt})" in re.sub(r"#\d+L?", "#", _plan(newest_rows(table, "nid", "exported_at")))
