@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tenureflow.functions.text import sql_name
 from tenureflow.operators.reshape import pack_text, unpack_text
+from tenureflow.session import broadcast_if_small, work_root
 
 
 def row_fingerprint(columns: list[str]) -> tuple[Column, Column]:
@@ -112,5 +113,12 @@ def latest_versions(df: DataFrame, key: str, order: str, payload: list | None =
 
 
 def conflicting_rows(df: DataFrame, conflicts: DataFrame, key: str, order: str) -> DataFrame:
-    """The distinct newest rows of conflicting keys, for a quarantine table."""
-    return df.join(conflicts, [key, order], "left_semi").distinct()
+    """The distinct newest rows of conflicting keys, for a quarantine table.
+
+    Conflicts are found first and checkpointed. Few of them go to every task, so the wide
+    rows of ``df`` are filtered where they are read. Many are joined by a shuffle that keeps
+    the conflicts in memory and lets the wide rows pass unsorted.
+    """
+    work_root(df.sparkSession)
+    found = conflicts.checkpoint().hint("shuffle_hash")
+    return df.join(broadcast_if_small(found), [key, order], "left_semi").distinct()

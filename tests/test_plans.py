@@ -6,7 +6,8 @@ import pytest
 
 from builders import export_frame, export_row
 from tenureflow import jobs
-from tenureflow.operators.versions import newest_rows
+from tenureflow.operators import versions
+from tenureflow.operators.versions import conflicting_rows, newest_rows
 
 
 def _plan(df):
@@ -60,3 +61,18 @@ def test_newest_rows_of_a_larger_table_go_to_more_tasks(spark):
     for rows, dealt in ((400_000, 8), (1_000_000, 20), (100_000_000, 200)):
         table = spark.range(rows).selectExpr("id AS nid", "timestamp_seconds(0) AS exported_at", "'x' AS note")
         assert f"Exchange hashpartitioning(_key#, {dealt})" in re.sub(r"#\d+L?", "#", _plan(newest_rows(table, "nid", "exported_at")))
+
+
+def test_conflicting_rows_are_found_without_sorting_the_export(spark, monkeypatch):
+    """Few conflicts go to every task, whatever the planner thinks of their size; many are hashed."""
+    rows = export_frame(spark, [export_row(1), export_row(2, last_name="Alder"), export_row(2, last_name="Birch"), export_row(2, last_name="Birch")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for join, small in (("BroadcastHashJoin", versions.broadcast_if_small), ("ShuffledHashJoin", lambda df: df)):
+            monkeypatch.setattr(versions, "broadcast_if_small", small)
+            found = conflicting_rows(rows, versions.latest_versions(rows, "nid", "exported_at").conflicts, "nid", "exported_at")
+            assert join in _plan(found) and "SortMergeJoin" not in _plan(found)
+            assert sorted(r.last_name for r in found.collect()) == ["Alder", "Birch"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
